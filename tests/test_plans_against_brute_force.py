@@ -1,0 +1,62 @@
+"""The plans that read workbooks, which SQL cannot open."""
+
+import pytest
+
+from cardwarden.plans.ingest import queries as ingest
+from cardwarden.plans.streams import queries as streams
+from cardwarden.schemas import FEEDS
+from tests.support import brute_force
+from tests.support.brute_force import records
+from tests.support.frames import bag, day
+
+
+@pytest.fixture
+def files(extract):
+    return brute_force.feed_files(extract)
+
+
+@pytest.fixture
+def dated(files):
+    return [file for file in files if file.batch_dt]
+
+
+def test_terminal_workbooks(spark, extract, files):
+    assert bag(ingest.load_terminal_workbooks(spark, extract)) == bag(records(files, "terminals"))
+
+
+def test_blacklist_workbooks(spark, extract, files):
+    assert bag(ingest.load_blacklist_workbooks(spark, extract)) == bag(records(files, "blacklist"))
+
+
+def test_every_feed_file_is_accounted_for(spark, extract, files):
+    expected = [(f.path, f.feed, f.batch_dt, f.readable, len(f.records), len(f.rejected)) for f in files]
+    assert bag(ingest.load_landing_folder(spark, extract)) == bag(expected)
+
+
+def test_staging_holds_only_the_latest_batch(spark, extract, dated):
+    latest = max(file.batch_dt for file in dated)
+    expected = []
+    for feed in FEEDS:
+        keys = [row[feed == "blacklist"] for row in records(dated, feed) if row[-2] == latest]
+        expected.append((feed, latest, len(keys), len(set(keys) - {None})))
+    assert bag(ingest.stage_latest_batch(spark, extract)) == bag(expected)
+
+
+def test_daily_run_reports_every_batch_date(spark, extract, files):
+    assert bag(ingest.daily_warehouse_run(spark, extract)) == bag(brute_force.daily_reports(extract, files))
+
+
+def test_streamed_blacklist(spark, extract, dated):
+    assert bag(streams.stream_blacklist_workbooks(spark, extract)) == bag(records(dated, "blacklist"))
+
+
+def test_streamed_terminal_history(spark, extract, dated):
+    history = brute_force.merge_snapshots([], records(dated, "terminals"))
+    expected = [(*version[:6], str(version[6]), version[7]) for version in history]
+    assert bag(streams.stream_terminal_workbooks(spark, extract)) == bag(expected)
+
+
+def test_streamed_report(spark, extract, dated):
+    feeds = records(dated, "transactions"), records(dated, "blacklist")
+    expected = brute_force.fraud_report(extract, *feeds, day("2024-03-02"))
+    assert bag(streams.stream_landing_to_report(spark, extract)) == bag(expected)

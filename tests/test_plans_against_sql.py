@@ -1,0 +1,15 @@
+import pytest
+
+from cardwarden.plans.catalog import plans, sql_statements
+from tests.support.frames import bag, sql_over
+
+STATEMENTS = sql_statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_returns_what_its_sql_says(spark, extract, name):
+    result = plans()[name](spark, extract)
+    with sql_over(extract) as connection:
+        expected = connection.sql(STATEMENTS[name])
+        assert result.columns == list(expected.columns)
+        assert bag(result) == bag(expected.fetchall())
