@@ -5,21 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.screening.scoring import fraud_score, train
+from cardwarden.screening.scoring import Traffic, fraud_score, train
 from cardwarden.storage.warehouse import Warehouse
 
 
-def train_fraud_model(warehouse: Warehouse, features: DataFrame, labels: DataFrame, before: date) -> None:
+def train_fraud_model(warehouse: Warehouse, traffic: Traffic, labels: DataFrame, before: date) -> None:
     """Learn from the verdicts on transactions first delivered ``before`` a date, and store the model."""
-    weights = train(features.where(f"first_batch_dt < DATE '{before}'"), labels)
+    weights = train(traffic.where(F.col("first_batch_dt") < before), labels)
     by_feature = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     rows = warehouse.spark.range(1, numPartitions=1).select(F.explode(by_feature).alias("feature", "weight"))
     warehouse.fraud_model.publish(rows, note=str(before))
 
 
-def score_transactions(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+def score_transactions(warehouse: Warehouse, traffic: Traffic) -> DataFrame:
     """Each transaction's ``score`` under the newest stored model."""
     weights = dict(warehouse.fraud_model.read().collect())
     if not weights:
         raise LookupError(f"no fraud model has been trained in {warehouse.root}")
-    return features.select("trans_id", "first_batch_dt", fraud_score(weights).alias("score"))
+    identity = ("trans_id", "first_batch_dt")
+    return traffic.features(*identity).select(*identity, fraud_score(weights).alias("score"))

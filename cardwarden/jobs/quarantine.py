@@ -23,6 +23,12 @@ def quarantine_by_date(warehouse: Warehouse, rejects: DataFrame, step: str, days
     warehouse.quarantine.replace_partitions(labelled, covering=[f"{step}-{day}" for day in days])
 
 
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """How many files, lines or rows are in quarantine, by feed, reason and batch date."""
+    entries = warehouse.quarantine.read().groupBy("feed", "reason", "batch_dt")
+    return entries.agg(F.sum("row_count").alias("item_count"))
+
+
 def undated_files(manifest: DataFrame) -> DataFrame:
     """The feed files that belong to no batch, in the quarantine's layout."""
     return set_aside(manifest.where("feed IS NOT NULL AND batch_dt IS NULL"), F.col("feed"), UNDATED)

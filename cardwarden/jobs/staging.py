@@ -66,7 +66,7 @@ def load_folder(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """
     run_id = uuid4().hex
     stage_feeds(warehouse, landing, run_id)
-    staged = {feed: table.read() for feed, table in warehouse.staging.items()}
+    staged = {feed: table.read().withColumn("feed", F.lit(feed)) for feed, table in warehouse.staging.items()}
     warehouse.fraud_report.ensure()
     run_together(
         warehouse.spark,
@@ -79,7 +79,7 @@ def load_folder(warehouse: Warehouse, landing: Landing) -> DataFrame:
     outcomes = union_rows(
         landing.names().where("feed IS NOT NULL").selectExpr(*file, "'found' AS outcome"),
         rejects.selectExpr(*file, f"if(reason = '{UNREADABLE}', 'unreadable', 'rejected') AS outcome"),
-        *(rows.selectExpr("path", f"'{feed}' AS feed", "batch_dt", "'stored' AS outcome") for feed, rows in staged.items()),
+        *(rows.selectExpr(*file, "'stored' AS outcome") for rows in staged.values()),
     )
     return outcomes.groupBy(*file).agg(
         F.expr("count_if(outcome = 'unreadable') = 0 AS readable"),

@@ -3,15 +3,19 @@
 Every step is stored in the shared checkpoint folder, so plans stay short and a lost executor costs one step.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.shaping import union_rows
+from cardwarden.session import run_together
 from cardwarden.storage.scratch import materialize, reusable
 
+# Around a ring, shortcuts could be doubled for ever. No chain is as long as this many doublings reach.
+MAX_DOUBLINGS = 40
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge, and a ``component`` label that it shares with exactly the nodes it can reach.
@@ -40,17 +44,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that ``seeds`` reach, with the fewest ``hops`` and the smallest ``source`` at that distance.
 
-    ``seeds`` pairs a ``node`` with a ``source`` label.
+    ``seeds`` pairs a ``node`` with a ``source`` label. In each step the nodes whose answer has just improved offer
+    it to their neighbours. Meanwhile shortcuts of doubling length are laid along chains, so that crossing a
+    chain takes steps logarithmic in its length.
     """
-    edges = materialize(_both_ways(_each_once(edges)))
-    levels = [materialize(seeds.groupBy("node").agg(F.min("source").alias("source"), F.lit(0).alias("hops")))]
-    for hops in count(1):
-        reached = lookup(edges, levels[-1], ["node"]).selectExpr("neighbour AS node", "source", "hops + 1 AS hops")
-        nearest = union_rows(reached, *levels[-2:]).groupBy("node").agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
-        frontier = materialize(nearest.where(F.col("hops") == hops))
-        if frontier.isEmpty():
-            return union_rows(*levels)
-        levels.append(frontier)
+    links = materialize(_both_ways(_each_once(edges)).selectExpr("*", "1L AS length"))
+    shortcuts = links
+    known = _nearest(seeds.selectExpr("node", "0L AS hops", "source", "true AS is_improved"))
+    for step in count():
+        offers = lookup(links, known.where("is_improved"), ["node"]).selectExpr(
+            "neighbour AS node", "hops + length AS hops", "source", "is_improved"
+        )
+        known, shortcuts = run_together(
+            edges.sparkSession,
+            partial(materialize, _nearest(known.withColumn("is_improved", F.lit(False)).unionByName(offers))),
+            partial(_doubled, shortcuts if step < MAX_DOUBLINGS else None),
+        )
+        if known.where("is_improved").isEmpty():
+            return known.drop("is_improved")
+        if shortcuts is not None:
+            links = links.unionByName(shortcuts)
+
+
+def _nearest(answers: DataFrame) -> DataFrame:
+    """Each node's best answer. One that it already had wins a tie, and so is not passed on again."""
+    best = F.min(F.struct("hops", "source", "is_improved")).alias("best")
+    return answers.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _doubled(links: DataFrame | None) -> DataFrame | None:
+    """A shortcut past each node that has exactly two ``links``, so at most one per node; None if there is none."""
+    if links is None:
+        return None
+    end = F.struct("neighbour", "length")
+    ends = links.groupBy("node").agg(F.count("*").alias("degree"), F.min(end).alias("a"), F.max(end).alias("b"))
+    shortcuts = materialize(
+        ends.where("degree = 2 AND a.neighbour != b.neighbour").selectExpr(
+            "stack(2, a.neighbour, b.neighbour, b.neighbour, a.neighbour) AS (node, neighbour)",
+            "a.length + b.length AS length",
+        )
+    )
+    return None if shortcuts.isEmpty() else shortcuts
 
 
 def _each_once(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ MIN_PROBE_ROWS = 10
 MAX_HOT_KEYS = 256
 
 SALT = "_salt"
+BROADCAST = "broadcast"
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,21 @@ def lookup(
     if is_small(facts):
         return _join(facts, dimension, on, how, where)
     measured = materialize(dimension)
-    if is_small(measured):
-        return _join(facts, F.broadcast(measured), on, how, where)
-    hot = find_hot_keys(facts, on)
+    strategy = join_strategy(measured)
+    hot = None if strategy == BROADCAST else find_hot_keys(facts, on)
     if hot is None:
-        return _join(facts, measured, on, how, where)
-    return _join(hot.spread(facts), hot.repeat(measured), [*on, SALT], how, where).drop(SALT)
+        return _join(facts, measured.hint(strategy), on, how, where)
+    return _join(hot.spread(facts), hot.repeat(measured).hint(strategy), [*on, SALT], how, where).drop(SALT)
+
+
+def join_strategy(stored: DataFrame) -> str:
+    """The join hint for a stored dimension, by its size: the cheapest one whose hash table is sure to fit.
+
+    A hash join spares the facts their sort. It is chosen when a task's share is within the broadcast limit.
+    """
+    if is_small(stored):
+        return BROADCAST
+    return "shuffle_hash" if is_small(stored, shares=shuffle_partitions(stored)) else "merge"
 
 
 def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:

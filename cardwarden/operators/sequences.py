@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import epoch_seconds
+from cardwarden.functions.times import EPOCH, epoch_seconds, instant
 from cardwarden.operators.joins import find_hot_keys
 from cardwarden.storage.scratch import is_small, materialize
 
@@ -34,6 +34,21 @@ def time_slices(events: DataFrame, time: str, reach_seconds: int) -> DataFrame:
     return copied.withColumn(IS_CONTEXT, F.expr(f"{SLICE} > {own}")).drop("_second")
 
 
+def trailing_sums(
+    events: DataFrame, keys: Sequence[str], time: str, reach_seconds: int, columns: Sequence[str]
+) -> DataFrame:
+    """Replace ``columns`` by their sums over the key's rows of the last ``reach_seconds``, both ends included.
+
+    Spark adds up a sliding frame afresh for every row. The difference of two running totals is linear instead.
+    """
+    by_clock = f"PARTITION BY {', '.join(keys)}, {SLICE} ORDER BY _clock RANGE BETWEEN UNBOUNDED PRECEDING"
+    so_far = f"OVER ({by_clock} AND CURRENT ROW)"
+    out_of_reach = f"OVER ({by_clock} AND INTERVAL '{reach_seconds}.000001' SECOND PRECEDING)"
+    sums = {name: F.expr(f"sum({name}) {so_far} - coalesce(sum({name}) {out_of_reach}, 0)") for name in columns}
+    clocked = time_slices(events, time, reach_seconds).withColumn("_clock", F.col(time) - instant(EPOCH))
+    return clocked.withColumns(sums).where(f"NOT {IS_CONTEXT}").drop("_clock", SLICE, IS_CONTEXT)
+
+
 def assign_ids(rows: DataFrame, order: Sequence[str | Column], start: int = 1, name: str = "id") -> DataFrame:
     """Number ``rows`` consecutively from ``start`` in the given ``order``, which must have no ties.
 

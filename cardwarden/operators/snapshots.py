@@ -53,18 +53,15 @@ def one_row_per_key(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
 
 def rows_not_kept(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
     """What ``one_row_per_key`` leaves out: distinct rows with a ``reason`` and the ``row_count`` left out."""
-    key, row = tracking.key, F.struct(*tracking.attributes)
-    repeated = (
-        without_nulls(snapshots, key)
-        .groupBy(key, "snapshot_dt")
-        .agg(F.max(row).alias("_kept"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-    )
+    key, slot = tracking.key, [tracking.key, "snapshot_dt"]
+    repeated = without_nulls(snapshots, key).groupBy(*slot).count().where("count > 1")
+    contested = lookup(snapshots, repeated, slot, "left").where(f"`{key}` IS NULL OR count IS NOT NULL")
+    variants = contested.groupBy(*slot, *tracking.attributes).count()
+    kept = one_row_per_key(variants, tracking).withColumn("count", F.lit(-1))
     return (
-        lookup(snapshots, repeated, [key, "snapshot_dt"], "left")
-        .where(f"`{key}` IS NULL OR _rows IS NOT NULL")
+        variants.unionByName(kept)
         .groupBy(key, *tracking.attributes, "snapshot_dt")
-        .agg((F.count("*") - F.max(row.eqNullSafe(F.col("_kept")).cast("long"))).alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
         .where("row_count > 0")
         .withColumn("reason", F.when(F.isnull(key), "null_key").otherwise("surplus_row"))
     )

@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT a.client_id, b.client_id AS other FROM bank_clients a JOIN bank_clients b USING (phone) WHERE phone <> ''
     UNION
-    SELECT a.client_id, b.client_id FROM bank_clients a JOIN bank_clients b USING (passport_num) WHERE passport_num <> ''
+    SELECT a.client_id, b.client_id FROM bank_clients a JOIN bank_clients b USING (passport_num)
+    WHERE passport_num <> ''
 ), listed AS (
     SELECT client_id FROM bank_clients SEMI JOIN passport_blacklist USING (passport_num)
 ), reached AS (

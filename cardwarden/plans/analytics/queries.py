@@ -10,7 +10,7 @@ from cardwarden.operators.bloom import build_filter, might_be_in
 from cardwarden.plans.calendar import FIRST_SCORED_DAY
 from cardwarden.reports import estimates
 from cardwarden.screening import behaviour, identity
-from cardwarden.screening.scoring import transaction_features
+from cardwarden.screening.scoring import Traffic
 from cardwarden.screening.terminal_risk import terminal_risk
 from cardwarden.sources.extract import Extract
 from cardwarden.storage.warehouse import Warehouse
@@ -64,9 +64,9 @@ def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_score_model(spark: SparkSession, data_dir: str, first_scored: date = FIRST_SCORED_DAY) -> DataFrame:
     """Learn from verdicts on older transactions, store the model, and score every newer transaction with it."""
     warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
-    features = transaction_features(extract.transactions())
-    train_fraud_model(warehouse, features, extract.fraud_labels(), before=first_scored)
-    return score_transactions(warehouse, features.where(F.col("first_batch_dt") >= first_scored))
+    traffic = Traffic.of(extract.transactions())
+    train_fraud_model(warehouse, traffic, extract.fraud_labels(), before=first_scored)
+    return score_transactions(warehouse, traffic.where(F.col("first_batch_dt") >= first_scored))
 
 
 def client_spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:

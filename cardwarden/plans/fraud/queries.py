@@ -30,7 +30,7 @@ def invalid_clients(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_D
 def card_stop_list(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Every card that either rule would flag, used or not, with its holder."""
     extract = Extract(spark, data_dir)
-    cards = suspects.suspect_cards(extract.bank(), extract.blacklist(), as_of)
+    cards = suspects.suspect_cards(extract.bank(), extract.blacklist(), as_of, keep_unheld=True)
     return cards.select("card_num", "event_type", "account_num", "passport_num", "fio", "phone")
 
 
@@ -91,6 +91,12 @@ def fraud_exposure_by_client(spark: SparkSession, data_dir: str, as_of: date = B
     return follow_up.exposure_by_client(*_screening_inputs(spark, data_dir), as_of)
 
 
+def fraud_rule_precision(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """How often investigators confirmed the hits of each rule, as the daily report applies it and in event time."""
+    labels = Extract(spark, data_dir).fraud_labels()
+    return follow_up.rule_precision(*_screening_inputs(spark, data_dir), labels, as_of)
+
+
 def top_flagged_terminals_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's three terminals that most blacklisted passports used."""
     history = Extract(spark, data_dir).terminal_history()

@@ -7,6 +7,7 @@ from cardwarden.jobs import staging
 from cardwarden.jobs.batches import dates_in
 from cardwarden.jobs.daily import run_daily
 from cardwarden.jobs.publishing import stored_report
+from cardwarden.jobs.quarantine import quarantine_summary
 from cardwarden.schemas import BLACKLIST_FEED, DAY, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardwarden.sources import delimited, manifest
 from cardwarden.sources.extract import Extract
@@ -18,9 +19,12 @@ from cardwarden.storage.warehouse import Warehouse
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the drop folder to facts and terminal history, and return the fraud report of every batch date."""
-    warehouse = Warehouse.scratch(spark)
-    run_daily(warehouse, _drop_folder(spark, data_dir), Extract(spark, data_dir).bank())
-    return stored_report(warehouse)
+    return stored_report(_after_daily_run(spark, data_dir))
+
+
+def daily_run_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily run over the drop folder had to set aside, by feed, reason and batch date."""
+    return quarantine_summary(_after_daily_run(spark, data_dir))
 
 
 def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,17 @@ def repeated_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.repeated_deliveries(Extract(spark, data_dir).delivered_files())
 
 
+def feed_delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed's batch was complete, and how many of its files came after the next day."""
+    return manifest.delivery_timeliness(manifest.route_files(Extract(spark, data_dir).delivered_files()))
+
+
+def _after_daily_run(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    run_daily(warehouse, _drop_folder(spark, data_dir), Extract(spark, data_dir).bank())
+    return warehouse
+
+
 def _drop_folder(spark: SparkSession, data_dir: str) -> Landing:
     root = scratch_path(spark, "landing")
     unpack_files(Extract(spark, data_dir).delivered_files(), root)

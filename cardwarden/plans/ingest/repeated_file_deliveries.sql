@@ -1,8 +1,9 @@
 SELECT
     path,
     arrived_at,
-    first_value(path) OVER (PARTITION BY string_split(path, '/')[-1], content ORDER BY arrived_at, path) AS original_path,
+    first_value(path) OVER copies AS original_path,
     octet_length(content) AS size_bytes
 FROM landing_files
 WHERE octet_length(content) > 0
+WINDOW copies AS (PARTITION BY string_split(path, '/')[-1], content ORDER BY arrived_at, path)
 QUALIFY path <> original_path

@@ -16,6 +16,7 @@ from cardwarden.plans.calendar import BUSINESS_DATE, LANDING_BUSINESS_DATE
 from cardwarden.plans.terminals.queries import for_export
 from cardwarden.schemas import BLACKLIST_FEED, TRANSACTIONS_FEED
 from cardwarden.screening.bursts import bursts
+from cardwarden.session import listing_per_core
 from cardwarden.sources.extract import Extract
 from cardwarden.sources.replay import two_waves, unpack_files
 from cardwarden.storage.scratch import scratch_path
@@ -94,7 +95,8 @@ def _replay_files(extract: Extract, start: Callable[[Warehouse, DropFolder], Str
     folder = DropFolder(scratch_path(spark, "landing"), archive=scratch_path(spark, "archive"))
     for wave in two_waves(delivered, "arrived_at"):
         unpack_files(delivered.where(wave), folder.root)
-        start(warehouse, folder).awaitTermination()
+        with listing_per_core(spark):
+            start(warehouse, folder).awaitTermination()
     return warehouse
 
 

@@ -26,8 +26,9 @@ HABITS = {
 # A habit that varies less than this across clients is constant but for floating-point error.
 NEGLIGIBLE_SPREAD = 1e-12
 
-HOURS_PER_BAND = 6
-# Until a card has shown otherwise, its log amounts are taken to vary this much, with the weight of so many rows.
+PARTS_OF_DAY = 4
+# Until a card has shown otherwise, it is taken to keep the whole bank's hours and to vary its log amounts this much.
+# These assumptions weigh as much as ``PRIOR_ROWS`` of its own transactions.
 PRIOR_VARIANCE = 0.75
 PRIOR_ROWS = 4
 
@@ -68,12 +69,13 @@ def anomaly_scores(transactions: DataFrame, terminal_history: DataFrame) -> Data
     """Every transaction with how far it departs from its own card's habits. Zero means nothing unusual.
 
     ``amount_surprise`` grows with the distance of the log amount from that of the card's other transactions, in
-    units of their spread. ``hour_surprise`` and ``place_surprise`` are the log of how many times more often the
-    card is used in its favourite part of the day, or city, than in this one. ``anomaly_score`` is their sum.
-    What is unknown, or has no other transaction to compare with, is no surprise.
+    units of their spread. ``hour_surprise`` is the log of how many times rarer this part of the day is for the
+    card than even use around the clock would make it. ``place_surprise`` is the log of how many times more often
+    the card is used in its home city than in this one. ``anomaly_score`` is their sum. What is unknown is no surprise.
     """
-    placed = with_terminal_version(transactions.select(*OPERATION.names, "terminal"), terminal_history, ["terminal_city"])
-    setting = f"struct(terminal_city AS city, hour(trans_date) DIV {HOURS_PER_BAND} AS band) AS setting"
+    operations = transactions.select(*OPERATION.names, "terminal")
+    placed = with_terminal_version(operations, terminal_history, ["terminal_city"])
+    setting = f"struct(terminal_city AS city, int(hour(trans_date) * {PARTS_OF_DAY} / 24) AS band) AS setting"
     events = reusable(placed.drop("version_id")).selectExpr("*", setting, "log1p(abs(amt)) AS log_amt")
     compared = (
         lookup(events, _card_habits(events), ["card_num", "setting"], "left")
@@ -107,16 +109,24 @@ def _card_habits(events: DataFrame) -> DataFrame:
         )
     )
     card = Window.partitionBy("card_num")
-    frequencies = settings.repartition("card_num").withColumns(
-        {
-            "timed": F.sum("timed").over(Window.partitionBy("card_num", "setting.band")),
-            "placed": F.sum("placed").over(Window.partitionBy("card_num", "setting.city")),
-        }
-    )
-    return frequencies.select(
+    totals = settings.repartition("card_num").select(
         "card_num",
         "setting",
-        *(F.sum(name).over(card).alias(name) for name in ("amounts", "log_sum", "square_sum")),
-        F.ln(F.try_divide(F.max("timed").over(card), "timed")).alias("hour_surprise"),
-        F.ln(F.try_divide(F.max("placed").over(card), "placed")).alias("place_surprise"),
+        F.sum("timed").over(Window.partitionBy("card_num", "setting.band")).alias("in_band"),
+        F.sum("placed").over(Window.partitionBy("card_num", "setting.city")).alias("in_city"),
+        *(F.sum(name).over(card).alias(name) for name in ("timed", "amounts", "log_sum", "square_sum")),
     )
+    # The share that the card's other rows give this part of the day, starting from that of the whole bank.
+    imagined = PRIOR_ROWS * F.lit(_shares_of_day(events))[F.col("setting.band")]
+    share = (F.nullifzero("in_band") - 1 + imagined) / (F.col("timed") - 1 + PRIOR_ROWS)
+    surprises = {
+        "hour_surprise": F.greatest(-F.ln(share * PARTS_OF_DAY), F.lit(0.0)),
+        "place_surprise": F.ln(F.try_divide(F.max("in_city").over(card), "in_city")),
+    }
+    return totals.withColumns(surprises).drop("timed", "in_band", "in_city")
+
+
+def _shares_of_day(events: DataFrame) -> list[float]:
+    """How the whole bank's traffic divides among the parts of the day."""
+    counts = dict(events.where("trans_date IS NOT NULL").groupBy("setting.band").count().collect())
+    return [counts.get(band, 0) / max(sum(counts.values()), 1) for band in range(PARTS_OF_DAY)]

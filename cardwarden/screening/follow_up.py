@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.amounts import success_amount
 from cardwarden.functions.times import day_of
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.shaping import without_nulls
+from cardwarden.operators.shaping import union_rows, without_nulls
 from cardwarden.reports.terminals import with_terminal_version
 from cardwarden.schemas import CARD_USE, OPERATION, TOTAL, TRANSACTION
 from cardwarden.screening.blacklist import blacklisted_clients, listings
@@ -23,6 +23,9 @@ from cardwarden.screening.rules import rule_hits
 from cardwarden.screening.suspects import ACCOUNT_RULE, PASSPORT_RULE, Timing, suspect_cards
 from cardwarden.storage.scratch import reusable
 
+# What ``rule_hits`` needs to know of a suspect card.
+_SCREEN = ("card_num", "event_type", "since")
+
 
 def exposure_by_client(transactions: DataFrame, bank: Bank, blacklist: DataFrame, as_of: date) -> DataFrame:
     """Per client and rule, what was done after the account or passport had become invalid.
@@ -31,7 +34,7 @@ def exposure_by_client(transactions: DataFrame, bank: Bank, blacklist: DataFrame
     are de-duplicated, not the fact.
     """
     cards = suspect_cards(bank, blacklist, as_of, Timing.EVENT_TIME)
-    narrow = without_nulls(cards, "client_id").select("card_num", "client_id", "event_type", "since")
+    narrow = cards.select("client_id", *_SCREEN)
     hits = rule_hits(transactions.select(*TRANSACTION.names), narrow, as_of, Timing.EVENT_TIME).distinct()
     per_card = hits.groupBy("client_id", "event_type", "card_num").agg(
         F.count("*").alias("hit_count"),
@@ -48,6 +51,28 @@ def exposure_by_client(transactions: DataFrame, bank: Bank, blacklist: DataFrame
     )
 
 
+def rule_precision(
+    transactions: DataFrame, bank: Bank, blacklist: DataFrame, labels: DataFrame, as_of: date
+) -> DataFrame:
+    """Per rule and timing, how many of the transactions it hits have a verdict, and what share were fraud.
+
+    It shows what is gained by flagging only what happened after the expiry or listing.
+    """
+    judged = reusable(lookup(transactions.select("trans_id", *CARD_USE.names), labels, ["trans_id"]))
+    hits = (
+        rule_hits(judged, suspect_cards(bank, blacklist, as_of, timing).select(*_SCREEN), as_of, timing)
+        .select("event_type", F.lit(timing.value).alias("timing"), "trans_id", "is_fraud")
+        for timing in (Timing.AS_OF, Timing.EVENT_TIME)
+    )
+    return (
+        union_rows(*hits)
+        .distinct()
+        .groupBy("event_type", "timing")
+        .agg(F.count("*").alias("judged_count"), F.count_if(F.col("is_fraud") == 1).alias("fraud_count"))
+        .withColumn("fraud_share", F.col("fraud_count") / F.col("judged_count"))
+    )
+
+
 def rescreen_new_listings(transactions: DataFrame, bank: Bank, blacklist: DataFrame) -> DataFrame:
     """All transactions, however old, of the holders of passports that the latest blacklist batch is first to list.
 

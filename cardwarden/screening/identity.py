@@ -42,7 +42,7 @@ def blacklist_link_distance(clients: DataFrame, blacklist: DataFrame) -> DataFra
     nearest = (
         lookup(_memberships(unlisted), reached, ["node"])
         .groupBy("client_id")
-        .agg(F.expr("min(struct(hops + 1 AS hops, source AS source_client_id)) AS nearest"))
+        .agg(F.expr("min(struct(int(hops + 1) AS hops, source AS source_client_id)) AS nearest"))
     )
     own_source = listed.selectExpr("client_id", "0 AS hops", "client_id AS source_client_id")
     return own_source.unionByName(nearest.select("client_id", "nearest.*"))

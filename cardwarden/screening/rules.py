@@ -9,13 +9,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import close_of_business, day_of, days_array, end_of_day, instant
+from cardwarden.functions.times import close_of_business, day_of, days_array, end_of_day, run_timestamp
 from cardwarden.operators.earliest import earliest_per_key, running_earliest
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import CARD_USE, FRAUD_REPORT
 from cardwarden.screening.holders import Bank, cards_of_accounts, transactions_of_cards
 from cardwarden.screening.suspects import Timing, account_suspects, passport_suspects, suspect_cards
-from cardwarden.storage.scratch import reusable
+from cardwarden.storage.scratch import materialize, reusable
 
 _FINDING = ["event_type", "passport"]
 
@@ -33,9 +33,10 @@ def project_events(hits: DataFrame, *extra: str) -> DataFrame:
     return hits.selectExpr("fio", "passport_num AS passport", "phone", "trans_date AS event_dt", *extra)
 
 
-def tag_events(events: DataFrame, report_dt: Column) -> DataFrame:
-    """Events, labelled with their ``event_type``, as rows of the report dated ``report_dt``."""
-    return events.withColumn("report_dt", report_dt).selectExpr(*FRAUD_REPORT.names)
+def tag_events(events: DataFrame, report_dt: Column | None = None) -> DataFrame:
+    """Events, labelled with their ``event_type``, as rows of a report dated ``report_dt``, by default now."""
+    dated = events.withColumn("report_dt", run_timestamp() if report_dt is None else report_dt)
+    return dated.selectExpr(*FRAUD_REPORT.names)
 
 
 def account_fraud(
@@ -74,7 +75,7 @@ def daily_reports(transactions: DataFrame, bank: Bank, blacklist: DataFrame, day
     The fact is screened once, not once per day. A hit enters the reports when it is both delivered and
     suspect, and stays until an earlier hit of its passport becomes known.
     """
-    events = reusable(_events_by_delivery(transactions, bank, blacklist, max(days, default=date.min)))
+    events = materialize(_events_by_delivery(transactions, bank, blacklist, max(days, default=date.min)))
     return tag_events(
         running_earliest(events, _FINDING, "event_dt", "known_dt")
         .withColumn("business_dt", F.explode(days_array(days)))
@@ -100,7 +101,7 @@ def _report(
 ) -> DataFrame:
     hits = rule_hits(transactions.select(*CARD_USE.names), _named(cards), as_of, timing)
     earliest = earliest_per_key(reusable(project_events(hits, "event_type")), _FINDING, "event_dt")
-    return tag_events(earliest, instant(run_ts or close_of_business(as_of)))
+    return tag_events(earliest, run_timestamp(run_ts or close_of_business(as_of)))
 
 
 def _events_by_delivery(transactions: DataFrame, bank: Bank, blacklist: DataFrame, as_of: date) -> DataFrame:

@@ -6,6 +6,7 @@ through them. It is kept as plain weights, and scoring is one column expression.
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,12 +18,12 @@ from cardwarden.functions.times import NIGHT_ENDS_AT_HOUR, start_of_hour
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import TRANSACTION
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import materialize, reusable
 
 INTERCEPT = "intercept"
 REGULARIZATION = 0.01
 
-# Each feature as an expression over ``with_context``. One that cannot be computed counts as zero.
+# Each feature as an expression over an operation and its card's activity. One that is unknown counts as zero.
 FEATURES = {
     "log_amount": "log_amt",
     "above_card_mean": "greatest(log_amt - card_log_amt, 0)",
@@ -39,45 +40,38 @@ FEATURES = {
 }
 
 
-def with_context(transactions: DataFrame) -> DataFrame:
-    """One row per ``trans_id``, as first delivered on ``first_batch_dt``, with its card's activity overall and that hour."""
-    first = F.min(F.struct(F.col("batch_dt").alias("first_batch_dt"), *TRANSACTION.names[1:])).alias("first")
-    operations = materialize(
-        without_nulls(transactions, "trans_id").groupBy("trans_id").agg(first).select("trans_id", "first.*")
-    ).withColumns({"log_amt": F.log1p(F.abs("amt")), "hour_start": start_of_hour("trans_date")})
-    hours = (
-        without_nulls(operations, "card_num", "hour_start")
-        .groupBy("card_num", "hour_start")
-        .agg(
-            F.count("*").alias("hour_operations"),
-            F.count_if(rejected()).alias("hour_rejects"),
-            (F.min(F.xxhash64("terminal")) < F.max(F.xxhash64("terminal"))).alias("hour_has_other_terminal"),
-            F.avg("log_amt").alias("hour_log_amt"),
-        )
-    )
-    card = Window.partitionBy("card_num")
-    activity = hours.withColumns(
-        {
-            "card_operations": F.sum("hour_operations").over(card),
-            "card_hours": F.count("*").over(card),
-            "card_log_amt": F.avg("hour_log_amt").over(card),
-        }
-    )
-    return lookup(operations, activity, ["card_num", "hour_start"], "left")
+class Traffic(NamedTuple):
+    """The distinct ``operations`` of a feed, and the ``activity`` of their cards that features compare them with."""
+
+    operations: DataFrame
+    activity: DataFrame
+
+    @classmethod
+    def of(cls, transactions: DataFrame) -> "Traffic":
+        """Take each ``trans_id`` as it was first delivered, on ``first_batch_dt``, and profile the cards."""
+        first = F.min(F.struct(F.col("batch_dt").alias("first_batch_dt"), *TRANSACTION.names[1:])).alias("first")
+        firsts = without_nulls(transactions, "trans_id").groupBy("trans_id").agg(first).select("trans_id", "first.*")
+        derived = {"log_amt": F.log1p(F.abs("amt")), "hour_start": start_of_hour("trans_date")}
+        operations = materialize(firsts).withColumns(derived)
+        return cls(operations, materialize(_card_activity(operations)))
 
+    def where(self, condition: Column) -> "Traffic":
+        """Some of the operations, against the same activity."""
+        return self._replace(operations=self.operations.where(condition))
 
-def transaction_features(transactions: DataFrame) -> DataFrame:
-    """``trans_id``, ``first_batch_dt`` and the ``FEATURES``, stored so that training and scoring share them."""
-    features = (f"coalesce(double({expression}), 0) AS {name}" for name, expression in FEATURES.items())
-    return materialize(with_context(transactions).selectExpr("trans_id", "first_batch_dt", *features))
+    def features(self, *kept: str) -> DataFrame:
+        """The ``kept`` columns of each operation, and its ``FEATURES``."""
+        features = (f"coalesce(double({expression}), 0) AS {name}" for name, expression in FEATURES.items())
+        return lookup(self.operations, self.activity, ["card_num", "hour_start"], "left").selectExpr(*kept, *features)
 
 
-def train(features: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Weights by feature name, from the verdicts on these transactions only.
+def train(traffic: Traffic, labels: DataFrame) -> dict[str, float]:
+    """Weights by feature name, from the verdicts on these operations only.
 
     Unless both verdicts occur there is nothing to tell apart, and the model is a constant: the smoothed rate.
     """
-    labelled = materialize(lookup(features, labels, ["trans_id"]).hint("rebalance"))
+    judged = traffic._replace(operations=reusable(traffic.operations.join(labels, "trans_id")))
+    labelled = materialize(judged.features("is_fraud").hint("rebalance"))
     frauds, total = labelled.agg(F.count_if(F.col("is_fraud") == 1), F.count("*")).first()
     if frauds in (0, total):
         return {INTERCEPT: math.log((frauds + 1) / (total - frauds + 1))}
@@ -87,6 +81,27 @@ def train(features: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def fraud_score(weights: Mapping[str, float]) -> Column:
-    """The estimated chance of a fraud verdict, for rows of ``transaction_features``."""
+    """The estimated chance of a fraud verdict, for rows of ``Traffic.features``."""
     terms = (f"{weight!r}D * {1 if name == INTERCEPT else name}" for name, weight in sorted(weights.items()))
     return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+
+
+def _card_activity(operations: DataFrame) -> DataFrame:
+    """Each card's use per clock hour and overall. The window sees a card's active hours, not its operations."""
+    hours = (
+        without_nulls(operations, "card_num", "hour_start")
+        .groupBy("card_num", "hour_start")
+        .agg(
+            F.count("*").alias("hour_operations"),
+            F.count_if(rejected()).alias("hour_rejects"),
+            (F.min(F.xxhash64("terminal")) < F.max(F.xxhash64("terminal"))).alias("hour_has_other_terminal"),
+            F.avg("log_amt").alias("hour_log_amt"),
+        )
+    )
+    card = Window.partitionBy("card_num")
+    overall = {
+        "card_operations": F.sum("hour_operations").over(card),
+        "card_hours": F.count("*").over(card),
+        "card_log_amt": F.avg("hour_log_amt").over(card),
+    }
+    return hours.withColumns(overall).drop("hour_log_amt")

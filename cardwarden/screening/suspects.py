@@ -67,9 +67,13 @@ def invalid_clients(clients: DataFrame, blacklist: DataFrame, as_of: date) -> Da
     return flagged.where("is_expired OR is_listed")
 
 
-def account_suspects(bank: Bank, as_of: date) -> DataFrame:
-    """Accounts that have expired by ``as_of``, with their holder, if known, and the first day they were invalid."""
-    accounts = accounts_with_holders(expired_accounts(bank.accounts, as_of), holders(bank.clients))
+def account_suspects(bank: Bank, as_of: date, keep_unheld: bool = False) -> DataFrame:
+    """Accounts that have expired by ``as_of``, with their holder and the first day they were invalid.
+
+    The rules report people, so accounts whose holder is unknown are left out unless ``keep_unheld`` is set.
+    """
+    link = accounts_with_holders if keep_unheld else accounts_of_clients
+    accounts = link(expired_accounts(bank.accounts, as_of), holders(bank.clients))
     return _under_rule(accounts.withColumn("since", F.date_add("valid_to", 1)), ACCOUNT_RULE)
 
 
@@ -81,10 +85,12 @@ def passport_suspects(bank: Bank, blacklist: DataFrame, as_of: date, timing: Tim
     return _under_rule(accounts_of_clients(bank.accounts, invalid.selectExpr(*_SUSPECT[1:])), PASSPORT_RULE)
 
 
-def suspect_cards(bank: Bank, blacklist: DataFrame, as_of: date, timing: Timing = Timing.AS_OF) -> DataFrame:
+def suspect_cards(
+    bank: Bank, blacklist: DataFrame, as_of: date, timing: Timing = Timing.AS_OF, keep_unheld: bool = False
+) -> DataFrame:
     """One row per card and rule (``event_type``) that suspects it by ``as_of``, whether or not it was ever used."""
-    accounts = account_suspects(bank, as_of).unionByName(passport_suspects(bank, blacklist, as_of, timing))
-    return cards_of_accounts(bank.cards, accounts)
+    by_account = account_suspects(bank, as_of, keep_unheld)
+    return cards_of_accounts(bank.cards, by_account.unionByName(passport_suspects(bank, blacklist, as_of, timing)))
 
 
 def _passport_expired(as_of: date) -> str:

@@ -17,7 +17,7 @@ class FeedRead(NamedTuple):
 
 
 def set_aside(rows: DataFrame, feed: str | Column, reason: str | Column, record: Column | None = None) -> DataFrame:
-    """Describe ``rows`` for the quarantine, keeping their ``path``, ``batch_dt`` and ``row_count`` if they have them."""
+    """Describe ``rows`` for the quarantine, keeping any ``path``, ``batch_dt`` and ``row_count`` they have."""
     described = rows.withColumns({"feed": F.lit(feed), "reason": F.lit(reason), "record": F.lit(record)})
     unknown = F.lit(None)
     return conform(with_defaults(described, {"path": unknown, "batch_dt": unknown, "row_count": F.lit(1)}), QUARANTINE)

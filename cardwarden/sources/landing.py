@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.filenames import BATCH_DATE_FORMAT, relative_path
 from cardwarden.operators.joins import lookup
+from cardwarden.session import listing_per_core
 from cardwarden.sources.manifest import route_files
 from cardwarden.storage import files
 from cardwarden.storage.scratch import materialize
@@ -40,7 +41,8 @@ class Landing:
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ) -> "Landing":
         """List the folder once, for all feeds."""
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        with listing_per_core(spark):
+            scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
         return cls(files.qualified(spark, root), scan, F.lit(True), date_format, whole_file_bytes)
 
     def where(self, condition: Column) -> "Landing":

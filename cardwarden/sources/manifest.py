@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.filenames import BATCH_DATE_FORMAT, batch_date, feed_of, file_name
+from cardwarden.functions.times import day_of
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import FEEDS, TRANSACTIONS_FEED
@@ -37,6 +38,24 @@ def next_batch(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
     return waiting.groupBy("batch_dt").agg(F.count("*").alias("file_count")).orderBy("batch_dt").limit(1)
 
 
+def delivery_timeliness(manifest: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per batch date and feed: its files, how many came over ``grace_days`` later, and when the last one did.
+
+    Each late file makes the daily run redo its date and the reports since. ``manifest`` needs ``arrived_at``.
+    """
+    delay = F.datediff(day_of("arrived_at"), "batch_dt")
+    return (
+        without_nulls(manifest, "batch_dt")
+        .groupBy("batch_dt", "feed")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(delay > grace_days).alias("late_files"),
+            F.max(delay).alias("max_delay_days"),
+            F.max("arrived_at").alias("completed_at"),
+        )
+    )
+
+
 def repeated_deliveries(files: DataFrame) -> DataFrame:
     """Files with the name and bytes of one that arrived before them, and that ``original_path``.
 

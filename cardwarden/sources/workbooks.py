@@ -30,7 +30,7 @@ def read_blacklist(landing: Landing) -> FeedRead:
     rows, rejects = _read_sheets(landing, BLACKLIST_FEED, LISTING.names)
     cell = F.col("entry_dt")
     from_serial, from_text = parse_date_serial(cell, F.col("is_1904")), parse_time(cell, clock_optional=True)
-    typed = rows.withColumn("entry_dt", F.when(F.col("starts_with_number"), from_serial).otherwise(from_text))
+    typed = rows.withColumn("entry_dt", F.when(F.col("first_is_number"), from_serial).otherwise(from_text))
     return FeedRead(typed.selectExpr(*LISTING.names, "batch_dt", "path"), rejects)
 
 

@@ -13,7 +13,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-SHEET_ROWS = "path string, batch_dt date, cells array<string>, starts_with_number boolean, is_1904 boolean, error string"
+SHEET_ROWS = "path string, batch_dt date, cells array<string>, first_is_number boolean, is_1904 boolean, error string"
 
 # What a cut-off, corrupt or foreign file raises on its way through the archive and XML readers.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
@@ -32,13 +32,13 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
                 (rows, is_1904), error = first_sheet(content.as_py(), width), ""
             except _DAMAGE as damage:
                 rows, is_1904, error = [], False, f"{type(damage).__name__}: {damage}"
-            cells, starts_with_number = zip((None, False), *rows)
+            cells, first_is_number = zip((None, False), *rows)
             yield pa.record_batch(
                 {
                     "path": pa.repeat(path, len(cells)),
                     "batch_dt": pa.repeat(batch_dt, len(cells)),
                     "cells": pa.array(cells, pa.list_(pa.string())),
-                    "starts_with_number": pa.array(starts_with_number),
+                    "first_is_number": pa.array(first_is_number),
                     "is_1904": pa.repeat(is_1904, len(cells)),
                     "error": pa.repeat(error, len(cells)),
                 }
@@ -81,9 +81,8 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _string(item: ElementTree.Element) -> str:
     """Plain text or formatted runs joined, without phonetic hints."""
-    return "".join(
-        part.text or "" if part.tag.endswith("}t") else _string(part) for part in item if part.tag.endswith(("}t", "}r"))
-    )
+    runs = [item, *(part for part in item if part.tag.endswith("}r"))]
+    return "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
 
 
 def _rows(rows: Iterator[ElementTree.Element], shared: list[str], width: int) -> Iterator[tuple[list, bool]]:
@@ -91,15 +90,15 @@ def _rows(rows: Iterator[ElementTree.Element], shared: list[str], width: int) ->
     number = 0
     for row in rows:
         number = int(row.get("r", number + 1))
-        cells, starts_with_number, column = [None] * width, False, -1
+        cells, first_is_number, column = [None] * width, False, -1
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             column = column + 1 if not letters else ord(letters) - ord("A") if len(letters) == 1 else width
             if column < width:
                 cells[column] = _cell_text(cell, shared) or None
-                starts_with_number |= column == 0 and cell.get("t", "n") == "n"
+                first_is_number |= column == 0 and cell.get("t", "n") == "n"
         if number > 1 and any(cells):
-            yield cells, starts_with_number
+            yield cells, first_is_number
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:

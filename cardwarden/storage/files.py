@@ -44,6 +44,12 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only ``scratch`` calls this, for intermediate tables that it wrote in the same run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for ``scan``, including the empty ones that it will skip."""
     spark = scan.sparkSession
@@ -58,6 +64,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are stored files as they are, so that their input size is their true size."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

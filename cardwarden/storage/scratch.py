@@ -1,12 +1,18 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.storage import files
 
+# The intermediate tables written inside the innermost ``tidy`` block.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,17 +33,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back. This cuts their lineage and makes their true size known."""
+    if files.is_plain_scan(rows):
+        return rows
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the inputs of ``rows`` together are within the session's broadcast limit. Runs no job.
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` wrote inside it, and nothing else.
+
+    Jobs that store their results use it, so that a stream or a daily run does not fill the shared folder.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in written:
+            files.remove_folder(spark, path)
+
+
+def is_small(rows: DataFrame, shares: int = 1) -> bool:
+    """Whether all the inputs of ``rows``, divided into ``shares``, are within the session's broadcast limit.
 
-    This bounds ``rows`` themselves as long as they come from filters, aggregates and many-to-one joins.
+    It runs no job. It bounds ``rows`` themselves as long as they come from filters, aggregates and many-to-one joins.
     """
-    return files.input_bytes(rows) <= files.broadcast_limit(rows.sparkSession)
+    return files.input_bytes(rows) <= shares * files.broadcast_limit(rows.sparkSession)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

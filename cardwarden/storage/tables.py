@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, shuffle_partitions
 from cardwarden.operators.shaping import conform, no_rows, with_defaults
 from cardwarden.schemas import layout
+from cardwarden.session import listing_per_core
 from cardwarden.storage import files
-from cardwarden.storage.scratch import materialize, reusable
+from cardwarden.storage.scratch import is_small, materialize, reusable
 
 IS_REMOVED = "is_removed"
 
@@ -44,7 +45,8 @@ class Table:
         """All stored rows; none if the table is absent."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+        with listing_per_core(self.spark):
+            return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored. Doing it twice doubles them; ``replace_partitions`` does not."""
@@ -91,8 +93,12 @@ class Table:
         typed = conform(rows, self.schema)
         if not self.partition_by:
             return typed.write
-        # Rebalancing gives each partition a few full files, and splits a partition too large for one task.
-        return typed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        # Either way a partition gets a few full files. Rebalancing also splits one that is too large for a task.
+        if is_small(typed):
+            grouped = typed.repartition(shuffle_partitions(typed), *self.partition_by)
+        else:
+            grouped = typed.hint("rebalance", *self.partition_by)
+        return grouped.write.partitionBy(*self.partition_by)
 
 
 class Version(NamedTuple):

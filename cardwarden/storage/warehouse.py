@@ -17,6 +17,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables: dict[str, Table | VersionedTable | KeyedTable] = {}
 
         # Dimensions, refreshed in full.
         self.cards = self.table("dim_cards", schemas.CARDS)
@@ -77,29 +78,25 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
-        """A table that is appended to or replaced by partition."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        """Declare a table that is appended to or replaced by partition."""
+        return self.tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", schema, partition_by))
 
     def versioned_table(self, name: str, schema: StructType) -> VersionedTable:
-        """A table that is replaced whole and atomically."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema)
+        """Declare a table that is replaced whole and atomically."""
+        return self.tables.setdefault(name, VersionedTable(self.spark, f"{self.root}/{name}", schema))
 
     def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
-        """A table that takes upserts."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
+        """Declare a table that takes upserts."""
+        return self.tables.setdefault(name, KeyedTable(self.spark, f"{self.root}/{name}", schema, keys))
 
     def bank(self) -> Bank:
         """The stored cards, accounts and clients."""
         return Bank(self.cards.read(), self.accounts.read(), self.clients.read())
 
-    def register_views(self) -> list[str]:
-        """Make the tables available to ``spark.sql`` under their folder names, and return those names."""
-        kinds = (Table, VersionedTable, KeyedTable)
-        tables = [value for value in [*vars(self).values(), *self.staging.values()] if isinstance(value, kinds)]
-        names = [table.path.rpartition("/")[2] for table in tables]
-        for name, table in zip(names, tables):
+    def register_views(self) -> None:
+        """Make the tables, as they now stand, available to ``spark.sql`` under their folder names."""
+        for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
-        return names
 
     def _stream_table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         return self.table(name, layout(schema, micro_batch=LONG), *partition_by, "micro_batch")

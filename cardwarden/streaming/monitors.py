@@ -28,7 +28,7 @@ def stream_fraud_alerts(
     def store(arrived: DataFrame, micro_batch: int) -> None:
         last_day = arrived.agg(F.max(day_of("trans_date"))).first()[0] or date.min
         cards = suspect_cards(bank, blacklist, last_day, Timing.EVENT_TIME).drop("account_num", "fio")
-        hits = rule_hits(arrived, without_nulls(cards, "client_id"), last_day, Timing.EVENT_TIME)
+        hits = rule_hits(arrived, cards, last_day, Timing.EVENT_TIME)
         alerts = hits.withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})
         warehouse.fraud_alerts.replace_partition(micro_batch, alerts)
 
@@ -76,7 +76,8 @@ def stream_blacklist_matches(
         cards = reusable(cards_of_clients(bank, lookup(clients, listed, ["passport"])))
         seen, number = warehouse.seen_operations.read(), F.col("micro_batch")
         by_new_rows = transactions_of_cards(seen.where(number == micro_batch), cards)
-        by_new_listings = transactions_of_cards(seen.where(number < micro_batch), cards.where(f"listed_in = {micro_batch}"))
+        newly_listed = cards.where(F.col("listed_in") == micro_batch)
+        by_new_listings = transactions_of_cards(seen.where(number < micro_batch), newly_listed)
         warehouse.blacklist_matches.replace_partition(micro_batch, by_new_rows.unionByName(by_new_listings))
 
     operations = without_nulls(transactions, "card_num").select(*OPERATION.names, "batch_dt")

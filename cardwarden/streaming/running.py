@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardwarden.session import with_fallbacks
+from cardwarden.storage.scratch import tidy
 from cardwarden.storage.warehouse import Warehouse
 
-# Lent to each stream as it starts, unless the session has made its own choice.
+# Given to each stream as it starts, unless the session has made its own choice.
 STREAM_SETTINGS = {
     # Archive between micro-batches. In the background, files would vanish while the drop folder is being read.
     "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
@@ -17,6 +19,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A backlog is taken in micro-batches of about this size.
@@ -40,14 +43,12 @@ def start_stream(
 
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without, it takes what is there and ends.
     """
-    writer = rows.writeStream.foreachBatch(store).outputMode(output_mode)
+
+    def store_tidily(batch: DataFrame, micro_batch: int) -> None:
+        with tidy(warehouse.spark):
+            store(batch, micro_batch)
+
+    writer = rows.writeStream.foreachBatch(store_tidily).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = rows.sparkSession.conf
-    lent = [key for key in STREAM_SETTINGS if conf.get(key, None) is None]
-    for key in lent:
-        conf.set(key, STREAM_SETTINGS[key])
-    try:
+    with with_fallbacks(rows.sparkSession, STREAM_SETTINGS):
         return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
-    finally:
-        for key in lent:
-            conf.unset(key)
