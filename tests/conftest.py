@@ -1,11 +1,12 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from cardwarden.session import build_session
 from cardwarden.storage.warehouse import Warehouse
 from tests.support.awkward import write_awkward_extract
+from tests.support.frames import settings
+from tests.support.tiny_bank import tiny_bank
 
 # With these, every input counts as large: nothing is broadcast, and a file is read by several tasks.
 AS_IF_LARGE = {
@@ -32,17 +33,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@contextmanager
-def settings(spark, changes):
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changes:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
@@ -83,3 +73,8 @@ def extract(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def bank(spark):
+    return tiny_bank(spark)

@@ -10,12 +10,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from cardwarden.plans.calendar import MONTH_END
 from cardwarden.sources.extract import TABLES
 from tests.support.brute_force import OPEN
 from tests.support.files import text_file, workbook
 from tests.support.frames import arrow_table
 
-PASSPORTS = [f"00{n:02} 00000{n % 7}" for n in range(45)] + [None, "", "0001000001", " 0002 000002", "№ 0003-000003", "б/н"]
+PASSPORTS = [f"00{n:02} 00000{n % 7}" for n in range(45)]
+PASSPORTS += [None, "", "0001000001", " 0002 000002", "№ 0003-000003", "б/н"]
 PHONES = [f"+0 000 {n}" for n in range(70)] + [None, "", "0004 000004"]
 CARDS = [f"0000 {n:04}" for n in range(120)]
 TERMINALS = [f"T{n}" for n in range(14)]
@@ -109,7 +111,7 @@ def _history(random):
         key, *attributes = _terminal(random)
         start = _moment(random)
         if len(versions) < 70:
-            end = random.choice([OPEN, start - timedelta(seconds=0.5), _moment(random), datetime(2024, 1, 31, 23, 59, 59)])
+            end = random.choice([OPEN, start - timedelta(seconds=0.5), _moment(random), MONTH_END])
         else:
             key, end = "T0", start + timedelta(seconds=random.choice([199, 199, 198, 399, 3000, 90000]))
         versions.append((number, key, *attributes, start, end, int(random.random() < 0.3)))

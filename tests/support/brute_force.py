@@ -152,7 +152,8 @@ def _read_workbook(content, feed, width):
     def text(node, tag):
         return "".join(piece.data for found in node.getElementsByTagName(tag) for piece in found.childNodes)
 
-    targets = {r.getAttribute("Id"): r.getAttribute("Target") for r in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     is_1904 = any(found.getAttribute("date1904") in ("1", "true") for found in tags("xl/workbook.xml", "workbookPr"))

@@ -59,8 +59,8 @@ def workbook(records, strings="shared", counts_from_1904=False):
 def raw_workbook(rows, shared=(), counts_from_1904=False):
     """A workbook around the XML of its rows. Its first tab is stored as sheet2, behind a decoy sheet1."""
 
-    def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    def links(*ends):
+        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(ends))
         return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
     def sheet(content):

@@ -1,6 +1,7 @@
 """Building small DataFrames and comparing results as bags of rows."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -47,3 +48,16 @@ def sql_over(data_dir):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

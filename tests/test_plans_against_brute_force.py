@@ -1,5 +1,7 @@
 """The plans that read workbooks, which SQL cannot open."""
 
+from collections import Counter
+
 import pytest
 
 from cardwarden.plans.ingest import queries as ingest
@@ -46,6 +48,15 @@ def test_daily_run_reports_every_batch_date(spark, extract, files):
     assert bag(ingest.daily_warehouse_run(spark, extract)) == bag(brute_force.daily_reports(extract, files))
 
 
+def test_daily_run_quarantines_all_that_it_does_not_store(spark, extract, files, dated):
+    expected = Counter((file.feed, "undated_file", None) for file in files if not file.batch_dt)
+    expected.update((file.feed, "unreadable_workbook", file.batch_dt) for file in dated if not file.readable)
+    expected.update((file.feed, "too_many_fields", file.batch_dt) for file in dated for _ in file.rejected)
+    for (key, today), rows in Counter((row[0], row[4]) for row in records(dated, "terminals")).items():
+        expected["terminals", "surplus_row" if key else "null_key", today] += rows - bool(key)
+    assert bag(ingest.daily_run_quarantine(spark, extract)) == bag((*group, n) for group, n in expected.items() if n)
+
+
 def test_streamed_blacklist(spark, extract, dated):
     assert bag(streams.stream_blacklist_workbooks(spark, extract)) == bag(records(dated, "blacklist"))
 
