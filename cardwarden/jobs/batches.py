@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.shaping import without_nulls
+from cardwarden.storage.tables import Table
 
 
 def dates_in(rows: DataFrame, column: str = "batch_dt") -> list[date]:
@@ -14,6 +15,11 @@ def dates_in(rows: DataFrame, column: str = "batch_dt") -> list[date]:
     return sorted(day for (day,) in without_nulls(rows, column).select(column).distinct().collect())
 
 
+def partition_dates(table: Table) -> list[date]:
+    """The dates that a table has partitions for, in order. Undated rows have one too, which is left out."""
+    return [date.fromisoformat(value) for value in table.partition_values() if value[0].isdigit()]
+
+
 def on_dates(days: Sequence[date], column: str = "batch_dt") -> Column:
     """Whether ``column`` is one of ``days``, in a form that prunes partitions and files."""
     literals = ", ".join(f"DATE '{day}'" for day in days)

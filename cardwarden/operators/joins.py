@@ -13,24 +13,28 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_ROWS = 10
 MAX_HOT_KEYS = 256
 
+# Salts are hashed to tasks, so it takes many more salts than a small cluster has tasks to load them evenly.
+MIN_SALTS = 128
+
 SALT = "_salt"
 BROADCAST = "broadcast"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join or window key, and the means to spread them over ``salts`` tasks."""
+    """The most frequent values of a join or window key, and the means to split each into ``salts`` parts."""
 
     is_hot: Column
     salts: int
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Give each row of a hot key the salt of its input partition, and every other row salt 0.
+        """Salt each row of a hot key by its values and its input partition, and give every other row salt 0.
 
-        Unlike a hash of the row this also splits exact copies, and unlike a random number it is the same
-        when a lost task runs again.
+        The partition splits exact copies too. Unlike a random number, the salt is the same when a lost task
+        runs again.
         """
-        return facts.withColumn(SALT, F.when(self.is_hot, F.spark_partition_id() % self.salts).otherwise(0))
+        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(self.salts))
+        return facts.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def repeat(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt, so that they meet every part of the spread facts."""
@@ -49,7 +53,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not hottest:
         return None
     digests = ", ".join(f"{row[0]}L" for row in hottest)
-    return HotKeys(F.expr(f"{digest} IN ({digests})"), shuffle_partitions(rows))
+    return HotKeys(F.expr(f"{digest} IN ({digests})"), max(shuffle_partitions(rows), MIN_SALTS))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -57,6 +61,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to spread ``rows`` over: as many as any shuffle, but for small inputs no more than the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(rows), cores) if is_small(rows) else shuffle_partitions(rows)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ A history has an ``id``, the key, the tracked attributes, the closed interval ``
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,17 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import instant, open_end, second_before
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import assign_ids
-from cardwarden.operators.snapshots import CHANGED, DELETED, NEW, Tracking, diff_snapshot, diff_snapshots
-from cardwarden.storage.scratch import materialize
+from cardwarden.operators.snapshots import (
+    CHANGED,
+    DELETED,
+    NEW,
+    Tracking,
+    changed_rows,
+    diff_snapshot,
+    diff_snapshots,
+    new_rows,
+)
+from cardwarden.session import run_together
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -54,6 +64,13 @@ def scd2_replay(history: DataFrame, snapshots: DataFrame, tracking: Tracking, da
     return apply_changes(history, diff_snapshots(snapshots, open_versions(history), days, tracking), tracking)
 
 
+def scd2_upsert(history: DataFrame, rows: DataFrame, tracking: Tracking, moment: datetime) -> DataFrame:
+    """Apply a partial list, with one row per key, at ``moment``. The keys that it leaves out stay as they are."""
+    current = open_versions(history)
+    with_new = insert_new(history, new_rows(rows, current, tracking.key), tracking, moment)
+    return supersede_changed(with_new, changed_rows(rows, current, tracking), tracking, moment)
+
+
 def insert_new(history: DataFrame, rows: DataFrame, tracking: Tracking, moment: datetime) -> DataFrame:
     """Open a version at ``moment`` for each of ``rows``, whose keys have no open version."""
     return apply_changes(history, _as_changes(rows, NEW, moment), tracking)
@@ -76,22 +93,23 @@ def apply_changes(history: DataFrame, changes: DataFrame, tracking: Tracking) ->
     ids follow them without gaps, by time, then new keys before changed ones, then by key.
     """
     in_time = Window.partitionBy(tracking.key).orderBy("changed_at")
-    chained = materialize(
-        changes.withColumns(
-            {
-                "_is_first": F.row_number().over(in_time) == 1,
-                "effective_from": F.col("changed_at"),
-                "effective_to": F.coalesce(second_before(F.lead("changed_at").over(in_time)), open_end()),
-                "deleted_flg": F.lead("change_type").over(in_time).eqNullSafe(DELETED).cast("int"),
-            }
-        )
+    chained = changes.withColumns(
+        {
+            "_is_first": F.row_number().over(in_time) == 1,
+            "effective_from": F.col("changed_at"),
+            "effective_to": F.coalesce(second_before(F.lead("changed_at").over(in_time)), open_end()),
+            "deleted_flg": F.lead("change_type").over(in_time).eqNullSafe(DELETED).cast("int"),
+        }
     )
+    # Deletions open no version. They are numbered last, so they leave no gap among the ids that are used.
     change_type = F.col("change_type")
-    stored = _close(history, chained.where(F.col("_is_first") & (change_type != NEW)), tracking.key)
-    last_id = history.agg(F.max("id")).first()[0] or 0
-    order = ["changed_at", change_type == CHANGED, tracking.key]
-    added = assign_ids(chained.where(change_type != DELETED), order, start=last_id + 1)
-    return stored.unionByName(added.select(*history.columns))
+    order = [change_type == DELETED, "changed_at", change_type == CHANGED, tracking.key]
+    numbered, (last_id,) = run_together(
+        history.sparkSession, partial(assign_ids, chained, order), history.agg(F.max("id")).first
+    )
+    stored = _close(history, numbered.where(F.col("_is_first") & (change_type != NEW)), tracking.key)
+    added = numbered.where(change_type != DELETED).withColumn("id", F.col("id") + (last_id or 0))
+    return stored.unionByName(added.selectExpr(*history.columns))
 
 
 def _as_changes(rows: DataFrame, change_type: str, moment: datetime) -> DataFrame:

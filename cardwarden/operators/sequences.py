@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import EPOCH, epoch_seconds, instant
-from cardwarden.operators.joins import find_hot_keys
+from cardwarden.operators.joins import find_hot_keys, shuffle_partitions
 from cardwarden.storage.scratch import is_small, materialize
 
 SLICE = "_slice"
@@ -121,7 +121,7 @@ def _slice_hot_keys(
     if hot is None:
         return rows.withColumn(SLICE, F.lit(0)), None
     # Range boundaries differ from one evaluation to the next, so the slices are fixed by storing them.
-    ranges = rows.where(hot.is_hot).repartitionByRange(hot.salts, *keys, *order)
+    ranges = rows.where(hot.is_hot).repartitionByRange(shuffle_partitions(rows), *keys, *order)
     long = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
     return rows.where(~hot.is_hot).withColumn(SLICE, F.lit(0)).unionByName(long), long
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.jobs import dimensions, facts
-from cardwarden.jobs.batches import on_dates
+from cardwarden.jobs.batches import on_dates, partition_dates
 from cardwarden.jobs.publishing import publish_holder_mart
 from cardwarden.operators.shaping import union_rows
 from cardwarden.plans.calendar import BUSINESS_DATE
@@ -51,7 +51,7 @@ def reload_transaction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch, then the latest and the earliest again, and total the fact by batch: nothing has doubled."""
     warehouse, staged = Warehouse.scratch(spark), Extract(spark, data_dir).transactions()
     facts.load_transaction_batches(warehouse, staged)
-    days = [date.fromisoformat(day) for day in warehouse.transactions.partition_values()]
+    days = partition_dates(warehouse.transactions)
     for day in days[-1:] + days[:1]:
         facts.load_transaction_batches(warehouse, staged.where(on_dates([day])))
     return (

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.jobs.publishing import stored_report
+from cardwarden.operators.joins import task_count
 from cardwarden.plans.calendar import BUSINESS_DATE, LANDING_BUSINESS_DATE
 from cardwarden.plans.terminals.queries import for_export
 from cardwarden.schemas import BLACKLIST_FEED, TRANSACTIONS_FEED
 from cardwarden.screening.bursts import bursts
-from cardwarden.session import listing_per_core
+from cardwarden.session import listing_per_core, with_fallbacks
 from cardwarden.sources.extract import Extract
 from cardwarden.sources.replay import two_waves, unpack_files
 from cardwarden.storage.scratch import scratch_path
@@ -107,5 +108,8 @@ def _replay_feeds(start: Callable[..., StreamingQuery], *feeds: DataFrame) -> Wa
     for wave in two_waves(feeds[0], "batch_dt"):
         for feed, inbox in inboxes:
             feed.where(wave).write.mode("append").parquet(inbox)
-        start(warehouse, *(staged_stream(spark, inbox, feed.schema) for feed, inbox in inboxes)).awaitTermination()
+        streams = (staged_stream(spark, inbox, feed.schema) for feed, inbox in inboxes)
+        # A stateful stream opens one store per shuffle partition, and adaptive execution cannot merge those.
+        with with_fallbacks(spark, {"spark.sql.shuffle.partitions": str(task_count(feeds[0]))}):
+            start(warehouse, *streams).awaitTermination()
     return warehouse

@@ -3,7 +3,7 @@
 Versions are returned with ``effective_to`` as text, because the open end is beyond what pandas can hold.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +11,13 @@ from cardwarden.functions.times import clock_text
 from cardwarden.jobs import terminal_history
 from cardwarden.jobs.batches import dates_in, on_dates
 from cardwarden.jobs.terminal_history import TERMINALS, TERMINALS_NULL_SAFE
-from cardwarden.operators.scd2 import open_versions, valid_at
-from cardwarden.operators.snapshots import Tracking, attribute_changes, diff_snapshot, one_row_per_key
+from cardwarden.operators import scd2
+from cardwarden.operators.snapshots import Tracking, attribute_changes, deleted_rows, diff_snapshot, one_row_per_key
 from cardwarden.plans.calendar import HISTORY_FIRST_DAY, HISTORY_LAST_DAY, MONTH_END
 from cardwarden.reports import terminals
 from cardwarden.schemas import OPERATION
 from cardwarden.sources.extract import Extract
+from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import Warehouse
 
 
@@ -54,17 +55,30 @@ def roll_back_terminal_history(spark: SparkSession, data_dir: str, moment: datet
 
 def terminals_valid_at(spark: SparkSession, data_dir: str, moment: datetime = MONTH_END) -> DataFrame:
     """The terminal network as it stood at ``moment``."""
-    return for_export(valid_at(Extract(spark, data_dir).terminal_history(), moment))
+    return for_export(scd2.valid_at(Extract(spark, data_dir).terminal_history(), moment))
 
 
 def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the next merge: the new, deleted and changed terminals of the earliest pending snapshot."""
-    extract = Extract(spark, data_dir)
-    snapshots = extract.terminal_snapshots()
-    next_day = dates_in(snapshots, "snapshot_dt")[:1]
-    snapshot = one_row_per_key(snapshots.where(on_dates(next_day, "snapshot_dt")), TERMINALS)
-    differences = diff_snapshot(snapshot, open_versions(extract.terminal_history()), TERMINALS)
-    return differences if next_day else differences.where("false")
+    history, snapshot, midnight = _next_merge(spark, data_dir)
+    differences = diff_snapshot(snapshot, scd2.open_versions(history), TERMINALS)
+    return differences if midnight else differences.where("false")
+
+
+def retiring_terminal_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the terminals that the next merge deletes, as it will leave them: a check before it runs."""
+    history, snapshot, midnight = _next_merge(spark, data_dir)
+    if midnight is None:
+        return for_export(history.where("false"))
+    retiring = materialize(deleted_rows(snapshot, scd2.open_versions(history), TERMINALS.key))
+    versions = scd2.versions_for_keys(history, retiring, TERMINALS.key)
+    return for_export(scd2.close_deleted(versions, retiring, TERMINALS, midnight))
+
+
+def merge_partial_terminal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history if the next snapshot may lack some offices: it opens and changes terminals but deletes none."""
+    history, snapshot, midnight = _next_merge(spark, data_dir)
+    return for_export(scd2.scd2_upsert(history, snapshot, TERMINALS, midnight) if midnight else history)
 
 
 def terminal_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +117,15 @@ def for_export(history: DataFrame) -> DataFrame:
     return history.withColumn("effective_to", clock_text("effective_to"))
 
 
+def _next_merge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, datetime | None]:
+    """The stored history, the kept rows of the earliest snapshot, and when it takes effect; None without one."""
+    extract = Extract(spark, data_dir)
+    snapshots = extract.terminal_snapshots()
+    days = dates_in(snapshots, "snapshot_dt")[:1]
+    snapshot = one_row_per_key(snapshots.where(on_dates(days, "snapshot_dt")), TERMINALS)
+    return extract.terminal_history(), snapshot, datetime.combine(days[0], time.min) if days else None
+
+
 def _with_stored_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.terminal_history.publish(Extract(spark, data_dir).terminal_history())

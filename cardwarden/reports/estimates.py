@@ -1,5 +1,7 @@
 """Traffic estimates from mergeable sketches: one scan, and only fixed-size summaries are shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,11 @@ from cardwarden.schemas import AMOUNT
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Sketches of few cards are smaller and all but exact.
 CARD_SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size places a quantile within about 0.05% of its true rank.
+QUANTILE_SKETCH_SIZE = 6000
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# Frequent-item sketches are merged in this many groups first, so that no task merges one from every scan task.
-MERGE_GROUPS = 256
+MERGE_PARTS = 256
 
 
 def cards_per_terminal(transactions: DataFrame) -> DataFrame:
@@ -32,18 +33,15 @@ def weekly_active_cards(transactions: DataFrame) -> DataFrame:
 
     Each day is sketched once, and its sketch is handed to the seven weeks that it belongs to.
     """
-    days = (
-        without_nulls(transactions, "card_num", "trans_date")
-        .groupBy(day_of("trans_date").alias("day"))
-        .agg(F.count("*").alias("row_count"), _card_sketch().alias("cards"))
-    )
+    uses = without_nulls(transactions, "card_num", "trans_date").withColumn("day", day_of("trans_date"))
+    days = _sketch_few_groups(uses, ["day"], build=_card_sketch(), merge=F.hll_union_agg("sketch"))
     return (
         days.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(F.expr("day + age AS business_dt"))
         .agg(
             F.expr("max(row_count) FILTER (WHERE age = 0) AS row_count"),
-            F.expr("max(hll_sketch_estimate(cards)) FILTER (WHERE age = 0) AS day_cards"),
-            F.expr("hll_sketch_estimate(hll_union_agg(cards)) AS week_cards"),
+            F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE age = 0) AS day_cards"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS week_cards"),
         )
         .where("row_count IS NOT NULL")
     )
@@ -51,14 +49,18 @@ def weekly_active_cards(transactions: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Typical and extreme amounts per operation type and result. Every estimate is an amount that occurred."""
-    cents = F.percentile_approx((F.col("amt") * 100).cast("long"), list(QUANTILES.values()), QUANTILE_ACCURACY)
-    amounts = ((F.col("cents")[i].cast("decimal(12)") / 100).cast(AMOUNT).alias(q) for i, q in enumerate(QUANTILES))
-    return (
-        without_nulls(transactions, "amt")
-        .groupBy("oper_type", "oper_result")
-        .agg(F.count("*").alias("row_count"), cents.alias("cents"))
-        .select("oper_type", "oper_result", "row_count", *amounts)
+    group = ["oper_type", "oper_result"]
+    sketches = _sketch_few_groups(
+        without_nulls(transactions, "amt"),
+        group,
+        build=F.kll_sketch_agg_bigint((F.col("amt") * 100).cast("long"), QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE),
     )
+    amounts = (
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(12)") / 100).cast(AMOUNT).alias(name)
+        for name, share in QUANTILES.items()
+    )
+    return sketches.select(*group, "row_count", *amounts)
 
 
 def heavy_cards_and_terminals(transactions: DataFrame, share: float = 0.001) -> DataFrame:
@@ -69,21 +71,26 @@ def heavy_cards_and_terminals(transactions: DataFrame, share: float = 0.001) ->
     """
     counters = int(8 / share)
     keys = transactions.selectExpr("stack(2, 'card', card_num, 'terminal', terminal) AS (key_type, key_value)")
-    parts = (
-        keys.where("key_value IS NOT NULL")
-        .withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("key_type", "part")
-        .agg(F.expr(f"approx_top_k_accumulate(key_value, {counters}) AS sketch"), F.count("*").alias("total"))
+    sketches = _sketch_few_groups(
+        without_nulls(keys, "key_value"),
+        ["key_type"],
+        build=F.expr(f"approx_top_k_accumulate(key_value, {counters})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {counters})"),
     )
     return (
-        parts.groupBy("key_type")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
-        .selectExpr("key_type", "total", f"inline(approx_top_k_estimate(sketch, {counters}))")
-        .where(F.col("count") / F.col("total") >= share)
+        sketches.selectExpr("key_type", "row_count", f"inline(approx_top_k_estimate(sketch, {counters}))")
+        .where(F.col("count") / F.col("row_count") >= share)
         .selectExpr("key_type", "item AS key_value", "count AS estimated_rows")
     )
 
 
+def _sketch_few_groups(rows: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Each group's ``row_count`` and ``sketch``, merged in two steps so that no task gets one from every scan task."""
+    parts = rows.withColumn("part", F.spark_partition_id() % MERGE_PARTS).groupBy(*keys, "part")
+    partial = parts.agg(F.count("*").alias("row_count"), build.alias("sketch"))
+    return partial.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), merge.alias("sketch"))
+
+
 def _card_sketch() -> Column:
     """The sketch skips empty text, so it is fed hashes, under which an empty card number counts too."""
     return F.hll_sketch_agg(F.xxhash64("card_num"), CARD_SKETCH_BITS)

@@ -5,21 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cardwarden.operators.joins import (
-    BROADCAST,
-    SALT,
-    HotKeys,
-    find_hot_keys,
-    join_strategy,
-    lookup,
-    shuffle_partitions,
-)
+from cardwarden.operators.joins import BROADCAST, SALT, HotKeys, find_hot_keys, join_strategy, lookup, task_count
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.screening.blacklist import blacklisted_clients
 from cardwarden.screening.holders import Bank, cards_of_clients
 from cardwarden.session import run_together
 from cardwarden.storage.scratch import is_small, materialize
 
+# The risks are stored this often, which bounds what a lost executor makes Spark compute again.
+ITERATIONS_PER_CHECKPOINT = 3
+
 
 def terminal_risk(
     transactions: DataFrame, bank: Bank, blacklist: DataFrame, iterations: int = 10, prior_weight: float = 0.15
@@ -47,10 +42,12 @@ def terminal_risk(
     card_end, terminal_end = _End.of(edges, cards, "card_no"), _End.of(edges, terminals, "terminal_no")
     try:
         risks = edges.withColumnRenamed("prior", "risk").groupBy("terminal_no").agg(*of_terminal)
-        for _ in range(iterations - 1):
+        for done in range(1, iterations):
             card_risks = terminal_end.send(risks, to=card_end).agg(of_card)
             risks = card_end.send(card_risks, to=terminal_end).agg(*of_terminal)
-        return materialize(terminals.join(risks, "terminal_no").drop("terminal_no"))
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
+                risks = materialize(risks)
+        return terminals.join(risks, "terminal_no").drop("terminal_no")
     finally:
         card_end.edges.unpersist()
         terminal_end.edges.unpersist()
@@ -72,7 +69,7 @@ class _End:
     @classmethod
     def of(cls, edges: DataFrame, nodes: DataFrame, key: str) -> "_End":
         hot = None if is_small(edges) else find_hot_keys(edges, [key])
-        tasks = shuffle_partitions(edges)
+        tasks = task_count(edges)
         placed = hot.spread(edges).repartition(tasks, key, SALT) if hot else edges.repartition(tasks, key)
         return cls(key, placed.persist(), hot, join_strategy(nodes))
 

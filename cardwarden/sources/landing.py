@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.filenames import BATCH_DATE_FORMAT, relative_path
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, shuffle_partitions
 from cardwarden.session import listing_per_core
 from cardwarden.sources.manifest import route_files
 from cardwarden.storage import files
@@ -64,7 +64,8 @@ class Landing:
 
     def manifest(self) -> DataFrame:
         """One row per file, with its ``size_bytes``."""
-        sizes = self.contents().select("path", "size_bytes")
+        # Spark plans tasks by the files' bytes, although none are read here.
+        sizes = self.contents().select("path", "size_bytes").coalesce(shuffle_partitions(self.scan))
         return self.names().join(sizes, "path", "left").fillna({"size_bytes": 0})
 
     def contents(self) -> DataFrame:

@@ -5,6 +5,7 @@ imports nothing from the package, because it is sent to the executors along with
 """
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -16,7 +17,8 @@ import pyarrow as pa
 SHEET_ROWS = "path string, batch_dt date, cells array<string>, first_is_number boolean, is_1904 boolean, error string"
 
 # What a cut-off, corrupt or foreign file raises on its way through the archive and XML readers.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_ARCHIVE_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_DAMAGE = (*_ARCHIVE_DAMAGE, ElementTree.ParseError, LookupError, ValueError)
 
 
 def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -55,16 +57,16 @@ def first_sheet(content: bytes, width: int) -> tuple[list[tuple[list[str | None]
         workbook, links = ElementTree.fromstring(archive.read(workbook_part)), _links(archive, workbook_part)
         tab = {name.rpartition("}")[2]: value for name, value in workbook.findall("{*}sheets/*")[0].items()}
         is_1904 = any(found.get("date1904") in ("1", "true") for found in workbook.findall("{*}workbookPr"))
-        strings = _elements(archive, links["sharedStrings"], "si") if "sharedStrings" in links else ()
-        shared = [_string(item) for item in strings]
+        strings = links.get("sharedStrings", "xl/sharedStrings.xml")
+        shared = [_string(item) for item in _elements(archive, strings, "si")] if strings in archive.namelist() else []
         return list(_rows(_elements(archive, links[tab["id"]], "row"), shared, width)), is_1904
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The archive members that ``part`` points to, under each link's id and under its kind."""
     folder, name = posixpath.split(part)
-    links = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    links, listing = {}, posixpath.join(folder, "_rels", f"{name}.rels")
+    for link in ElementTree.fromstring(archive.read(listing)) if listing in archive.namelist() else ():
         target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[link.attrib["Type"].rpartition("/")[2]] = target
     return links

@@ -50,6 +50,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_folder_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder when the application ends. Only ``scratch`` calls this, for the folder that it has just made."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for ``scan``, including the empty ones that it will skip."""
     spark = scan.sparkSession

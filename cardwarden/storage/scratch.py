@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.storage import files
 
+# The folder that this run makes for itself inside the shared one.
+_OWN_FOLDER = f"cardwarden-{uuid4().hex}"
+
 # The intermediate tables written inside the innermost ``tidy`` block.
 _written: ContextVar[list[str]] = ContextVar("written")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -26,9 +30,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``, in a folder named after the running application."""
-    application = spark.conf.get("spark.app.id")
-    return f"{_shared_folder(spark).rstrip('/')}/cardwarden-{application}/{purpose}-{uuid4().hex}"
+    """A new, unused path under ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    if not files.exists(spark, folder):
+        files.make_folder(spark, folder)
+        files.remove_folder_at_exit(spark, folder)
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

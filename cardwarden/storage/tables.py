@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from cardwarden.operators.joins import lookup, shuffle_partitions
+from cardwarden.operators.joins import lookup, task_count
 from cardwarden.operators.shaping import conform, no_rows, with_defaults
 from cardwarden.schemas import layout
 from cardwarden.session import listing_per_core
@@ -41,12 +41,17 @@ class Table:
         if not self.exists():
             files.write_text(self.spark, f"{self.path}/_schema.json", self.schema.json())
 
-    def read(self) -> DataFrame:
-        """All stored rows; none if the table is absent."""
-        if not self.exists():
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """All stored rows, or only those in the given ``partitions``, in which case no others are even listed."""
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = [self._folder(value) for value in self._stored_among(partitions)]
+        if not folders:
             return no_rows(self.spark, self.schema)
         with listing_per_core(self.spark):
-            return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored. Doing it twice doubles them; ``replace_partitions`` does not."""
@@ -66,25 +71,31 @@ class Table:
         prefix = f"{self.partition_by[0]}="
         return [name.removeprefix(prefix) for name in files.names_in(self.spark, self.path) if name.startswith(prefix)]
 
-    def replace_partition(self, value: object, rows: DataFrame) -> None:
-        """Make ``rows``, even if there are none, the content of one partition. They are written without a shuffle."""
-        self.ensure()
-        (column,) = self.partition_by
-        stored = StructType([field for field in self.schema if field.name != column])
-        conform(rows, stored).write.mode("overwrite").parquet(self._folder(value))
-
     def replace_partitions(self, rows: DataFrame, covering: Collection[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall into and touch no other, so a rerun doubles nothing.
 
-        ``covering`` names partitions that must be replaced even if no row falls into them any more.
+        The old rows stay readable until the new ones have all been written. ``covering`` names partitions that
+        must be replaced even if no row falls into them any more.
         """
+        self._swap_in(self._writer(rows), covering)
+
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows``, even if there are none, the content of one partition. They are written without a shuffle."""
+        (column,) = self.partition_by
+        self._swap_in(conform(rows.withColumn(column, F.lit(value)), self.schema).write.partitionBy(column), [value])
+
+    def _swap_in(self, writer: DataFrameWriter, covering: Collection[object]) -> None:
         self.ensure()
-        stored = {str(value) for value in covering}.intersection(self.partition_values() if covering else ())
-        before = {value: files.names_in(self.spark, self._folder(value)) for value in stored}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for value, names in before.items():
-            if files.names_in(self.spark, self._folder(value)) == names:
-                self.replace_partition(value, no_rows(self.spark, self.schema))
+        folders = map(self._folder, self._stored_among(covering))
+        before = {folder: files.names_in(self.spark, folder) for folder in folders}
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # Every write names its files anew, so a partition that still has the same files received no rows.
+        for folder, names in before.items():
+            if files.names_in(self.spark, folder) == names:
+                no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+
+    def _stored_among(self, values: Collection[object]) -> list[str]:
+        return sorted({str(value) for value in values}.intersection(self.partition_values())) if values else []
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
@@ -95,7 +106,7 @@ class Table:
             return typed.write
         # Either way a partition gets a few full files. Rebalancing also splits one that is too large for a task.
         if is_small(typed):
-            grouped = typed.repartition(shuffle_partitions(typed), *self.partition_by)
+            grouped = typed.repartition(task_count(typed), *self.partition_by)
         else:
             grouped = typed.hint("rebalance", *self.partition_by)
         return grouped.write.partitionBy(*self.partition_by)
@@ -154,7 +165,7 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, where an upsert costs the size of the change, not of the table.
+    """A table with one row per non-null key, where an upsert writes the change and not the whole table.
 
     Every ``full_every``-th version holds all rows. Those in between hold only changed and removed keys, and a
     read lays them over the last full one.

@@ -17,6 +17,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.checkpoints = f"{self.root}/checkpoints"
         self.tables: dict[str, Table | VersionedTable | KeyedTable] = {}
 
         # Dimensions, refreshed in full.
@@ -74,7 +75,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared checkpoint folder."""
+        """An empty warehouse in the shared checkpoint folder, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:

@@ -1,6 +1,7 @@
 """Monitors over a stream of staged transactions. The dimensions are static for the life of a query."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from cardwarden.screening.bursts import run_changes
 from cardwarden.screening.holders import Bank, cards_of_accounts, cards_of_clients, transactions_of_cards
 from cardwarden.screening.rules import rule_hits
 from cardwarden.screening.suspects import Timing, account_suspects, suspect_cards, with_passport_expiry
-from cardwarden.storage.scratch import reusable
+from cardwarden.session import run_together
+from cardwarden.storage.scratch import materialize, reusable
 from cardwarden.storage.warehouse import Warehouse
 from cardwarden.streaming.running import start_stream
 
@@ -24,11 +26,11 @@ def stream_fraud_alerts(
     warehouse: Warehouse, transactions: DataFrame, bank: Bank, blacklist: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``fraud_alerts`` each transaction made when its account or passport was already invalid."""
+    cards = reusable(suspect_cards(bank, blacklist, date.max, Timing.EVENT_TIME).drop("account_num", "fio"))
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
         last_day = arrived.agg(F.max(day_of("trans_date"))).first()[0] or date.min
-        cards = suspect_cards(bank, blacklist, last_day, Timing.EVENT_TIME).drop("account_num", "fio")
-        hits = rule_hits(arrived, cards, last_day, Timing.EVENT_TIME)
+        hits = rule_hits(arrived, cards.where(F.col("since") <= last_day), last_day, Timing.EVENT_TIME)
         alerts = hits.withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})
         warehouse.fraud_alerts.replace_partition(micro_batch, alerts)
 
@@ -68,12 +70,16 @@ def stream_blacklist_matches(
     a busy passport's share of it in one task. What has been seen is kept in tables instead.
     """
     clients = with_passport_expiry(bank.clients).selectExpr("client_id", "passport_num AS passport")
+    passports = reusable(cards_of_clients(bank, clients).drop("client_id"))
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
-        warehouse.seen_operations.replace_partition(micro_batch, arrived.where("passport IS NULL"))
-        warehouse.seen_listings.replace_partition(micro_batch, arrived.where("passport IS NOT NULL"))
+        run_together(
+            warehouse.spark,
+            partial(warehouse.seen_operations.replace_partition, micro_batch, arrived.where("passport IS NULL")),
+            partial(warehouse.seen_listings.replace_partition, micro_batch, arrived.where("passport IS NOT NULL")),
+        )
         listed = warehouse.seen_listings.read().groupBy("passport").agg(F.min("micro_batch").alias("listed_in"))
-        cards = reusable(cards_of_clients(bank, lookup(clients, listed, ["passport"])))
+        cards = materialize(lookup(passports, listed, ["passport"]))
         seen, number = warehouse.seen_operations.read(), F.col("micro_batch")
         by_new_rows = transactions_of_cards(seen.where(number == micro_batch), cards)
         newly_listed = cards.where(F.col("listed_in") == micro_batch)

@@ -51,4 +51,4 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(store_tidily).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with with_fallbacks(rows.sparkSession, STREAM_SETTINGS):
-        return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
+        return writer.option("checkpointLocation", f"{warehouse.checkpoints}/{name}").start()

@@ -69,6 +69,14 @@ def test_amount_quantiles(spark, extract):
             assert bisect_right(amounts, estimate) / len(amounts) >= share - 0.002
 
 
+def test_quantile_ranks_hold_when_the_sketch_has_to_forget(spark):
+    amounts = spark.range(1_000_000, numPartitions=8).selectExpr(
+        "'PAYMENT' AS oper_type", "'SUCCESS' AS oper_result", "CAST(id * 7919 % 1000000 AS decimal(10, 2)) AS amt"
+    )
+    (row,) = estimates.amount_quantiles(amounts).collect()
+    assert tuple(map(float, row[2:])) == pytest.approx((1_000_000, 500_000, 950_000, 990_000), abs=2000)
+
+
 def assert_heavy(result, key_type, counts):
     total = sum(counts.values())
     reported = {key: estimate for kind, key, estimate in result if kind == key_type}

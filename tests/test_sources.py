@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cardwarden.sources.delimited import read_transactions, transaction_file_vio
 from cardwarden.sources.landing import Landing
 from cardwarden.sources.replay import unpack_files
 from cardwarden.sources.workbooks import read_blacklist, read_terminals
+from cardwarden.sources.xlsx import decode_workbooks
 from tests.support.files import deliver, raw_workbook, text_file, workbook
 from tests.support.frames import at, bag, day, frame, settings, values
 
@@ -156,6 +158,15 @@ def test_damaged_workbooks_give_no_rows_and_stop_nothing(spark, tmp_path):
     assert bag(rejects, "path", "reason") == bag((path, "unreadable_workbook") for path in damaged)
 
 
+def test_no_damage_to_a_single_byte_stops_the_decoder_or_changes_a_value():
+    record = ["T1", "POS", "city", "street"]
+    whole = workbook([record])
+    damaged = [whole[:n] + bytes([byte]) + whole[n + 1 :] for n in range(len(whole)) for byte in (0, 12, 14, 255)]
+    files = pa.record_batch({"path": ["p"] * len(damaged), "batch_dt": [None] * len(damaged), "content": damaged})
+    for decoded in decode_workbooks([files], width=4):
+        assert decoded["cells"].to_pylist()[1:] == ([] if decoded["error"][0].as_py() else [record])
+
+
 def test_unpacking_never_writes_outside_the_folder(spark, tmp_path):
     packed = frame(spark, DELIVERED_FILES, [("../outside.txt", at("2024-03-01"), b"x")])
     with pytest.raises(PythonException, match="leads out of the drop folder"):

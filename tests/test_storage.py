@@ -15,7 +15,7 @@ from cardwarden.operators.constraints import DuplicateKeyError
 from cardwarden.schemas import INT, TEXT, layout
 from cardwarden.screening.holders import Bank
 from cardwarden.session import run_together
-from cardwarden.storage.scratch import materialize, scratch_path, tidy
+from cardwarden.storage.scratch import materialize, scratch_path, shared_folder, tidy
 from cardwarden.storage.tables import KeyedTable
 from tests.support.frames import bag, day, frame, values
 
@@ -121,9 +121,13 @@ def test_tidy_removes_only_the_tables_written_inside_it(spark):
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={"spark.app.id": "app", **settings}, sparkContext=context)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    path = scratch_path(cluster({"spark.checkpoint.dir": "hdfs:/shared/"}), "rows")
-    assert path.startswith("hdfs:/shared/cardwarden-")
+    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster({}), "rows")
+        shared_folder(cluster({}))
+
+
+def test_scratch_paths_are_new_and_inside_the_shared_folder(spark):
+    paths = {scratch_path(spark, "rows") for _ in range(2)}
+    assert len(paths) == 2 and all(path.startswith(f"{shared_folder(spark)}/cardwarden-") for path in paths)

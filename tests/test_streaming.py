@@ -119,7 +119,8 @@ def test_files_load_once_however_late_and_are_archived(tmp_path, warehouse):
     run_twice(start, stop_after(f"{TABLES}.Table.replace_partitions"))
     assert values(arrivals.streamed_records(warehouse, "transactions"), "trans_id") == ["1", "1", "2"]
     undated = [("a/notes.txt", "undated_file"), ("a/empty.txt", "undated_file")]
-    assert bag(warehouse.quarantine.read(), "path", "reason") == bag([*undated, ("a/t_01032021.txt", "too_many_fields")])
+    rejected = [("a/t_01032021.txt", "too_many_fields")]
+    assert bag(warehouse.quarantine.read(), "path", "reason") == bag(undated + rejected)
     assert [file.name for file in (landing / "a").iterdir()] == ["terminals_01032021.xlsx"]
     assert {file.name for file in archive.rglob("*.txt")} == {"t_01032021.txt", "notes.txt", "empty.txt"}
 
@@ -137,3 +138,5 @@ def test_a_running_stream_refreshes_the_report_as_files_land(tmp_path, warehouse
     finally:
         query.stop()
     assert bag(warehouse.fraud_report.read(), "business_dt", "passport", "event_dt") == bag([(AS_OF, "P5", NOON)])
+    with pytest.raises(ValueError, match="already loads"):
+        arrivals.stream_blacklist_workbooks(warehouse, DropFolder(str(landing)))
