@@ -13,6 +13,10 @@ BATCH_DATE_FORMAT = "ddMMyyyy"
 TRANSACTIONS_SUFFIX = ".txt"
 WORKBOOK_PREFIXES = {TERMINALS_FEED: "terminals_", BLACKLIST_FEED: "passport_blacklist_"}
 
+# Spark skips names that start with "." or "_" and cannot open those with ":". Recorded files are unpacked with these
+# private-use stand-ins in such places, and paths are reported without them.
+STAND_INS = {".": "\uf02e", "_": "\uf05f", ":": "\uf03a"}
+
 
 def file_name(path: Column) -> Column:
     """The text after the last ``/``."""
@@ -49,4 +53,5 @@ def batch_date(name: Column, date_format: str = BATCH_DATE_FORMAT) -> Column:
 def relative_path(uri: Column, root: str) -> Column:
     """The path below the fully qualified folder ``root`` of a file that Spark reports as a percent-encoded URI."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(F.regexp_replace(decoded, "^([^:/]+):///", "$1:/"), F.lit(len(root.rstrip("/")) + 2))
+    below = F.substr(F.regexp_replace(decoded, "^([^:/]+):///", "$1:/"), F.lit(len(root.rstrip("/")) + 2))
+    return F.translate(below, "".join(STAND_INS.values()), "".join(STAND_INS))

@@ -28,7 +28,7 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def split_fields(line: Column, separator: str = ";") -> Column:
+def split_fields(line: Column, separator: str) -> Column:
     """A line's fields as an array, quotes still on. Only lines that hold a quote pay for the pattern."""
     mark = re.escape(separator)
     field = f"({_QUOTED}|[^{mark}]*+){mark}"

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 
 
@@ -19,17 +20,24 @@ class DuplicateKeyError(ValueError):
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Non-null keys held by several rows, with ``row_count`` and ``distinct_rows``, which is 1 for exact repeats."""
-    variants = without_nulls(rows, *keys).groupBy(*rows.columns).count()
-    totals = variants.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return totals.where("row_count > 1")
+    """Non-null keys held by several rows, with ``row_count`` and ``distinct_rows``, which is 1 for exact repeats.
+
+    Keys are counted alone first, so whole rows are compared only where a key repeats.
+    """
+    variants = lookup(rows, repeated_keys(rows, keys), keys).distinct()
+    return variants.groupBy(*keys, "row_count").agg(F.count("*").alias("distinct_rows"))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Non-null keys held by several rows, with their ``row_count``."""
+    return without_nulls(rows, *keys).groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise ``DuplicateKeyError``, naming one offender, if a value of ``key`` occurs twice."""
-    repeated = without_nulls(rows, key).groupBy(key).count().where("count > 1").first()
+    repeated = repeated_keys(rows, [key]).first()
     if repeated:
-        raise DuplicateKeyError(f"{key} {repeated[key]!r} occurs {repeated['count']} times")
+        raise DuplicateKeyError(f"{key} {repeated[key]!r} occurs {repeated.row_count} times")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import days_array, start_of_day
+from cardwarden.operators.constraints import repeated_keys
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 
@@ -54,8 +55,8 @@ def one_row_per_key(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
 def rows_not_kept(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
     """What ``one_row_per_key`` leaves out: distinct rows with a ``reason`` and the ``row_count`` left out."""
     key, slot = tracking.key, [tracking.key, "snapshot_dt"]
-    repeated = without_nulls(snapshots, key).groupBy(*slot).count().where("count > 1")
-    contested = lookup(snapshots, repeated, slot, "left").where(f"`{key}` IS NULL OR count IS NOT NULL")
+    repeated = repeated_keys(snapshots, slot)
+    contested = lookup(snapshots, repeated, slot, "left").where(f"`{key}` IS NULL OR row_count IS NOT NULL")
     variants = contested.groupBy(*slot, *tracking.attributes).count()
     kept = one_row_per_key(variants, tracking).withColumn("count", F.lit(-1))
     return (

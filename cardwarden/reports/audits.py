@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.constraints import duplicate_keys, orphans, width_violations
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_earlier_maxima
 from cardwarden.operators.shaping import union_rows, without_nulls
 from cardwarden.schemas import SNAPSHOT_ADDRESS_WIDTH, TEXT_WIDTH, TRANSACTION
@@ -103,15 +104,12 @@ def batch_control_totals(transactions: DataFrame) -> DataFrame:
         F.expr(f"max({delay}) AS max_delay_days"),
         F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in TRANSACTION.names))).alias("incomplete_rows"),
     )
-    # Counting per batch first leaves an id's window with one row per batch, however often the id was sent.
+    deliveries = without_nulls(transactions, "trans_id").select("trans_id", "batch_dt")
+    spans = deliveries.groupBy("trans_id").agg(F.min("batch_dt").alias("first_dt"), F.max("batch_dt").alias("last_dt"))
     resent = (
-        without_nulls(transactions, "trans_id")
-        .groupBy("trans_id", "batch_dt")
-        .count()
-        .withColumn("first_batch_dt", F.min("batch_dt").over(Window.partitionBy("trans_id")))
-        .where("batch_dt > first_batch_dt")
+        lookup(deliveries, spans.where("first_dt < last_dt"), ["trans_id"], where=F.expr("batch_dt > first_dt"))
         .groupBy("batch_dt")
-        .agg(F.sum("count").alias("resent_rows"))
+        .agg(F.count("*").alias("resent_rows"))
     )
     joined = totals.join(resent, "batch_dt", "left").fillna({"resent_rows": 0})
     return joined.select(*totals.columns[:-1], "resent_rows", "incomplete_rows")

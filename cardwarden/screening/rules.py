@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import close_of_business, day_of, days_array, end_of_day, run_timestamp
-from cardwarden.operators.earliest import earliest_per_key, running_earliest
+from cardwarden.operators.earliest import earliest_candidates, earliest_per_key, running_earliest
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import CARD_USE, FRAUD_REPORT
 from cardwarden.screening.holders import Bank, cards_of_accounts, transactions_of_cards
 from cardwarden.screening.suspects import Timing, account_suspects, passport_suspects, suspect_cards
-from cardwarden.storage.scratch import materialize, reusable
+from cardwarden.storage.scratch import materialize
 
-_FINDING = ["event_type", "passport"]
+_FINDING = ["passport", "event_type"]
 
 
 def rule_hits(transactions: DataFrame, cards: DataFrame, as_of: date, timing: Timing) -> DataFrame:
@@ -75,9 +75,10 @@ def daily_reports(transactions: DataFrame, bank: Bank, blacklist: DataFrame, day
     The fact is screened once, not once per day. A hit enters the reports when it is both delivered and
     suspect, and stays until an earlier hit of its passport becomes known.
     """
-    events = materialize(_events_by_delivery(transactions, bank, blacklist, max(days, default=date.min)))
+    events = _events_by_delivery(transactions, bank, blacklist, max(days, default=date.min))
+    candidates = materialize(earliest_candidates(events, [*_FINDING, "known_dt"], "event_dt"))
     return tag_events(
-        running_earliest(events, _FINDING, "event_dt", "known_dt")
+        running_earliest(candidates, _FINDING, "event_dt", "known_dt")
         .withColumn("business_dt", F.explode(days_array(days)))
         .where("known_dt <= business_dt AND (superseded IS NULL OR business_dt < superseded)"),
         end_of_day(F.col("business_dt")),
@@ -92,7 +93,11 @@ def report_changes(transactions: DataFrame, bank: Bank, blacklist: DataFrame, as
         F.expr(f"min(event_dt) FILTER (WHERE known_dt <= DATE '{as_of - timedelta(days=1)}') AS previous_event_dt"),
     )
     return findings.where("previous_event_dt IS NULL OR event_dt < previous_event_dt").selectExpr(
-        *_FINDING, "if(previous_event_dt IS NULL, 'new', 'earlier') AS change_type", "event_dt", "previous_event_dt"
+        "event_type",
+        "passport",
+        "if(previous_event_dt IS NULL, 'new', 'earlier') AS change_type",
+        "event_dt",
+        "previous_event_dt",
     )
 
 
@@ -100,7 +105,8 @@ def _report(
     transactions: DataFrame, cards: DataFrame, as_of: date, timing: Timing, run_ts: datetime | None
 ) -> DataFrame:
     hits = rule_hits(transactions.select(*CARD_USE.names), _named(cards), as_of, timing)
-    earliest = earliest_per_key(reusable(project_events(hits, "event_type")), _FINDING, "event_dt")
+    candidates = earliest_candidates(project_events(hits, "event_type"), _FINDING, "event_dt")
+    earliest = earliest_per_key(candidates, _FINDING, "event_dt")
     return tag_events(earliest, run_timestamp(run_ts or close_of_business(as_of)))
 
 

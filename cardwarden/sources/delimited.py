@@ -9,6 +9,7 @@ from cardwarden.sources.feed import FeedRead, set_aside
 from cardwarden.sources.landing import Landing
 
 FIELDS = TRANSACTION.names
+SEPARATOR = ";"
 
 
 def read_transactions(landing: Landing) -> FeedRead:
@@ -18,7 +19,9 @@ def read_transactions(landing: Landing) -> FeedRead:
     layout, so it is rejected whole.
     """
     lines = _split_lines(landing)
-    is_record = F.col("field_count") <= len(FIELDS)
+    # Counting separators is far cheaper than splitting, and settles nearly every line.
+    few_separators = F.substring_index("line", SEPARATOR, len(FIELDS)) == F.col("line")
+    is_record = few_separators | (F.col("field_count") <= len(FIELDS))
     typed = {"trans_date": parse_time(F.col("trans_date")), "amt": parse_amount(F.col("amt"))}
     return FeedRead(
         records=lines.where(is_record).withColumns(typed).selectExpr(*FIELDS, "batch_dt", "path"),
@@ -53,7 +56,7 @@ def transaction_file_violations(landing: Landing) -> DataFrame:
 def _split_lines(landing: Landing) -> DataFrame:
     """The non-empty lines after each header, with their ``field_count`` and each field's text."""
     body = landing.of_feed(TRANSACTIONS_FEED).lines().where("line_no > 1 AND line != ''")
-    split = body.withColumn("fields", split_fields(F.col("line")))
+    split = body.withColumn("fields", split_fields(F.col("line"), SEPARATOR))
     by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(FIELDS))
     named = split.selectExpr(*body.columns, "size(fields) AS field_count", *by_position)
     return named.withColumns({name: unquote(F.col(name)) for name in FIELDS})

@@ -1,6 +1,7 @@
 """Delivering recorded input again, unchanged: to rebuild a warehouse, or to rehearse a job on real traffic."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,8 +9,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.filenames import STAND_INS
 from cardwarden.storage import files
 
+_HIDDEN_FROM_SPARK = re.compile(r"(?<![^/])[._]|:")
+
 
 def unpack_files(packed: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its relative ``path`` under the shared folder ``root``.
@@ -24,9 +28,10 @@ def unpack_files(packed: DataFrame, root: str) -> None:
         system, base = fs.FileSystem.from_uri(location)
         for batch in batches:
             for path, content in zip(*batch.columns):
-                target = posixpath.normpath(posixpath.join(base, path.as_py()))
-                if not target.startswith(f"{base}/"):
-                    raise ValueError(f"{path} leads out of the drop folder")
+                name = path.as_py()
+                if not posixpath.normpath(posixpath.join(base, name)).startswith(f"{base}/"):
+                    raise ValueError(f"{name} leads out of the drop folder")
+                target = posixpath.join(base, _HIDDEN_FROM_SPARK.sub(lambda found: STAND_INS[found[0]], name))
                 system.create_dir(posixpath.dirname(target))
                 with system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_py())

@@ -18,10 +18,12 @@ from cardwarden.operators.shaping import conform, no_rows, with_defaults
 from cardwarden.schemas import layout
 from cardwarden.session import listing_per_core
 from cardwarden.storage import files
-from cardwarden.storage.scratch import is_small, materialize, reusable
+from cardwarden.storage.scratch import is_small, materialize
 
 IS_REMOVED = "is_removed"
 
+MergeRule = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -165,16 +167,17 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, where an upsert writes the change and not the whole table.
+    """A table with one row per non-null key, where an upsert writes the change and does not touch the stored rows.
 
-    Every ``full_every``-th version holds all rows. Those in between hold only changed and removed keys, and a
-    read lays them over the last full one.
+    Every ``full_every``-th version holds all rows. Those in between hold only what was upserted, and a read merges
+    them into the last full one. Rows of one key are reduced by ``merge_rule``; without one, the newest wins.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
+    merge_rule: MergeRule | None = None
     full_every: int = 16
 
     @property
@@ -188,37 +191,43 @@ class KeyedTable:
         if last < 0:
             return no_rows(self.spark, self.schema)
         full = last - last % self.full_every
-        rows = self._scan([full]).drop("version")
-        if last > full:
-            values = [name for name in self.versions.schema.names if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "version").alias("_row")
-            changes = self._scan(range(full + 1, last + 1)).groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
-            rows = lookup(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
-        return rows.where(f"NOT {IS_REMOVED}").selectExpr(*self.schema.names)
+        rows = self._live(self._scan([full]))
+        return rows if last == full else self._merged(rows, self._scan(range(full + 1, last + 1)))
 
-    def upsert(self, changes: DataFrame, number: int | None = None) -> None:
-        """Replace or add the rows of ``changes``, one per key. Those with ``is_removed`` set delete their key.
+    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+        """Merge ``rows`` into the table, as its next version or as version ``number``.
 
-        A stream passes its micro-batch id as the version ``number``, so that a replay takes its own place.
+        Without a merge rule there must be one row per key, and a row with ``is_removed`` set deletes its key. A
+        stream passes its micro-batch id as the ``number``, so that a replay takes its own place.
         """
         number = self.versions.next_number() if number is None else number
-        kept = {IS_REMOVED: F.lit(False)}
-        rows = conform(with_defaults(changes, kept), self.versions.schema)
+        changes = self._in_version(self.merge_rule(conform(rows, self.schema)) if self.merge_rule else rows, number)
         if number and number % self.full_every == 0:
-            rows = materialize(rows)
-            others = lookup(self.read(before=number), rows.select(*self.keys), self.keys, "left_anti")
-            rows = rows.where(f"NOT {IS_REMOVED}").unionByName(with_defaults(others, kept))
-        self.versions.publish(rows, number=number)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
-        """Fold ``rows`` into the stored rows of their keys. ``combine`` reduces rows of this layout to one per key."""
-        number = self.versions.next_number() if number is None else number
-        merged = combine(conform(rows, self.schema))
-        if number:
-            incoming = reusable(merged)
-            stored = lookup(self.read(before=number), incoming.select(*self.keys), self.keys, "left_semi")
-            merged = combine(stored.unionByName(incoming))
-        self.upsert(merged, number)
+            changes = self._in_version(self._merged(self.read(before=number), materialize(changes)), number)
+        self.versions.publish(changes, number=number)
+
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Lay ``changes`` over ``rows``. If they are few, the rows that they do not touch bypass the shuffle."""
+        if not is_small(changes):
+            return self._reduced(rows, changes)
+        keys = changes.select(*self.keys).distinct()
+        touched, untouched = (lookup(rows, keys, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._reduced(touched, changes))
+
+    def _reduced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        both = self._in_version(rows, -1).unionByName(changes)
+        if self.merge_rule:
+            return conform(self.merge_rule(both), self.schema)
+        values = [name for name in self.versions.schema.names if name not in self.keys]
+        newest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
+        return self._live(newest.select(*self.keys, "_row.*"))
+
+    def _in_version(self, rows: DataFrame, number: int) -> DataFrame:
+        flagged = with_defaults(rows, {IS_REMOVED: F.lit(False)})
+        return conform(flagged, self.versions.schema).withColumn("version", F.lit(number))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {IS_REMOVED}").selectExpr(*self.schema.names)
 
     def _scan(self, numbers: Collection[int]) -> DataFrame:
         reader = self.spark.read.schema(self.versions.schema).option("basePath", self.path)

@@ -7,8 +7,9 @@ from cardwarden import schemas
 from cardwarden.operators.bloom import BLOOM_FILTER
 from cardwarden.schemas import DAY, LONG, TEXT, layout
 from cardwarden.screening.holders import Bank
+from cardwarden.storage.merge_rules import earliest_finding, latest_delivery, widest_listing
 from cardwarden.storage.scratch import scratch_path
-from cardwarden.storage.tables import KeyedTable, Table, VersionedTable
+from cardwarden.storage.tables import KeyedTable, MergeRule, Table, VersionedTable
 
 
 class Warehouse:
@@ -40,8 +41,12 @@ class Warehouse:
         self.terminal_history = self.versioned_table("dim_terminal_history", schemas.TERMINAL_HISTORY)
 
         # One current row per business key.
-        self.current_transactions = self.keyed_table("current_transactions", schemas.CURRENT_TRANSACTIONS, "trans_id")
-        self.blacklist_register = self.keyed_table("blacklist_register", schemas.BLACKLIST_REGISTER, "passport_num")
+        self.current_transactions = self.keyed_table(
+            "current_transactions", schemas.CURRENT_TRANSACTIONS, "trans_id", rule=latest_delivery
+        )
+        self.blacklist_register = self.keyed_table(
+            "blacklist_register", schemas.BLACKLIST_REGISTER, "passport_num", rule=widest_listing
+        )
 
         # Published results.
         self.fraud_report = self.table("fraud_report", layout(schemas.FRAUD_REPORT, business_dt=DAY), "business_dt")
@@ -69,7 +74,9 @@ class Warehouse:
         self.blacklist_matches = self._stream_table("blacklist_matches", schemas.BLACKLIST_MATCH)
 
         # What streams keep up to date.
-        self.account_findings = self.keyed_table("account_findings", schemas.ACCOUNT_FINDING, "passport")
+        self.account_findings = self.keyed_table(
+            "account_findings", schemas.ACCOUNT_FINDING, "passport", rule=earliest_finding
+        )
         self.hourly_totals = self.keyed_table("hourly_totals", schemas.HOURLY_TOTALS, "terminal", "hour_start")
         self.reject_runs = self.keyed_table("reject_runs", schemas.REJECT_RUN, "card_num", "first_dt")
 
@@ -86,9 +93,9 @@ class Warehouse:
         """Declare a table that is replaced whole and atomically."""
         return self.tables.setdefault(name, VersionedTable(self.spark, f"{self.root}/{name}", schema))
 
-    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType, *keys: str, rule: MergeRule | None = None) -> KeyedTable:
         """Declare a table that takes upserts."""
-        return self.tables.setdefault(name, KeyedTable(self.spark, f"{self.root}/{name}", schema, keys))
+        return self.tables.setdefault(name, KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, rule))
 
     def bank(self) -> Bank:
         """The stored cards, accounts and clients."""

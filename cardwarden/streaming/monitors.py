@@ -44,18 +44,11 @@ def stream_account_findings(
     accounts = without_nulls(account_suspects(bank, as_of), "passport_num").select("account_num", "passport_num")
     cards = reusable(cards_of_accounts(bank.cards, accounts).drop("account_num"))
 
-    def combine(findings: DataFrame) -> DataFrame:
-        hit_count = F.sum("hit_count").alias("hit_count")
-        moments = findings.groupBy("passport", "event_dt").agg(F.sum("tied_count").alias("tied_count"), hit_count)
-        return moments.groupBy("passport").agg(
-            F.min("event_dt").alias("event_dt"), F.min_by("tied_count", "event_dt").alias("tied_count"), hit_count
-        )
-
     def store(arrived: DataFrame, micro_batch: int) -> None:
         hits = transactions_of_cards(arrived, cards).selectExpr(
             "passport_num AS passport", "trans_date AS event_dt", "1 AS tied_count", "1 AS hit_count"
         )
-        warehouse.account_findings.merge(hits, combine, micro_batch)
+        warehouse.account_findings.upsert(hits, micro_batch)
 
     uses = without_nulls(transactions, *CARD_USE.names).select(*CARD_USE.names)
     return start_stream(warehouse, "account_findings", uses, store, every)

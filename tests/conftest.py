@@ -5,15 +5,9 @@ import pytest
 from cardwarden.session import build_session
 from cardwarden.storage.warehouse import Warehouse
 from tests.support.awkward import write_awkward_extract
-from tests.support.frames import settings
+from tests.support.frames import AS_IF_LARGE, settings
 from tests.support.tiny_bank import tiny_bank
 
-# With these, every input counts as large: nothing is broadcast, and a file is read by several tasks.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.files.openCostInBytes": "1024",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Test queries are over before the JVM's optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

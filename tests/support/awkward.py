@@ -145,6 +145,8 @@ def _files(random):
         "transactions_30022024.txt": transactions(),
         "terminals_01032024.txt": transactions(),
         "Отдел/выгрузка_01032024.old.txt": transactions(),
+        "_old/.sent 10:30/_transactions_02032024.txt": transactions(),
+        "[x]*?{y,z}#\\'/terminals_a:b_02032024.xlsx": terminals(),
         "empty/transactions_02032024.txt": b"",
         "empty/terminals_28022024.xlsx": b"",
         "empty/notes.txt": b"",

@@ -66,7 +66,7 @@ def test_a_version_counts_only_once_published(spark, warehouse):
     assert table.latest() == (1, "") and values(table.read(), "key") == ["new"]
 
 
-def test_keyed_table_follows_upserts_removals_and_replays(spark, tmp_path):
+def test_keyed_table_follows_upserts_removals_and_replays(spark, tmp_path, at_both_sizes):
     table, expected = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), full_every=3), {}
     steps = [{"a": 0, "b": 0, "c": 0}, {"a": 1, "b": None}, {"b": 2, "d": 2}, {"c": None, "a": 3}, {}, {"d": None}]
     for number, step in enumerate(steps):
@@ -78,6 +78,16 @@ def test_keyed_table_follows_upserts_removals_and_replays(spark, tmp_path):
         assert bag(table.read()) == bag(expected.items())
 
 
+def test_a_merge_rule_counts_every_run_once_across_full_versions(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path / "totals"), PAIRS, ("key",), total, full_every=2)
+    for number in (0, 1, 2, 2, 3):
+        table.upsert(frame(spark, PAIRS, [("all", 1), ("all", 1), (str(number), 1)]), number)
+    assert bag(table.read()) == bag([("all", 8), ("0", 1), ("1", 1), ("2", 1), ("3", 1)])
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_runs(spark, warehouse):
     def batch(date, *rows):
         staged = [{"trans_id": key, "amt": amount, "batch_dt": day(date)} for key, amount in rows]
