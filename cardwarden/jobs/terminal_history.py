@@ -36,8 +36,8 @@ def merged_through(warehouse: Warehouse) -> date:
 
 
 def merge_snapshot(warehouse: Warehouse, snapshots: DataFrame, day: date, tracking: Tracking = TERMINALS) -> None:
-    """Merge the snapshot of ``day``, unless the history already includes that day."""
-    if day > merged_through(warehouse):
+    """Merge the snapshot of ``day``, unless there is none or the history already includes that day."""
+    if day > merged_through(warehouse) and not snapshots.where(on_dates([day], "snapshot_dt")).isEmpty():
         history, midnight = warehouse.terminal_history.read(), datetime.combine(day, time.min)
         _publish(warehouse, snapshots, [day], lambda kept: scd2_merge(history, kept, tracking, midnight))
 

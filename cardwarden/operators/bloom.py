@@ -18,10 +18,10 @@ BITS_PER_VALUE = 7
 MIN_WORDS = 1024
 
 
-def build_filter(rows: DataFrame, column: str) -> DataFrame:
+def build_filter(rows: DataFrame, column: str, values_per_word: int = VALUES_PER_WORD) -> DataFrame:
     """The non-zero words of a filter over the values of ``column``, sized for how many there are."""
     values = without_nulls(rows, column)
-    word_count = max(values.agg(F.approx_count_distinct(column)).first()[0] // VALUES_PER_WORD, MIN_WORDS)
+    word_count = max(values.agg(F.approx_count_distinct(column)).first()[0] // values_per_word, MIN_WORDS)
     words = values.groupBy(_word_no(column, word_count).alias("word_no")).agg(F.bit_or(_mask(column)).alias("bits"))
     return words.withColumn("word_count", F.lit(word_count).cast(LONG))
 
@@ -31,9 +31,10 @@ def might_be_in(rows: DataFrame, column: str, bloom_filter: DataFrame) -> DataFr
     any_word = bloom_filter.first()
     if any_word is None:
         return rows.limit(0)
-    addressed = without_nulls(rows, column).withColumn("word_no", _word_no(column, any_word["word_count"]))
-    all_set = F.bitwise_not("bits").bitwiseAND(_mask(column)) == 0
-    return lookup(addressed, bloom_filter.drop("word_count"), ["word_no"], "left_semi", where=all_set).drop("word_no")
+    address = {"word_no": _word_no(column, any_word["word_count"]), "_mask": _mask(column)}
+    addressed = without_nulls(rows, column).withColumns(address)
+    all_set = F.expr("bits & _mask = _mask")
+    return lookup(addressed, bloom_filter.drop("word_count"), ["word_no"], "left_semi", where=all_set).drop(*address)
 
 
 def _word_no(column: str, word_count: int) -> Column:

@@ -1,7 +1,7 @@
 """Order-dependent work on sequences that may be far too long for one task.
 
 A plain window sends all rows of a key to one task. These operators cut long sequences into slices, and hand
-each slice the little it needs to know about the ones before it.
+each slice the little it needs to know about the ones before it. Keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -94,7 +94,10 @@ def with_previous_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 def with_earlier_maxima(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name in ``values``, the greatest value among the key's preceding rows; null for the first."""
+    """Add, under each name in ``values``, the greatest value among the key's preceding rows; null for the first.
+
+    ``order`` must have no ties within a key.
+    """
     sliced, long = _slice_hot_keys(rows, keys, order)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns({name: F.max(value).over(in_slice) for name, value in values.items()})

@@ -1,12 +1,18 @@
 WITH attempts AS (
-    SELECT *, row_number() OVER (PARTITION BY card_num ORDER BY trans_date, trans_id, amt, oper_result) AS place
+    SELECT *
     FROM (SELECT DISTINCT card_num, trans_date, trans_id, amt, oper_result FROM card_transactions)
     WHERE COLUMNS(*) IS NOT NULL
+), last_four AS (
+    SELECT
+        *,
+        list(oper_result) OVER four AS results,
+        list(amt) OVER four AS amounts,
+        min(trans_date) OVER four AS first_dt
+    FROM attempts
+    WINDOW four AS (PARTITION BY card_num ORDER BY trans_date, trans_id, amt, oper_result ROWS 3 PRECEDING)
 )
-SELECT d.card_num, d.trans_date AS event_dt, d.trans_id, d.amt, a.trans_date AS first_dt, a.amt AS first_amt
-FROM attempts a
-JOIN attempts b ON b.card_num = a.card_num AND b.place = a.place + 1 AND b.amt < a.amt
-JOIN attempts c ON c.card_num = b.card_num AND c.place = b.place + 1 AND c.amt < b.amt
-JOIN attempts d ON d.card_num = c.card_num AND d.place = c.place + 1 AND d.amt < c.amt
-WHERE [a.oper_result, b.oper_result, c.oper_result, d.oper_result] = ['REJECT', 'REJECT', 'REJECT', 'SUCCESS']
-    AND d.trans_date <= a.trans_date + INTERVAL 1200 SECONDS
+SELECT card_num, trans_date AS event_dt, trans_id, amt, first_dt, amounts[1] AS first_amt
+FROM last_four
+WHERE results = ['REJECT', 'REJECT', 'REJECT', 'SUCCESS']
+    AND amounts[1] > amounts[2] AND amounts[2] > amounts[3] AND amounts[3] > amounts[4]
+    AND trans_date <= first_dt + INTERVAL 1200 SECONDS

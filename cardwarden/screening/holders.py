@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.people import full_name
+from cardwarden.operators.bloom import build_filter, might_be_in
 from cardwarden.operators.joins import lookup
+from cardwarden.storage.scratch import is_small, materialize, reusable
+
+# About a byte per card, at which the filter passes one other card in twenty. The join then drops those.
+_CARDS_PER_FILTER_WORD = 8
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,15 @@ def cards_of_clients(bank: Bank, clients: DataFrame) -> DataFrame:
 def transactions_of_cards(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """The transactions made with ``cards``, with all columns of the card.
 
-    Narrow the cards down first, from the client's end: this is the one join that touches the fact.
+    This is the one join that touches the fact, so the cards are narrowed down first, from the client's end. If
+    they are still too many to broadcast but a Bloom filter of them is not, it keeps most of the fact out of the
+    shuffle.
     """
+    if not is_small(transactions):
+        cards = reusable(cards)
+        if not is_small(cards):
+            summary = materialize(build_filter(cards, "card_num", _CARDS_PER_FILTER_WORD))
+            transactions = might_be_in(transactions, "card_num", summary) if is_small(summary) else transactions
     return lookup(transactions, cards, ["card_num"])
 
 

@@ -67,7 +67,8 @@ def tidy(spark: SparkSession) -> Iterator[None]:
 def is_small(rows: DataFrame, shares: int = 1) -> bool:
     """Whether all the inputs of ``rows``, divided into ``shares``, are within the session's broadcast limit.
 
-    It runs no job. It bounds ``rows`` themselves as long as they come from filters, aggregates and many-to-one joins.
+    This is the test that Spark applies to a scan, and runs no job. It carries over to ``rows`` that come from
+    filters, aggregates and many-to-one joins, but not to those that are exploded or given large new values.
     """
     return files.input_bytes(rows) <= shares * files.broadcast_limit(rows.sparkSession)
 

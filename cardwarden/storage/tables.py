@@ -219,8 +219,7 @@ class KeyedTable:
         if self.merge_rule:
             return conform(self.merge_rule(both), self.schema)
         values = [name for name in self.versions.schema.names if name not in self.keys]
-        newest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("_row"))
-        return self._live(newest.select(*self.keys, "_row.*"))
+        return self._live(both.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in values)))
 
     def _in_version(self, rows: DataFrame, number: int) -> DataFrame:
         flagged = with_defaults(rows, {IS_REMOVED: F.lit(False)})

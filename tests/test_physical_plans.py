@@ -7,11 +7,13 @@ import pytest
 from cardwarden.plans.calendar import BUSINESS_DATE
 from cardwarden.plans.catalog import plans
 from cardwarden.screening import rules
+from cardwarden.screening.holders import transactions_of_cards
 from cardwarden.sources.delimited import read_transactions
 from cardwarden.sources.extract import Extract
 from cardwarden.sources.landing import Landing
+from cardwarden.storage.scratch import materialize
 from tests.support.files import deliver, text_file
-from tests.support.frames import physical_plan
+from tests.support.frames import bag, physical_plan, settings
 
 READ_ONLY_PLANS = [
     "account_fraud_event_time",
@@ -53,6 +55,15 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, as_if_large, small_extract
     assert "Broadcast" not in physical_plan(plans()[name](spark, small_extract))
 
 
+def test_cards_too_many_to_broadcast_still_thin_the_fact_before_its_shuffle(spark):
+    cards = spark.range(0, 200_000, 10).selectExpr("string(id) AS card_num", "sha2(string(id), 256) AS holder")
+    transactions = spark.range(200_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS card_num")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
+        hits = transactions_of_cards(transactions, materialize(cards))
+        assert re.search(r"ShuffledHashJoin .*_salt.*Exchange.*BroadcastHashJoin .*LeftSemi", physical_plan(hits), re.S)
+        assert bag(hits) == bag(transactions.join(cards, "card_num"))
+
+
 def test_text_files_are_parsed_without_a_shuffle_and_other_files_are_not_opened(spark, tmp_path):
     files = {"t_01032024.txt": text_file([("1",)]), **{f"terminals_{n}.xlsx": b"x" for n in range(20)}}
     records = read_transactions(Landing.open(spark, deliver(tmp_path, files))).records

@@ -56,8 +56,8 @@ def stored(warehouse):
     return bag(warehouse.terminal_history.read().drop("terminal_type", "terminal_city"))
 
 
-def test_daily_merges_build_the_history_and_a_repeat_changes_nothing(warehouse, snapshots):
-    for today in [*DAYS, DAYS[-1], DAYS[0]]:
+def test_daily_merges_build_the_history_and_repeated_or_missing_days_change_nothing(warehouse, snapshots):
+    for today in [*DAYS, DAYS[-1], DAYS[0], day("2021-03-05")]:
         jobs.merge_snapshot(warehouse, snapshots, today)
     assert stored(warehouse) == bag(EXPECTED)
     assert history_audit(warehouse.terminal_history.read(), "terminal_id").isEmpty()
