@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.storage.files import is_in_file_order
 from cardwarden.storage.scratch import is_small, materialize
 
 # Hot keys are spotted in a sample. It only steers where rows are sent and never decides which rows are kept.
@@ -28,12 +29,14 @@ class HotKeys:
     salts: int
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt each row of a hot key by its values and its input partition, and give every other row salt 0.
+        """Spread the rows of hot keys over the salts, and give every other row salt 0.
 
-        The partition splits exact copies too. Unlike a random number, the salt is the same when a lost task
-        runs again.
+        A lost task must send its rows the same way when it runs again, so the salt is never random. Rows that come
+        straight from files are dealt out in turn. The order of others may change, so they are salted by their
+        values, and by their input partition to split exact copies too.
         """
-        salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(self.salts))
+        source = F.monotonically_increasing_id() if is_in_file_order(facts) else F.hash(F.spark_partition_id(), "*")
+        salt = F.pmod(source, F.lit(self.salts)).cast("int")
         return facts.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def repeat(self, dimension: DataFrame) -> DataFrame:

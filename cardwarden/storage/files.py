@@ -75,6 +75,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
+def is_in_file_order(rows: DataFrame) -> bool:
+    """Whether ``rows`` are only filtered and projected from stored files, so that every run sees them in one order."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

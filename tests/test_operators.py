@@ -37,10 +37,12 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how):
     assert bag(lookup(skewed, dimension, ["key"], how), *plain.columns) == bag(plain)
 
 
-def test_lookup_spreads_exact_copies_over_tasks(spark, as_if_large, skewed):
+@pytest.mark.parametrize("in_one_file", [False, True])
+def test_lookup_spreads_exact_copies_over_tasks(spark, as_if_large, skewed, in_one_file):
+    copies = materialize(skewed.coalesce(1)).select("key") if in_one_file else skewed.select("key")
     dimension = spark.range(5000).selectExpr("id AS key", "-id AS label")
     with settings(spark, {**NO_COALESCING, "spark.sql.shuffle.partitions": "32"}):
-        joined = lookup(skewed.select("key"), dimension, ["key"], "left")
+        joined = lookup(copies, dimension, ["key"], "left")
         per_task = Counter(task for task, _ in joined.select(F.spark_partition_id(), "label").collect())
     assert "Broadcast" not in physical_plan(joined)
     assert sum(per_task.values()) == 30_000
