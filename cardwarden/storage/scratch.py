@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,24 +41,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back. This cuts their lineage and makes their true size known."""
-    if files.is_plain_scan(rows):
-        return rows
+    return rows if files.is_plain_scan(rows) else _store(_written.get([]), rows)
+
+
+def _store(written: list[str], rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    _written.get([]).append(path)
+    written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def tidy(spark: SparkSession) -> Iterator[None]:
+def tidy(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block ends, remove the tables that ``materialize`` wrote inside it, and nothing else.
 
-    Jobs that store their results use it, so that a stream or a daily run does not fill the shared folder.
+    Jobs that store their results use it, so that a stream or a daily run does not fill the shared folder. The
+    block is given a function that stores a result which is to outlast it.
     """
+    keep = partial(_store, _written.get([]))
     written: list[str] = []
     token = _written.set(written)
     try:
-        yield
+        yield keep
     finally:
         _written.reset(token)
         for path in written:
