@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     summaries = materialize(summaries.select("doc_id", "digest", "summary.*"))
 
     linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
-    copies = materialize(_followers(linkable.select("digest", "doc_id"), "digest").select(*PAIR).distinct())
+    copies = _followers(linkable.select("digest", "doc_id"), "digest")
+    copies = materialize(copies.groupBy("doc_id").agg(F.min("partner").alias("partner")))
     originals = lookup(linkable.select("doc_id", "buckets"), copies.select("doc_id"), ["doc_id"], "left_anti")
     members = materialize(_followers(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), "bucket"))
     groups = _connect(docs, summaries, members, similarity, tile_side)

@@ -41,11 +41,12 @@ from cardwarden.llm.texts import Words, chunks, map_chunks, per_text, string_arr
 from cardwarden.operators.joins import join_strategy, lookup, task_count
 from cardwarden.storage.scratch import materialize, tidy
 
-# A stretch of a document is known by its doc_id and by its base, the number of words before it.
-STRETCH = ["doc_id", "base"]
-ANCHORS = "doc_id long, base int, first int, n_windows int, anchor long"
-PASSAGES = "doc_id long, base int, n_words int, site long, is_reference boolean, text string"
-OUTCOMES = "doc_id long, base int, n_words int, is_repeat boolean, text string"
+# A stretch of a document is known by its doc_id and by its base, the number of words before it. The variant, a hash
+# of the whole text, keeps apart different texts that were given the same id.
+STRETCH = ["doc_id", "variant", "base"]
+ANCHORS = "doc_id long, variant int, base int, first int, n_windows int, anchor long"
+PASSAGES = "doc_id long, variant int, base int, n_words int, site long, is_reference boolean, text string"
+OUTCOMES = "doc_id long, variant int, base int, n_words int, is_repeat boolean, text string"
 RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 # A long owner is divided among shards in parts of this many words.
@@ -68,15 +69,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
 
     A task holds one automaton of about ``shard_words`` words, or at most ``MAX_BROADCAST_SHARDS`` packed ones.
     """
-    repeats = unused_name(docs, "repeats")
+    key, repeats = unused_name(docs, "row_key"), unused_name(docs, "repeats")
+    identity = [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant")]
+    wholes = docs.select(*identity, F.lit(0).alias("base"), "text").where("doc_id IS NOT NULL")
     with tidy(docs.sparkSession) as keep:
-        spans = _repeated_spans(docs, window, shard_words)
-        spans = keep(spans.groupBy("doc_id").agg(F.collect_set(F.struct("base", "n_words")).alias(repeats)))
-    return with_fields(attach(docs, spans, "doc_id"), per_text(_cut, RESULT, F.col(repeats))).drop(repeats)
+        spans = _repeated_spans(wholes, window, shard_words).groupBy(F.struct("doc_id", "variant").alias(key))
+        spans = keep(spans.agg(F.collect_set(F.struct("base", "n_words")).alias(repeats)))
+    marked = attach(docs.withColumn(key, F.struct(*identity)), spans, key)
+    return with_fields(marked, per_text(_cut, RESULT, F.col(repeats))).drop(key, repeats)
 
 
-def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
-    stretches = docs.select(F.col("doc_id").cast("long"), F.lit(0).alias("base"), "text").where("doc_id IS NOT NULL")
+def _repeated_spans(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
     anchor_words, found = (window + 1) // 2, []
     while not found or not stretches.isEmpty():
         with tidy(docs.sparkSession) as keep:
@@ -162,11 +165,10 @@ def _excerpts(
     """Where some runs of words lie in their documents, and their text."""
     places = {
         "doc_id": stretches["doc_id"].take(rows),
+        "variant": stretches["variant"].take(rows),
         "base": (stretches["base"].to_numpy()[rows] + firsts).astype(np.int32),
         "n_words": n_words.astype(np.int32),
     }
-    if (firsts + n_words > words.counts[rows]).any():
-        raise ValueError("a doc_id stands for more than one text")
     starts = words.offsets[rows] + firsts
     return places, [words.data[start:end] for start, end in zip(words.starts[starts], words.ends[starts + n_words - 1])]
 
