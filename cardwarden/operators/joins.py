@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.storage.files import is_in_file_order
+from cardwarden.storage.files import has_shuffle, input_bytes, is_in_file_order, source_of
 from cardwarden.storage.scratch import is_small, materialize
 
 # Hot keys are spotted in a sample. It only steers where rows are sent and never decides which rows are kept.
@@ -17,6 +17,8 @@ MAX_HOT_KEYS = 256
 # Salts are hashed to tasks, so it takes many more salts than a small cluster has tasks to load them evenly.
 MIN_SALTS = 128
 
+BYTES_PER_TASK = 16 * 1024 * 1024
+
 SALT = "_salt"
 BROADCAST = "broadcast"
 
@@ -52,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
     counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(F.expr(digest)).count()
-    hottest = counts.where(F.col("count") >= MIN_PROBE_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hottest = sized_to_input(counts).where(F.col("count") >= MIN_PROBE_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
     digests = ", ".join(f"{row[0]}L" for row in hottest)
@@ -70,6 +72,17 @@ def task_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows), cores) if is_small(rows) else shuffle_partitions(rows)
 
 
+def tasks_for_input(rows: DataFrame) -> int:
+    """A task for every ``BYTES_PER_TASK`` that ``rows`` read, but at least one per core and at most a shuffle's."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(input_bytes(rows) // BYTES_PER_TASK, cores), shuffle_partitions(rows))
+
+
+def sized_to_input(aggregate: DataFrame) -> DataFrame:
+    """Finish an aggregate in no more tasks than its input calls for, however wide the session's shuffles are."""
+    return aggregate.coalesce(tasks_for_input(aggregate))
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -87,7 +100,7 @@ def lookup(
         return _join(facts, dimension, on, how, where)
     measured = materialize(dimension)
     strategy = join_strategy(measured)
-    hot = None if strategy == BROADCAST else find_hot_keys(facts, on)
+    facts, hot = (facts, None) if strategy == BROADCAST else _probed(facts, on)
     if hot is None:
         return _join(facts, measured.hint(strategy), on, how, where)
     return _join(hot.spread(facts), hot.repeat(measured).hint(strategy), [*on, SALT], how, where).drop(SALT)
@@ -103,6 +116,14 @@ def join_strategy(stored: DataFrame) -> str:
     return "shuffle_hash" if is_small(stored, shares=shuffle_partitions(stored)) else "merge"
 
 
+def _probed(facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, HotKeys | None]:
+    """Find the hot keys without running a shuffle twice: in the input that has them, or else in the stored facts."""
+    keys = facts.select(*on)
+    if has_shuffle(keys) and (keys := source_of(keys)) is None:
+        keys = facts = materialize(facts)
+    return facts, find_hot_keys(keys, on)
+
+
 def _join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
     partners = {key: f"_partner_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"`{key}` = `{partner}`" for key, partner in partners.items()))

@@ -83,6 +83,31 @@ def is_in_file_order(rows: DataFrame) -> bool:
     return step.nodeName() == "LogicalRelation"
 
 
+def source_of(rows: DataFrame) -> DataFrame | None:
+    """The columns of ``rows`` as their input has them, before any filter or join; None unless one input has all."""
+    plan, spark = rows._jdf.queryExecution().analyzed(), rows.sparkSession
+    leaves = plan.collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if plan.outputSet().subsetOf(leaf.outputSet()):
+            whole = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, leaf)
+            return DataFrame(whole, spark).select(*rows.columns)
+    return None
+
+
+def has_shuffle(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` moves rows between tasks, other than to build a broadcast."""
+    steps = [rows._jdf.queryExecution().sparkPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "BroadcastHashJoin":
+            steps.append(step.right() if step.buildSide().toString() == "BuildLeft" else step.left())
+        elif step.nodeName().endswith(("Join", "Aggregate", "Window", "Exchange")):
+            return True
+        else:
+            steps += map(step.children().apply, range(step.children().size()))
+    return False
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
