@@ -114,15 +114,25 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative ``numbers`` in seven bits to a byte, the top bit set on all but a number's last; and their sizes."""
-    sizes = np.ones(len(numbers), np.int64)
-    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        sizes += numbers >= 1 << shift
-    rests = np.repeat(numbers, sizes) >> 7 * ranges(0, sizes)
-    return (rests | (rests > 0x7F) << 7).astype(np.uint8), sizes
+    """Non-negative ``numbers`` in seven bits to a byte, high bits first, and their offsets in those bytes.
+
+    The top bit is set on all bytes of a number but its last.
+    """
+    shifts = range(7, int(numbers.max(initial=0)).bit_length(), 7)
+    offsets = offsets_of(sum((numbers >> shift > 0 for shift in shifts), np.ones(len(numbers), np.int8)))
+    data = np.empty(offsets[-1], np.uint8)
+    data[offsets[1:] - 1] = numbers & 0x7F
+    for back, shift in enumerate(shifts, start=2):
+        longer = np.flatnonzero(numbers >> shift)
+        data[offsets[longer + 1] - back] = numbers[longer] >> shift | 0x80
+    return data, offsets
 
 
 def from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers that ``to_varints`` wrote, and their offsets in ``data``."""
     offsets = np.append(0, np.flatnonzero(data <= 0x7F) + 1)
-    return row_sums((data & 0x7F) << 7 * ranges(0, np.diff(offsets)), offsets), offsets
+    numbers, sizes = data[offsets[1:] - 1].astype(np.int64), np.diff(offsets)
+    for back in range(2, sizes.max(initial=0) + 1):
+        longer = np.flatnonzero(sizes >= back)
+        numbers[longer] |= (data[offsets[longer + 1] - back] & 0x7F).astype(np.int64) << 7 * (back - 1)
+    return numbers, offsets

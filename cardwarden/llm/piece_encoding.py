@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardwarden.llm.arrays import flat_lists, from_varints, list_array, offsets_of, ranges, to_varints
 from cardwarden.llm.piece_lattice import piece_table, segment
 from cardwarden.llm.piece_model import PieceModel
+from cardwarden.llm.piece_words import WordCutter
 from cardwarden.llm.texts import byte_lengths, hash_strings, map_chunks, per_text, slices, string_array, utf8
 from cardwarden.operators.joins import task_count
 from cardwarden.storage.scratch import materialize, tidy
@@ -57,22 +58,24 @@ def encode(docs: DataFrame, model: PieceModel, lexicon_words: int = 2_000_000) -
     At most ``lexicon_words`` words are collected and broadcast. That bound affects the cost and never the result.
     """
     spark = docs.sparkSession
-    pieces = materialize(piece_table(spark, model))
-    lexicon = spark.sparkContext.broadcast(tuple(_lexicon(docs, model, pieces, lexicon_words)))
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    keyed = docs.select("doc_id", "text", text_hash.alias("text_hash"), F.coalesce("doc_id", F.lit(0)).alias("owner"))
-    keys, tasks = ["owner", "text_hash"], task_count(docs)
-
-    rare_words = per_text(partial(_rare_words, model, lexicon), "array<string>").alias("rare_words")
-    rare = keyed.select(*keys, rare_words).repartition(tasks, *keys)
-    rare = segment(rare.select(*keys, F.posexplode("rare_words").alias("pos", "word")), [*keys, "pos"], pieces, model)
-    rare_ids = rare.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "ids")))["ids"].alias("rare_ids"))
+    pieces, cutter = materialize(piece_table(spark, model)), WordCutter.of(model)
+    lexicon = spark.sparkContext.broadcast(tuple(_lexicon(docs, model, cutter, pieces, lexicon_words)))
+    drafts = docs.select(
+        "doc_id",
+        F.coalesce("doc_id", F.lit(0)).alias("owner"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
+        per_text(partial(_draft, model, cutter, lexicon), "array<binary>").alias("draft"),
+    )
 
-    draft = per_text(partial(_draft, model, lexicon), "binary").alias("draft")
-    drafts = keyed.select("doc_id", *keys, draft).repartition(tasks, *keys)
-    assemble = F.arrow_udf(lambda draft, rare: _assemble(lexicon, draft, rare), "array<int>")
-    joined = drafts.join(rare_ids.hint("shuffle_hash"), keys, "left")
-    return joined.select("doc_id", "text_hash", assemble("draft", "rare_ids").alias("token_ids"))
+    # Both sides of the join read the same column, so Spark drafts and shuffles the corpus only once.
+    keys = ["owner", "text_hash"]
+    drafts = drafts.repartition(task_count(docs), *keys)
+    rare = drafts.selectExpr("doc_id", *keys, "posexplode(slice(draft, 2, size(draft))) AS (place, word)")
+    rare = segment(rare.withColumn("word", F.col("word").cast("string")), [*keys, "doc_id", "place"], pieces, model)
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
+    joined = drafts.join(rare.groupBy(*keys).agg(in_order).hint("shuffle_hash"), keys, "left")
+    assemble = F.arrow_udf(lambda numbers, rare_ids: _assemble(lexicon, numbers, rare_ids), "array<int>")
+    return joined.select("doc_id", "text_hash", assemble(F.col("draft")[0], "rare_ids").alias("token_ids"))
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -96,10 +99,10 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("text", F.make_valid_utf8(F.arrow_udf(spell, "binary")("token_ids").cast("string")))
 
 
-def _lexicon(docs: DataFrame, model: PieceModel, pieces: DataFrame, max_words: int) -> Lexicon:
+def _lexicon(docs: DataFrame, model: PieceModel, cutter: WordCutter, pieces: DataFrame, max_words: int) -> Lexicon:
     """Count all words, and segment those of the highest classes of frequency that fit into ``max_words``."""
     with tidy(docs.sparkSession):
-        uses = map_chunks(docs.select("text"), partial(_count_words, model), "word string, uses long")
+        uses = map_chunks(docs.select("text"), partial(_count_words, cutter), "word string, uses long")
         classes = uses.groupBy("word").agg(F.floor(F.log2(F.sum("uses"))).cast("byte").alias("frequency"))
         classes = materialize(classes.where(f"frequency > 0 AND octet_length(word) <= {MAX_LATTICE_BYTES}"))
         sizes = sorted(classes.groupBy("frequency").count().collect(), reverse=True)
@@ -115,35 +118,32 @@ def _lexicon(docs: DataFrame, model: PieceModel, pieces: DataFrame, max_words: i
     return Lexicon(words, ids, np.sort(hashes), np.argsort(hashes).astype(np.int32))
 
 
-def _count_words(model: PieceModel, rows: pa.RecordBatch) -> dict:
-    words, _ = model.split(rows["text"])
+def _count_words(cutter: WordCutter, rows: pa.RecordBatch) -> dict:
+    words, _ = cutter.split(rows["text"])
     return {"word": words.dictionary, "uses": np.bincount(words.indices.to_numpy())}
 
 
-def _is_overlong(words: pa.DictionaryArray) -> np.ndarray:
-    return (byte_lengths(words.dictionary) > MAX_LATTICE_BYTES)[words.indices.to_numpy()]
-
+def _draft(model: PieceModel, cutter: WordCutter, lexicon: Broadcast, texts: pa.Array) -> pa.Array:
+    """Each text as a list: first its words' places in the lexicon, as varints, and then its rare words.
 
-def _rare_words(model: PieceModel, lexicon: Broadcast, texts: pa.Array) -> pa.Array:
-    words, offsets = model.split(texts)
-    rare = np.flatnonzero((Lexicon(*lexicon.value).places(words) == RARE) & ~_is_overlong(words))
-    return list_array(words.take(rare).dictionary_decode(), np.searchsorted(rare, offsets))
-
-
-def _draft(model: PieceModel, lexicon: Broadcast, texts: pa.Array) -> pa.Array:
-    """Each text as varints: its words' places in the lexicon. Places past the end are the ids of an overlong word."""
+    Places past the end of the lexicon are the ids of an overlong word.
+    """
     known = Lexicon(*lexicon.value)
-    words, offsets = model.split(texts)
-    places = known.places(words)
-    if len(overlong := np.flatnonzero(_is_overlong(words))):
+    words, offsets = cutter.split(texts)
+    places, is_overlong = known.places(words), (byte_lengths(words.dictionary) > MAX_LATTICE_BYTES)[words.indices]
+    rare = np.flatnonzero((places == RARE) & ~is_overlong)
+    rare_words, rare_offsets = words.take(rare).dictionary_decode(), np.searchsorted(rare, offsets)
+    if len(overlong := np.flatnonzero(is_overlong)):
         ids, id_offsets = flat_lists(pa.array([model.encode_word(word) for word in words.take(overlong).to_pylist()]))
         widths = np.ones(len(places), np.int64)
         widths[overlong] = np.diff(id_offsets)
         places, moved = np.repeat(places, widths), offsets_of(widths)
         places[ranges(moved[overlong], widths[overlong])] = len(known.words) + ids.to_numpy()
         offsets = moved[offsets]
-    data, sizes = to_varints(places)
-    return string_array(data, offsets_of(sizes)[offsets]).view(pa.binary())
+    data, byte_offsets = to_varints(places)
+    parts = pa.concat_arrays([rare_words, string_array(data, byte_offsets[offsets])]).view(pa.binary())
+    order = np.insert(np.arange(len(rare)), rare_offsets[:-1], len(rare) + np.arange(len(texts)))
+    return list_array(parts.take(order), rare_offsets + np.arange(len(offsets)))
 
 
 def _assemble(lexicon: Broadcast, drafts: pa.Array, rare_ids: pa.Array) -> pa.Array:

@@ -31,14 +31,10 @@ ID_BITS = 22
 def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
     """Each ``piece`` that merging can produce, with the ``marks`` that it costs at the start of a word."""
     pieces, costs = [], []
-    for piece, number in model.ids.items():
-        steps, parts = model.merge(piece)
-        if parts == [piece]:
-            if steps != sorted(steps):
-                raise ValueError(f"the piece {piece!r} ranks before one of its own parts")
-            merges = [rank << RANK_SHIFT | end << POSITION_SHIFT | length for rank, end, length in steps]
-            pieces.append(piece)
-            costs.append([*merges, CHOSEN | len(piece) << POSITION_SHIFT | number])
+    for piece, steps in model.derivations():
+        merges = [step.rank << RANK_SHIFT | step.end << POSITION_SHIFT | step.length for step in steps]
+        pieces.append(piece)
+        costs.append([*merges, CHOSEN | len(piece) << POSITION_SHIFT | model.ids[piece]])
     return spark.createDataFrame(pa.table({"piece": pieces, "marks": costs}))
 
 

@@ -2,17 +2,14 @@
 
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from cardwarden.llm.texts import string_array, utf8
-
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How a model file spells a space.
@@ -23,11 +20,12 @@ PROBE = " Ｔhe ﬁrst  naïve, unhappiest reader's\n\t1024 tokenizations 🜚 "
 
 
 class Merge(NamedTuple):
-    """The making of a piece of ``length`` characters that ends at ``end``. Merges happen in the order of this tuple."""
+    """Two parts that meet at ``seam`` becoming a piece of ``length`` characters. Merges happen in sorted order."""
 
     rank: int
     end: int
     length: int
+    seam: int
 
 
 @dataclass(frozen=True)
@@ -35,14 +33,13 @@ class PieceModel:
     """A byte-pair model with byte fallback, which puts a space before a text and changes nothing else in it.
 
     ``ids`` and ``ranks`` are by piece, spelled with real spaces; pieces of lower rank are merged first. ``surfaces``
-    has the bytes that each id decodes to. ``can_join`` tells for two bytes whether any piece has them side by side.
+    has the bytes that each id decodes to.
     """
 
     ids: dict[str, int]
     ranks: dict[str, int]
     byte_ids: list[int]
     surfaces: pa.Array
-    can_join: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -58,27 +55,20 @@ class PieceModel:
                 ids[piece], surface = number, piece.encode()
             surfaces.append(surface)
         _, ranks = np.unique([-package.get_score(number) for number in ids.values()], return_inverse=True)
-
-        # The later bytes of a character always stay with the byte before them.
-        can_join = np.zeros((256, 256), bool)
-        can_join[:, 0x80:0xC0] = True
-        can_join[*np.array(list({pair for surface in surfaces for pair in pairwise(surface)})).T] = True
-
         in_byte_order = [number for _, number in sorted(byte_ids.items())]
-        model = cls(ids, dict(zip(ids, ranks.tolist())), in_byte_order, pa.array(surfaces), can_join.ravel())
+        model = cls(ids, dict(zip(ids, ranks.tolist())), in_byte_order, pa.array(surfaces))
         if len(byte_ids) < 256 or model.encode_word(f" {PROBE}") != package.encode(PROBE):
             raise ValueError("only byte-pair models with byte fallback and without normalisation are supported")
         return model
 
-    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of ``texts`` and their offsets by text. A word ends wherever no piece could reach across."""
-        data, bounds = utf8(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
-        codes = np.frombuffer(data, np.uint8)
-        is_cut = np.ones(len(codes) + 1, bool)
-        is_cut[1:-1] = ~self.can_join.take(codes[:-1].astype(np.uint16) << 8 | codes[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return string_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+    def derivations(self) -> Iterator[tuple[str, list[Merge]]]:
+        """Each piece that merging can produce, with the merges that make it. They are the same in every context."""
+        for piece in self.ids:
+            steps, parts = self.merge(piece)
+            if steps != sorted(steps):
+                raise ValueError(f"the piece {piece!r} ranks before one of its own parts")
+            if parts == [piece]:
+                yield piece, steps
 
     def merge(self, word: str) -> tuple[list[Merge], list[str]]:
         """Merge neighbours in ``word``, lowest rank and then leftmost first: the steps, and the parts that remain."""
@@ -98,7 +88,7 @@ class PieceModel:
             if start_of.get(middle) == start and end_of[middle] == end:
                 del start_of[middle], end_of[middle]
                 end_of[start], start_of[end] = end, start
-                steps.append(Merge(rank, end, end - start))
+                steps.append(Merge(rank, end, end - start, middle))
                 consider(start)
                 consider(end)
         return steps, [word[start:end] for start, end in end_of.items()]
