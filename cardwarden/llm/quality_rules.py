@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import sigmoid, struct_array
 from cardwarden.llm.bags import BUCKETS, NgramBags
+from cardwarden.llm.lbfgs import minimize
 from cardwarden.llm.surface import COUNTS, surface_counts
 from cardwarden.llm.texts import Words, per_text, text_of, with_fields
 from cardwarden.llm.training import Sample, draw_sample
 
 CHAR_NGRAMS = range(1, 4)
 
-BATCH_BYTES = 1 << 19
-MIN_STEPS = 40
-LEARNING_RATE = 2.0
-
-# AdaGrad starts as if it had seen this much squared gradient, which keeps the weights of rare n-grams small.
-DAMPING = 1.0
+BATCH_BYTES = 1 << 20
+RIDGE = 0.1
 
 # Every fifth row of the sample is left out of the regression, and serves to calibrate it.
 CALIBRATION_STRIDE = 5
-NEWTON_STEPS = 50
+CALIBRATION_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -45,14 +42,14 @@ class NgramRegression:
 
 
 def train_ngram_regression(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 12 << 20, epochs: int = 5
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_bytes: int = 12 << 20, steps: int = 25
 ) -> NgramRegression:
     """Learn from documents to which ``labels`` gives a ``label``, 1 for good and 0 for bad.
 
     At most ``max_rows`` whole texts of ``max_bytes`` together are collected, and fitting takes about ten times
     their size in memory. Without any usable label every probability is 0.5, so only the fixed limits reject.
     """
-    return fit_ngram_regression(draw_sample(docs, labels, text_of(), max_rows, max_bytes), epochs)
+    return fit_ngram_regression(draw_sample(docs, labels, text_of(), max_rows, max_bytes), steps)
 
 
 def apply_quality_rules(docs: DataFrame, model: NgramRegression, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -75,26 +72,27 @@ def apply_quality_rules(docs: DataFrame, model: NgramRegression, thresholds: Thr
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def fit_ngram_regression(sample: Sample, epochs: int) -> NgramRegression:
-    """Logistic regression by AdaGrad on mini-batches, then Platt scaling on the rows that it has not seen."""
-    weights, offset = np.zeros(BUCKETS, np.float32), sample.prior_logit()
-    batches = [(_bags(Words(batch.values)), batch) for batch in sample.batches(BATCH_BYTES)]
-    if not batches:
-        return NgramRegression(weights, offset)
-    seen_by_bucket, seen_by_offset = np.full(BUCKETS, DAMPING, np.float32), DAMPING
-    for step in range(max(epochs * len(batches), MIN_STEPS)):
-        bags, batch = batches[step % len(batches)]
-        errors = ~_is_left_out(batch) * batch.weights * (sigmoid(bags.times(weights) + offset) - batch.labels)
-        gradient = bags.transposed_times(errors)
-        seen_by_bucket += np.square(gradient)
-        seen_by_offset += errors.sum() ** 2
-        weights -= LEARNING_RATE * gradient / np.sqrt(seen_by_bucket)
-        offset -= LEARNING_RATE * errors.sum() / np.sqrt(seen_by_offset)
-
-    left_out = np.concatenate([_is_left_out(batch) for _, batch in batches])
-    margins = np.concatenate([bags.times(weights) + offset for bags, _ in batches])
-    slope, shift = platt_scaling(margins[left_out], sample.labels[left_out], sample.weights[left_out])
-    return NgramRegression(slope * weights, slope * offset + shift)
+def fit_ngram_regression(sample: Sample, steps: int) -> NgramRegression:
+    """Ridge logistic regression, and then Platt scaling on the rows that it has not seen."""
+    bags = [_bags(Words(batch.values)) for batch in sample.batches(BATCH_BYTES)]
+    if not bags:
+        return NgramRegression(np.zeros(BUCKETS, np.float32), 0.0)
+    batch_starts = np.cumsum([len(batch.labels) for batch in sample.batches(BATCH_BYTES)])[:-1]
+    is_left_out = np.arange(1, len(sample.labels) + 1) % CALIBRATION_STRIDE == 0
+
+    def margins(fitted: np.ndarray) -> np.ndarray:
+        return np.concatenate([batch.times(fitted[:-1]) for batch in bags]) + fitted[-1]
+
+    def penalised_loss(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, errors = _log_loss(margins(fitted), sample.labels, sample.weights * ~is_left_out)
+        gradient = RIDGE * fitted
+        gradient[:-1] += sum(map(NgramBags.transposed_times, bags, np.split(errors, batch_starts)))
+        gradient[-1] += errors.sum()
+        return loss + RIDGE * float(fitted @ fitted) / 2, gradient
+
+    fitted = minimize(penalised_loss, np.zeros(BUCKETS + 1, np.float32), steps)
+    slope, shift = platt_scaling(margins(fitted)[is_left_out], sample.labels[is_left_out], sample.weights[is_left_out])
+    return NgramRegression(slope * fitted[:-1], slope * float(fitted[-1]) + shift)
 
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -103,16 +101,18 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     if not n_good or not n_bad:
         return 1.0, 0.0
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(NEWTON_STEPS):
-        predicted = sigmoid(design @ fitted)
-        curvature = design.T * (weights * (predicted * (1 - predicted) + 1e-3)) @ design
-        fitted -= np.linalg.lstsq(curvature, design.T @ (weights * (predicted - targets)))[0]
-    return float(fitted[0]), float(fitted[1])
+    design = np.column_stack([margins, np.ones(len(margins))])
+
+    def calibration_loss(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, errors = _log_loss(design @ fitted, targets, weights)
+        return loss, errors @ design
+
+    return tuple(minimize(calibration_loss, np.zeros(2), CALIBRATION_STEPS).tolist())
 
 
-def _is_left_out(batch: Sample) -> np.ndarray:
-    return np.arange(1, len(batch.labels) + 1) % CALIBRATION_STRIDE == 0
+def _log_loss(margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weighted cross-entropy, and its derivative by each margin."""
+    return weights @ (np.logaddexp(0, margins) - targets * margins), weights * (sigmoid(margins) - targets)
 
 
 def _bags(words: Words) -> NgramBags:
