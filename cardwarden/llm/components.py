@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.llm.storing import store_aggregate, store_compactly
 from cardwarden.operators.joins import lookup
-from cardwarden.storage.scratch import materialize
 
 FOREST = "node long, parent long"
 
@@ -40,11 +40,11 @@ def components(links: DataFrame) -> DataFrame:
     for round_no in count():
         # Links meet at their greater end, which has at most one from each merge. The root of a huge group gets none.
         gathered = forest.repartition(F.xxhash64("node", F.lit(round_no))).sortWithinPartitions("node")
-        forest = materialize(gathered.mapInArrow(_merge, FOREST))
+        forest = store_compactly(gathered.mapInArrow(_merge, FOREST))
         roles = forest.selectExpr("stack(2, node, parent, false, parent, NULL, true) AS (node, parent, has_child)")
         is_unsettled = F.expr("min(parent) < max(parent) OR (count(parent) > 0 AND any(has_child)) AS is_unsettled")
         nodes = roles.groupBy("node").agg(F.min("parent").alias("component"), is_unsettled)
-        nodes = materialize(nodes.where("component IS NOT NULL"))
+        nodes = store_aggregate(nodes.where("component IS NOT NULL"))
         unsettled = nodes.where("is_unsettled").selectExpr("node AS parent", "component")
         if unsettled.isEmpty():
             return nodes.drop("is_unsettled")

@@ -20,6 +20,7 @@ from cardwarden.llm.arrays import flat_lists
 from cardwarden.llm.components import components
 from cardwarden.llm.sieve import attach, sift
 from cardwarden.llm.sketches import Similarity, are_similar, summarize
+from cardwarden.llm.storing import store_aggregate, store_compactly
 from cardwarden.llm.texts import per_text, text_of, unused_name
 from cardwarden.operators.joins import SALT, find_hot_keys, lookup
 from cardwarden.storage.scratch import materialize, tidy
@@ -49,9 +50,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     linkable = summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _followers(linkable.select("digest", "doc_id"), "digest")
-    copies = materialize(copies.groupBy("doc_id").agg(F.min("partner").alias("partner")))
+    copies = store_aggregate(copies.groupBy("doc_id").agg(F.min("partner").alias("partner")))
     originals = lookup(linkable.select("doc_id", "buckets"), copies.select("doc_id"), ["doc_id"], "left_anti")
-    members = materialize(_followers(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), "bucket"))
+    members = store_compactly(_followers(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), "bucket"))
     groups = _connect(docs, summaries, members, similarity, tile_side)
 
     rows = lookup(summaries.select("doc_id", "n_shingles"), copies, ["doc_id"], "left")
@@ -72,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _followers(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with a smaller ``doc_id``, and the smallest such as their ``partner``."""
     spans = rows.groupBy(key).agg(F.min("doc_id").alias("partner"), F.max("doc_id").alias("last"))
-    shared = materialize(spans.where("partner < last").drop("last"))
+    shared = store_aggregate(spans.where("partner < last").drop("last"))
     return lookup(sift(rows, shared, key), shared, [key]).where("doc_id > partner")
 
 
@@ -80,19 +81,19 @@ def _connect(
     docs: DataFrame, summaries: DataFrame, members: DataFrame, similarity: Similarity, tile_side: int
 ) -> DataFrame:
     """The components that would result from verifying every pair in every bucket."""
-    tested = materialize(members.select(*PAIR).distinct())
+    tested = store_aggregate(members.select(*PAIR).distinct())
     groups = components(_verified(tested, docs, similarity))
     members, quota = members.drop("partner"), FIRST_QUOTA
     while True:
         labelled = lookup(members, groups.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = materialize(_mixed_buckets(labelled, tile_side))
+        mixed = store_aggregate(_mixed_buckets(labelled, tile_side))
         if mixed.isEmpty():
             return groups
         tiles = _tiles(lookup(labelled, mixed, ["bucket"]), summaries, quota).groupBy(*TILE)
-        proposals = materialize(tiles.applyInArrow(lambda tile: _propose(similarity, quota, tile), PROPOSALS))
-        fresh = materialize(proposals.select(*PAIR).distinct().join(tested, PAIR, "left_anti"))
-        links = materialize(_verified(fresh, docs, similarity))
+        proposals = store_compactly(tiles.applyInArrow(lambda tile: _propose(similarity, quota, tile), PROPOSALS))
+        fresh = store_aggregate(proposals.select(*PAIR).join(tested, PAIR, "left_anti").distinct())
+        links = _verified(fresh, docs, similarity)
         if not links.isEmpty():
             groups = components(groups.union(links))
 
@@ -100,7 +101,7 @@ def _connect(
         cut_short = proposals.where("has_more").select("bucket").union(too_many_rows)
         if cut_short.isEmpty():
             return groups
-        members = materialize(lookup(members, cut_short.distinct(), ["bucket"], "left_semi"))
+        members = store_compactly(lookup(members, cut_short.distinct(), ["bucket"], "left_semi"))
         tested, quota = tested.union(fresh), quota * QUOTA_GROWTH
 
 
@@ -112,7 +113,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> Data
         texts = sift(texts, pairs, end).dropDuplicates([end])
         hot = find_hot_keys(pairs, [end])
         rows = hot.spread(rows).join(hot.repeat(texts), [end, SALT]).drop(SALT) if hot else rows.join(texts, end)
-    return rows.where(per_text(partial(are_similar, similarity), "boolean", text_of("partner_text"))).select(*PAIR)
+    is_link = per_text(partial(are_similar, similarity), "boolean", text_of("partner_text"))
+    return store_compactly(rows.where(is_link).select(*PAIR))
 
 
 def _mixed_buckets(labelled: DataFrame, tile_side: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.texts import unused_name
-from cardwarden.operators.joins import join_strategy
+from cardwarden.operators.joins import join_strategy, sized_to_input
 from cardwarden.storage.scratch import is_small, materialize
 
 # The table has at most this many 64-bit words, whatever the size of the data.
@@ -33,7 +33,7 @@ def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 
 def _through_sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word_no, bits = unused_name(rows, "word_no"), unused_name(rows, "bits")
-    words = wanted.groupBy(_word_no(key).alias(word_no)).agg(F.bit_or(_bit(key)).alias(bits))
+    words = sized_to_input(wanted.groupBy(_word_no(key).alias(word_no)).agg(F.bit_or(_bit(key)).alias(bits)))
     is_set = (F.col(word_no) == _word_no(key)) & (F.col(bits).bitwiseAND(_bit(key)) != 0)
     return rows.join(F.broadcast(words), is_set, how)
 
