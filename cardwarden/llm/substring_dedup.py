@@ -36,9 +36,10 @@ from cardwarden.llm.arrays import (
     window_starts,
 )
 from cardwarden.llm.sieve import attach, sift
+from cardwarden.llm.storing import store_aggregate
 from cardwarden.llm.suffix_automaton import SuffixAutomaton
 from cardwarden.llm.texts import Words, chunks, map_chunks, per_text, string_array, unused_name, with_fields
-from cardwarden.operators.joins import join_strategy, lookup, task_count
+from cardwarden.operators.joins import join_strategy, lookup, sized_to_input, task_count
 from cardwarden.storage.scratch import materialize, tidy
 
 # A stretch of a document is known by its doc_id and by its base, the number of words before it. The variant, a hash
@@ -74,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     wholes = docs.select(*identity, F.lit(0).alias("base"), "text").where("doc_id IS NOT NULL")
     with tidy(docs.sparkSession) as keep:
         spans = _repeated_spans(wholes, window, shard_words).groupBy(F.struct("doc_id", "variant").alias(key))
-        spans = keep(spans.agg(F.collect_set(F.struct("base", "n_words")).alias(repeats)))
+        spans = keep(sized_to_input(spans.agg(F.collect_set(F.struct("base", "n_words")).alias(repeats))))
     marked = attach(docs.withColumn(key, F.struct(*identity)), spans, key)
     return with_fields(marked, per_text(_cut, RESULT, F.col(repeats))).drop(key, repeats)
 
@@ -98,10 +99,10 @@ def _routed_passages(stretches: DataFrame, window: int, anchor_words: int) -> Da
             F.max("doc_id").alias("last"),
             F.min_by(F.expr(f"first DIV {SITE_WORDS}"), "doc_id").alias("part"),
         )
-        shared = materialize(owners.where("owner < last").drop("last"))
+        shared = store_aggregate(owners.where("owner < last").drop("last"))
         run = F.expr("struct(first, n_windows, xxhash64(owner, part) AS site, doc_id = owner AS is_reference)")
         runs = lookup(sift(anchors, shared, "anchor"), shared, ["anchor"])
-        runs = keep(runs.groupBy(*STRETCH).agg(F.sort_array(F.collect_set(run)).alias("runs")))
+        runs = keep(sized_to_input(runs.groupBy(*STRETCH).agg(F.sort_array(F.collect_set(run)).alias("runs"))))
     wanted = sift(stretches, runs, "doc_id").join(runs.hint(join_strategy(runs)), STRETCH)
     return materialize(map_chunks(wanted, partial(_passages, window), PASSAGES))
 
@@ -121,7 +122,7 @@ def _stream(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
         return in_order.mapInArrow(partial(_stream_by_shard, window, everywhere), OUTCOMES)
 
     n_lanes = F.ceil(F.sum("n_words") / (SHARDS_PER_LANE * shard_words)).alias("n_lanes")
-    busy = materialize(stream.groupBy("shard").agg(n_lanes).where("n_lanes > 1"))
+    busy = store_aggregate(stream.groupBy("shard").agg(n_lanes).where("n_lanes > 1"))
     copies = lookup(automata, busy, ["shard"], "left").selectExpr(
         "shard AS copied_shard", "explode(sequence(0L, coalesce(n_lanes, 1) - 1)) AS lane", "automaton"
     )
