@@ -5,6 +5,7 @@ bank's wall-clock times, and no result depends on the session's time zone.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -62,7 +63,8 @@ TERMINAL_HISTORY = layout(layout(id=LONG), TERMINAL, effective_from=TIME, effect
 FILE_ORIGIN = layout(batch_dt=DAY, path=TEXT)
 DELIVERED_FILES = layout(path=TEXT, arrived_at=TIME, content=BinaryType())
 QUARANTINE = layout(feed=TEXT, reason=TEXT, batch_dt=DAY, path=TEXT, record=TEXT, row_count=LONG)
-LOADED_FILES = layout(path=TEXT, size_bytes=LONG, commit_no=LONG, batch_dt=DAY)
+REJECTION = layout(reason=TEXT, record=TEXT)
+LEDGER = layout(FILE_ORIGIN, size_bytes=LONG, modified_ns=LONG, status=TEXT, load_no=LONG)
 
 BLACKLIST_FACT = layout(passport_num=TEXT, entry_dt=TIME, batch_dt=DAY)
 CURRENT_TRANSACTIONS = layout(TRANSACTION_BATCHES, first_batch_dt=DAY)
@@ -70,6 +72,7 @@ BLACKLIST_REGISTER = layout(
     passport_num=TEXT, first_entry_dt=TIME, last_entry_dt=TIME, first_batch_dt=DAY, last_batch_dt=DAY
 )
 CARD_USE = layout(card_num=TEXT, trans_date=TIME)
+LISTED_CARD = layout(card_num=TEXT, passport=TEXT, listed_dt=DAY, listed_in=LONG)
 OPERATION = layout(trans_id=TEXT, trans_date=TIME, amt=AMOUNT, card_num=TEXT)
 HOLDER_MART = layout(
     OPERATION,
@@ -83,6 +86,20 @@ HOLDER_MART = layout(
 )
 
 FRAUD_REPORT = layout(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT, report_dt=TIME)
+CITY_HOP = layout(card_num=TEXT, event_dt=TIME, city=TEXT, previous_dt=TIME, previous_city=TEXT)
+FINDING = layout(client_id=TEXT, rule=TEXT, card_num=TEXT, event_dt=TIME)
+RULE_SUMMARY = layout(rule=TEXT, finding_count=LONG, card_count=LONG, first_dt=TIME, last_dt=TIME)
+FRAUD_CASE = layout(
+    client_id=TEXT,
+    fio=TEXT,
+    passport_num=TEXT,
+    phone=TEXT,
+    rule_count=INT,
+    finding_count=LONG,
+    first_dt=TIME,
+    last_dt=TIME,
+    findings=ArrayType(RULE_SUMMARY),
+)
 FRAUD_LABELS = layout(trans_id=TEXT, is_fraud=INT)
 FRAUD_ALERT = layout(
     trans_id=TEXT, event_dt=TIME, card_num=TEXT, amt=AMOUNT, client_id=TEXT, passport=TEXT, phone=TEXT, event_type=TEXT
@@ -101,3 +118,4 @@ TRANSACTIONS_FEED = "transactions"
 TERMINALS_FEED = "terminals"
 BLACKLIST_FEED = "blacklist"
 FEEDS = (TRANSACTIONS_FEED, TERMINALS_FEED, BLACKLIST_FEED)
+FEED_RECORDS = {TRANSACTIONS_FEED: TRANSACTION, TERMINALS_FEED: TERMINAL, BLACKLIST_FEED: LISTING}

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that this run has made itself. The library deletes nothing that lies outside them.
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,24 +47,41 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder. Only ``scratch`` calls this, for intermediate tables that it wrote in the same run."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it is absent."""
     system, location = _resolve(spark, path)
-    system.delete(location, True)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
-def remove_folder_at_exit(spark: SparkSession, path: str) -> None:
-    """Delete a folder when the application ends. Only ``scratch`` calls this, for the folder that it has just made."""
+def claim_if_new(spark: SparkSession, path: str) -> None:
+    """Note, before writing to a folder that does not exist yet, that it is this run's own."""
+    if not exists(spark, path):
+        _own_folders.add(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this run made it or the folder above it, and tell whether it did."""
+    if not {path, path.rpartition("/")[0]} & _own_folders:
+        return False
     system, location = _resolve(spark, path)
-    system.deleteOnExit(location)
+    system.delete(location, True)
+    _own_folders.discard(path)
+    return True
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for ``scan``, including the empty ones that it will skip."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Unless it exists, create a folder that is deleted when the application ends."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        _own_folders.add(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
 
 
 def input_bytes(rows: DataFrame) -> int:

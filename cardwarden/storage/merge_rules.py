@@ -1,7 +1,7 @@
 """How keyed tables reduce several rows of a key to one.
 
-Each rule gives the same answer however its input is ordered or divided, so it can be applied to each run as it is
-stored and again across the runs when they are read.
+Each rule gives the same answer however its input is ordered or divided, so a stored row can stand for all the rows
+that it was reduced from.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,20 @@ def widest_listing(listings: DataFrame) -> DataFrame:
     return listings.groupBy("passport_num").agg(*firsts, *lasts)
 
 
-def earliest_finding(findings: DataFrame) -> DataFrame:
+def first_listing(cards: DataFrame) -> DataFrame:
+    """Per card, its holder's passport with the earliest batch date and micro-batch that listed it."""
+    return cards.groupBy("card_num").agg(*(F.min(name).alias(name) for name in ("passport", "listed_dt", "listed_in")))
+
+
+def earliest_use(uses: DataFrame) -> DataFrame:
+    """Per card, its earliest ``trans_date`` and how many rows are tied at that time."""
+    moments = uses.groupBy("card_num", "trans_date").agg(F.sum("tied_count").alias("tied_count"))
+    return moments.groupBy("card_num").agg(
+        F.min("trans_date").alias("trans_date"), F.min_by("tied_count", "trans_date").alias("tied_count")
+    )
+
+
+def earliest_hit(findings: DataFrame) -> DataFrame:
     """Per passport, its earliest ``event_dt``, the hits tied at that time and all its hits."""
     hit_count = F.sum("hit_count").alias("hit_count")
     moments = findings.groupBy("passport", "event_dt").agg(F.sum("tied_count").alias("tied_count"), hit_count)

@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
-    if not files.exists(spark, folder):
-        files.make_folder(spark, folder)
-        files.remove_folder_at_exit(spark, folder)
+    files.make_temporary_folder(spark, folder)
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back. This cuts their lineage and makes their true size known."""
-    return rows if files.is_plain_scan(rows) else _store(_written.get([]), rows)
+    return rows if files.is_plain_scan(rows) else freeze(rows)
+
+
+def freeze(rows: DataFrame) -> DataFrame:
+    """A stored copy of ``rows``, even of a plain scan, which later changes to their source cannot reach."""
+    return _store(_written.get([]), rows)
 
 
 def _store(written: list[str], rows: DataFrame) -> DataFrame:
@@ -66,7 +70,26 @@ def tidy(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _written.reset(token)
         for path in written:
-            files.remove_folder(spark, path)
+            files.remove_own_folder(spark, path)
+
+
+class KeptUntilChange:
+    """Remembers what ``build`` gave for its latest argument. Its tables outlast ``tidy`` until that changes."""
+
+    def __init__(self, spark: SparkSession, build: Callable[[Any], Any]):
+        self._spark, self._build = spark, build
+        self._results: dict[Any, Any] = {}
+        self._tables: list[str] = []
+
+    def __call__(self, argument: Any) -> Any:
+        if argument not in self._results:
+            self._results.clear()
+            while self._tables:
+                files.remove_own_folder(self._spark, self._tables.pop())
+            apart = copy_context()
+            apart.run(_written.set, self._tables)
+            self._results[argument] = apart.run(self._build, argument)
+        return self._results[argument]
 
 
 def is_small(rows: DataFrame, shares: int = 1) -> bool:

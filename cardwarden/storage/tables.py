@@ -4,10 +4,12 @@
 ``KeyedTable`` takes upserts. Each expects one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,11 @@ from cardwarden.operators.shaping import conform, no_rows, with_defaults
 from cardwarden.schemas import layout
 from cardwarden.session import listing_per_core
 from cardwarden.storage import files
-from cardwarden.storage.scratch import is_small, materialize
+from cardwarden.storage.scratch import is_small, materialize, tidy
 
 IS_REMOVED = "is_removed"
+BUCKET = "bucket"
+NO_DAY = 0
 
 MergeRule = Callable[[DataFrame], DataFrame]
 
@@ -39,9 +43,15 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def ensure(self) -> None:
-        """Create the table, empty and with its layout on record, if it is absent. Stored rows stay."""
+        """Create the table, empty and with its layout on record, if it is absent, and finish a stopped ``delete``."""
         if not self.exists():
             files.write_text(self.spark, f"{self.path}/_schema.json", self.schema.json())
+        elif (survivors := self._survivors.latest()) and survivors.note:
+            self._restore_survivors()
+
+    def revision(self) -> str:
+        """A token that changes before the rows do, by which a summary of the table can tell that it is out of date."""
+        return files.read_text(self.spark, f"{self.path}/_revision")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """All stored rows, or only those in the given ``partitions``, in which case no others are even listed."""
@@ -57,11 +67,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored. Doing it twice doubles them; ``replace_partitions`` does not."""
-        self.ensure()
+        self._begin_change()
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
+        files.claim_if_new(self.spark, self.path)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def reset(self) -> None:
@@ -79,15 +90,43 @@ class Table:
         The old rows stay readable until the new ones have all been written. ``covering`` names partitions that
         must be replaced even if no row falls into them any more.
         """
-        self._swap_in(self._writer(rows), covering)
+        self._begin_change()
+        self._swap(self._writer(rows), covering)
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the content of one partition. They are written without a shuffle."""
         (column,) = self.partition_by
-        self._swap_in(conform(rows.withColumn(column, F.lit(value)), self.schema).write.partitionBy(column), [value])
+        self._begin_change()
+        self._swap(conform(rows.withColumn(column, F.lit(value)), self.schema).write.partitionBy(column), [value])
+
+    def delete(self, keys: DataFrame, partitions: Collection[object]) -> None:
+        """Remove from the given ``partitions`` the rows that match a row of ``keys`` in all its columns.
+
+        Spark swaps partitions one by one, so the other rows are first stored beside the table. If the swap is
+        stopped, the next write takes them from there, and none is lost.
+        """
+        self._begin_change()
+        self._survivors.publish(lookup(self.read(partitions), keys, keys.columns, "left_anti"), note="to-restore")
+        self._restore_survivors(partitions)
+
+    def prune(self) -> list[str]:
+        """As ``VersionedTable.prune``, for the copies that a stopped ``delete`` has left."""
+        return self._survivors.prune()
+
+    @property
+    def _survivors(self) -> "VersionedTable":
+        return VersionedTable(self.spark, f"{self.path}/_survivors", self.schema)
+
+    def _restore_survivors(self, covering: Collection[object] = ()) -> None:
+        self._swap(self._writer(self._survivors.read()), covering)
+        self._survivors.publish(no_rows(self.spark, self.schema))
+        self._survivors.prune()
 
-    def _swap_in(self, writer: DataFrameWriter, covering: Collection[object]) -> None:
+    def _begin_change(self) -> None:
         self.ensure()
+        files.write_text(self.spark, f"{self.path}/_revision", uuid4().hex)
+
+    def _swap(self, writer: DataFrameWriter, covering: Collection[object]) -> None:
         folders = map(self._folder, self._stored_among(covering))
         before = {folder: files.names_in(self.spark, folder) for folder in folders}
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -104,14 +143,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = conform(rows, self.schema)
-        if not self.partition_by:
-            return typed.write
-        # Either way a partition gets a few full files. Rebalancing also splits one that is too large for a task.
-        if is_small(typed):
-            grouped = typed.repartition(task_count(typed), *self.partition_by)
-        else:
-            grouped = typed.hint("rebalance", *self.partition_by)
-        return grouped.write.partitionBy(*self.partition_by)
+        return _by_partition(typed, *self.partition_by) if self.partition_by else typed.write
 
 
 class Version(NamedTuple):
@@ -126,17 +158,21 @@ class VersionedTable:
     """A table whose next state is computed from its current one.
 
     Each state has its own numbered folder and counts once an empty marker file appears in it, so a stop leaves
-    the old state or the new one, never a mix. Older states are kept.
+    the old state or the new one, never a mix. Older states stay until they are pruned.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
 
+    def numbers(self) -> list[int]:
+        """The versions that have a folder, published or not, in order."""
+        folders = (re.fullmatch(r"version=(\d+)", name) for name in files.names_in(self.spark, self.path))
+        return sorted(int(folder[1]) for folder in folders if folder)
+
     def latest(self) -> Version | None:
         """The newest published version, or None."""
-        folders = (re.fullmatch(r"version=(\d+)", name) for name in files.names_in(self.spark, self.path))
-        for number in sorted((int(folder[1]) for folder in folders if folder), reverse=True):
+        for number in reversed(self.numbers()):
             for name in files.names_in(self.spark, self.folder(number)):
                 if name.startswith("_published-"):
                     return Version(number, name.removeprefix("_published-"))
@@ -158,76 +194,127 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder(latest.number))
 
-    def publish(self, rows: DataFrame, note: str = "", number: int | None = None) -> None:
-        """Store ``rows`` as the next version, or as version ``number``, in place of any earlier attempt at it."""
-        folder = self.folder(self.next_number() if number is None else number)
-        conform(rows, self.schema).write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/_published-{note}")
+    def publish(self, rows: DataFrame, note: str = "") -> None:
+        """Store ``rows`` as the next version, in place of any stopped attempt at it."""
+        self.publish_by(conform(rows, self.schema).write.mode("overwrite").parquet, self.next_number(), note)
+
+    def publish_by(self, write: Callable[[str], None], number: int, note: str = "") -> None:
+        """Let ``write`` fill the folder of a version, and then make it count."""
+        files.claim_if_new(self.spark, self.folder(number))
+        write(self.folder(number))
+        files.write_text(self.spark, f"{self.folder(number)}/_published-{note}")
+
+    def prune(self) -> list[str]:
+        """Delete the superseded versions that this run wrote. Returns the folders of the others, which are not needed.
+
+        A DataFrame that was read from a superseded version can no longer be used.
+        """
+        current = self.next_number() - 1
+        superseded = [self.folder(number) for number in self.numbers() if number < current]
+        return [folder for folder in superseded if not files.remove_own_folder(self.spark, folder)]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, where an upsert writes the change and does not touch the stored rows.
+    """A table with one row per non-null key, divided into buckets by ``bucket``, an integer expression of the key.
 
-    Every ``full_every``-th version holds all rows. Those in between hold only what was upserted, and a read merges
-    them into the last full one. Rows of one key are reduced by ``merge_rule``; without one, the newest wins.
+    An upsert writes anew only the buckets that it touches, as a version that also records which version holds each of
+    the others. So a read is a plain scan, and a stop leaves the old state. Rows of one key are reduced by
+    ``merge_rule``; without one, the upserted row wins.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
+    bucket: str
     merge_rule: MergeRule | None = None
-    full_every: int = 16
 
     @property
     def versions(self) -> VersionedTable:
-        """The full and partial versions behind the table."""
-        return VersionedTable(self.spark, self.path, layout(self.schema, **{IS_REMOVED: BooleanType()}))
+        """The numbered upserts behind the table."""
+        return VersionedTable(self.spark, self.path, self.schema)
+
+    def buckets(self) -> dict[int, str]:
+        """The folder, relative to the table's, that holds each bucket with rows."""
+        latest = self.versions.latest()
+        if latest is None:
+            return {}
+        return dict(json.loads(files.read_text(self.spark, f"{self.versions.folder(latest.number)}/_buckets.json")))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current just ``before`` a version."""
-        last = (self.versions.next_number() if before is None else before) - 1
-        if last < 0:
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the keys of ``rows`` fall into."""
+        return {bucket for (bucket,) in rows.select(F.expr(self.bucket)).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or only those in the given ``buckets``."""
+        folders = [f"{self.path}/{at}" for bucket, at in self.buckets().items() if buckets is None or bucket in buckets]
+        if not folders:
             return no_rows(self.spark, self.schema)
-        full = last - last % self.full_every
-        rows = self._live(self._scan([full]))
-        return rows if last == full else self._merged(rows, self._scan(range(full + 1, last + 1)))
+        with listing_per_core(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge ``rows`` into the table, as its next version or as version ``number``.
+    def upsert(self, rows: DataFrame, number: int | None = None, touched: Collection[int] | None = None) -> None:
+        """Merge ``rows`` into the table. A caller that knows which buckets they have ``touched`` saves a pass.
 
-        Without a merge rule there must be one row per key, and a row with ``is_removed`` set deletes its key. A
-        stream passes its micro-batch id as the ``number``, so that a replay takes its own place.
+        Without a merge rule a row with ``is_removed`` set deletes its key, and each key may have one other row. A
+        stream passes its micro-batch id as the version's ``number``, so that a replay changes nothing.
         """
+        if number is not None and number < self.versions.next_number():
+            # A stateful stream commits its state only if the micro-batch is consumed.
+            rows.write.format("noop").mode("append").save()
+            return
+        given = conform(with_defaults(rows, {IS_REMOVED: F.lit(False)}), layout(self.schema, is_removed=BooleanType()))
+        with tidy(self.spark):
+            if touched is None and self.buckets():
+                given = materialize(given)
+                touched = self.buckets_of(given)
+            stored, added = self.read(touched or ()), given.where(f"NOT {IS_REMOVED}").drop(IS_REMOVED)
+            if not self.merge_rule:
+                stored = lookup(stored, given.select(*self.keys), self.keys, "left_anti")
+            untouched = {bucket: at for bucket, at in self.buckets().items() if bucket not in touched}
+            self._publish(stored.unionByName(added), untouched, number)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, reduced by the merge rule, the whole content of the table."""
+        self._publish(conform(rows, self.schema), {})
+
+    def prune(self) -> list[str]:
+        """As ``VersionedTable.prune``. An older version loses only the buckets that a later one has replaced."""
+        live, current, superseded = set(self.buckets().values()), self.versions.next_number() - 1, []
+        for version in (f"version={number}" for number in self.versions.numbers() if number < current):
+            inside = {f"{version}/{name}" for name in self._bucket_names(f"{self.path}/{version}").values()}
+            superseded += sorted(inside - live) if inside & live else [version]
+        folders = (f"{self.path}/{folder}" for folder in superseded)
+        return [folder for folder in folders if not files.remove_own_folder(self.spark, folder)]
+
+    def _publish(self, rows: DataFrame, untouched: dict[int, str], number: int | None = None) -> None:
         number = self.versions.next_number() if number is None else number
-        changes = self._in_version(self.merge_rule(conform(rows, self.schema)) if self.merge_rule else rows, number)
-        if number and number % self.full_every == 0:
-            changes = self._in_version(self._merged(self.read(before=number), materialize(changes)), number)
-        self.versions.publish(changes, number=number)
-
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Lay ``changes`` over ``rows``. If they are few, the rows that they do not touch bypass the shuffle."""
-        if not is_small(changes):
-            return self._reduced(rows, changes)
-        keys = changes.select(*self.keys).distinct()
-        touched, untouched = (lookup(rows, keys, self.keys, how) for how in ("left_semi", "left_anti"))
-        return untouched.unionByName(self._reduced(touched, changes))
-
-    def _reduced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        both = self._in_version(rows, -1).unionByName(changes)
-        if self.merge_rule:
-            return conform(self.merge_rule(both), self.schema)
-        values = [name for name in self.versions.schema.names if name not in self.keys]
-        return self._live(both.groupBy(*self.keys).agg(*(F.max_by(name, "version").alias(name) for name in values)))
-
-    def _in_version(self, rows: DataFrame, number: int) -> DataFrame:
-        flagged = with_defaults(rows, {IS_REMOVED: F.lit(False)})
-        return conform(flagged, self.versions.schema).withColumn("version", F.lit(number))
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {IS_REMOVED}").selectExpr(*self.schema.names)
-
-    def _scan(self, numbers: Collection[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.versions.schema).option("basePath", self.path)
-        return reader.parquet(*map(self.versions.folder, numbers))
+        merged = conform(self.merge_rule(rows), self.schema) if self.merge_rule else rows
+
+        def write(folder: str) -> None:
+            _by_partition(merged.withColumn(BUCKET, F.expr(self.bucket)), BUCKET).mode("overwrite").parquet(folder)
+            written = {bucket: f"version={number}/{name}" for bucket, name in self._bucket_names(folder).items()}
+            files.write_text(self.spark, f"{folder}/_buckets.json", json.dumps(sorted((untouched | written).items())))
+
+        self.versions.publish_by(write, number)
+
+    def _bucket_names(self, folder: str) -> dict[int, str]:
+        names = (name for name in files.names_in(self.spark, folder) if name.startswith(f"{BUCKET}="))
+        return {int(name.removeprefix(f"{BUCKET}=")): name for name in names}
+
+
+def hash_bucket(key: str, count: int = 16) -> str:
+    """The bucket expression that deals a key into ``count`` buckets. A large bucket is written as many files."""
+    return f"pmod(xxhash64({key}), {count})"
+
+
+def day_bucket(time: str) -> str:
+    """The bucket expression that numbers a time's day as ``date.toordinal`` does, with ``NO_DAY`` for null."""
+    return f"coalesce(datediff(CAST({time} AS date), DATE '0001-01-01') + 1, {NO_DAY})"
+
+
+def _by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """Either way a partition gets a few full files. Rebalancing also splits one that is too large for a task."""
+    grouped = rows.repartition(task_count(rows), *columns) if is_small(rows) else rows.hint("rebalance", *columns)
+    return grouped.write.partitionBy(*columns).option("partitionOverwriteMode", "static")

@@ -1,15 +1,19 @@
 """The warehouse: every table that the jobs keep, each in a folder of its own name under one root."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from cardwarden import schemas
 from cardwarden.operators.bloom import BLOOM_FILTER
 from cardwarden.schemas import DAY, LONG, TEXT, layout
+from cardwarden.screening.bursts import RUN_BUCKET
 from cardwarden.screening.holders import Bank
-from cardwarden.storage.merge_rules import earliest_finding, latest_delivery, widest_listing
+from cardwarden.storage import merge_rules
+from cardwarden.storage.notes import Note
 from cardwarden.storage.scratch import scratch_path
-from cardwarden.storage.tables import KeyedTable, MergeRule, Table, VersionedTable
+from cardwarden.storage.tables import KeyedTable, MergeRule, Table, VersionedTable, day_bucket, hash_bucket
 
 
 class Warehouse:
@@ -26,59 +30,93 @@ class Warehouse:
         self.accounts = self.table("dim_accounts", schemas.ACCOUNTS)
         self.clients = self.table("dim_clients", schemas.CLIENTS)
 
-        # Staging, by feed: the records of the files last read.
+        # Staging, by feed: the records of the files last read, and with a reason what was rejected from them.
         self.staging = {
-            feed: self.table(f"stg_{feed}", layout(record, schemas.FILE_ORIGIN))
-            for feed, record in zip(schemas.FEEDS, (schemas.TRANSACTION, schemas.TERMINAL, schemas.LISTING))
+            feed: self.table(f"stg_{feed}", layout(record, schemas.FILE_ORIGIN, schemas.REJECTION))
+            for feed, record in schemas.FEED_RECORDS.items()
         }
 
-        # Facts, by the batch that delivered them.
-        self.transactions = self.table("fact_transactions", schemas.TRANSACTION_BATCHES, "batch_dt")
-        self.blacklist = self.table("fact_blacklist", schemas.BLACKLIST_FACT, "batch_dt")
-        self.terminal_snapshots = self.table("fact_terminal_snapshots", schemas.TERMINAL_SNAPSHOTS, "snapshot_dt")
+        # Facts, by the batch that delivered them. A row's path names its file, and is null if the row was imported.
+        self.transactions = self.table("fact_transactions", layout(schemas.TRANSACTION_BATCHES, path=TEXT), "batch_dt")
+        self.blacklist = self.table("fact_blacklist", layout(schemas.BLACKLIST_FACT, path=TEXT), "batch_dt")
+        self.terminal_snapshots = self.table(
+            "fact_terminal_snapshots", layout(schemas.TERMINAL, schemas.FILE_ORIGIN), "batch_dt"
+        )
+        self.facts = dict(zip(schemas.FEEDS, (self.transactions, self.terminal_snapshots, self.blacklist)))
 
-        # Each version's note is the date of the last snapshot merged into it.
+        # Each version's note tells which snapshots are merged into it.
         self.terminal_history = self.versioned_table("dim_terminal_history", schemas.TERMINAL_HISTORY)
 
-        # One current row per business key.
+        # One current row per business key. Ids that differ only in their last digits share a bucket, so that a
+        # batch of consecutive ids touches few.
         self.current_transactions = self.keyed_table(
-            "current_transactions", schemas.CURRENT_TRANSACTIONS, "trans_id", rule=latest_delivery
+            "current_transactions",
+            schemas.CURRENT_TRANSACTIONS,
+            ["trans_id"],
+            hash_bucket("left(trans_id, length(trans_id) - 4)", 1024),
+            merge_rules.latest_delivery,
         )
         self.blacklist_register = self.keyed_table(
-            "blacklist_register", schemas.BLACKLIST_REGISTER, "passport_num", rule=widest_listing
+            "blacklist_register",
+            schemas.BLACKLIST_REGISTER,
+            ["passport_num"],
+            hash_bucket("passport_num"),
+            merge_rules.widest_listing,
         )
 
         # Published results.
         self.fraud_report = self.table("fraud_report", layout(schemas.FRAUD_REPORT, business_dt=DAY), "business_dt")
+        self.city_hops = self.versioned_table("city_hops", schemas.CITY_HOP)
+        self.case_findings = self.versioned_table("case_findings", schemas.FINDING)
+        self.fraud_cases = self.versioned_table("fraud_cases", schemas.FRAUD_CASE)
         self.holder_mart = self.table("transaction_holder_mart", schemas.HOLDER_MART, "batch_dt")
         self.blacklist_filter = self.versioned_table("blacklist_filter", BLOOM_FILTER)
 
-        # Bookkeeping: input set aside, files loaded, and the few transactions that can ever enter a report.
+        # Bookkeeping: input set aside, each feed's files, and the few transactions that can ever enter a report.
         self.quarantine = self.table("quarantine", layout(schemas.QUARANTINE, load_id=TEXT), "load_id")
-        self.loaded_files = self.table("loaded_files", schemas.LOADED_FILES, "batch_dt")
+        self.ledgers = {
+            feed: self.keyed_table(f"ledger_{feed}", schemas.LEDGER, ["path"], day_bucket("batch_dt"))
+            for feed in schemas.FEEDS
+        }
         self.first_card_uses = self.table("first_card_uses", layout(schemas.CARD_USE, batch_dt=DAY), "batch_dt")
 
-        # The weights of the fraud score. Each version's note is the date before which it was trained.
+        # The fraud score: its weights, noted with the date before which it was trained, and the cards as it saw them.
         self.fraud_model = self.versioned_table("fraud_model", layout(feature=TEXT, weight=DoubleType()))
+        self.card_profiles = self.versioned_table(
+            "card_profiles", layout(card_num=TEXT, card_operations=LONG, card_hours=LONG, card_log_amt=DoubleType())
+        )
 
-        # What streams append. Each micro-batch has partitions of its own, which a replay of it replaces.
-        self.streamed = {
-            feed: self._stream_table(f"streamed_{feed}", staging.schema, "batch_dt")
-            for feed, staging in self.staging.items()
-        }
-        self.streamed_first_uses = self._stream_table("streamed_first_card_uses", schemas.CARD_USE)
+        # What monitors append. Each micro-batch has partitions of its own, which a replay of it replaces.
         self.distinct_transactions = self._stream_table("distinct_transactions", schemas.TRANSACTION)
         self.fraud_alerts = self._stream_table("fraud_alerts", schemas.FRAUD_ALERT)
-        self.seen_operations = self._stream_table("seen_operations", layout(schemas.OPERATION, batch_dt=DAY))
-        self.seen_listings = self._stream_table("seen_listings", layout(passport=TEXT, listed_dt=DAY))
+        self.seen_operations = self._stream_table(
+            "seen_operations", layout(schemas.OPERATION, batch_dt=DAY, card_bucket=LONG), "card_bucket"
+        )
         self.blacklist_matches = self._stream_table("blacklist_matches", schemas.BLACKLIST_MATCH)
 
         # What streams keep up to date.
+        self.listed_cards = self.keyed_table(
+            "listed_cards", schemas.LISTED_CARD, ["card_num"], hash_bucket("card_num"), merge_rules.first_listing
+        )
+        self.earliest_card_uses = self.keyed_table(
+            "earliest_card_uses",
+            layout(schemas.CARD_USE, tied_count=LONG),
+            ["card_num"],
+            hash_bucket("card_num"),
+            merge_rules.earliest_use,
+        )
+        self.listed_passports = self.keyed_table(
+            "listed_passports", layout(passport_num=TEXT), ["passport_num"], hash_bucket("passport_num")
+        )
         self.account_findings = self.keyed_table(
-            "account_findings", schemas.ACCOUNT_FINDING, "passport", rule=earliest_finding
+            "account_findings", schemas.ACCOUNT_FINDING, ["passport"], hash_bucket("passport"), merge_rules.earliest_hit
+        )
+        self.hourly_totals = self.keyed_table(
+            "hourly_totals", schemas.HOURLY_TOTALS, ["terminal", "hour_start"], day_bucket("hour_start")
+        )
+        self.reject_runs = self.keyed_table(
+            "reject_runs", schemas.REJECT_RUN, ["card_num", "first_dt", "last_dt"], RUN_BUCKET
         )
-        self.hourly_totals = self.keyed_table("hourly_totals", schemas.HOURLY_TOTALS, "terminal", "hour_start")
-        self.reject_runs = self.keyed_table("reject_runs", schemas.REJECT_RUN, "card_num", "first_dt")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -93,9 +131,16 @@ class Warehouse:
         """Declare a table that is replaced whole and atomically."""
         return self.tables.setdefault(name, VersionedTable(self.spark, f"{self.root}/{name}", schema))
 
-    def keyed_table(self, name: str, schema: StructType, *keys: str, rule: MergeRule | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType, keys: Sequence[str], bucket: str, rule: MergeRule | None = None
+    ) -> KeyedTable:
         """Declare a table that takes upserts."""
-        return self.tables.setdefault(name, KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, rule))
+        table = KeyedTable(self.spark, f"{self.root}/{name}", schema, tuple(keys), bucket, rule)
+        return self.tables.setdefault(name, table)
+
+    def note(self, name: str) -> Note:
+        """A small record of how far a job has come."""
+        return Note(self.spark, f"{self.root}/notes/{name}")
 
     def bank(self) -> Bank:
         """The stored cards, accounts and clients."""

@@ -43,13 +43,18 @@ def at_both_sizes(request, spark):
 
 
 @pytest.fixture(scope="session")
-def small_extract():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_extract():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_extract(test_data):
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_extract(test_data):
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

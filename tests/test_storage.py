@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from cardwarden import schemas
 from cardwarden.jobs import facts
 from cardwarden.jobs.dimensions import load_dimension, refresh_dimensions
+from cardwarden.jobs.staging import reset_staging
+from cardwarden.jobs.upkeep import clean_up, stored_row_count
 from cardwarden.operators.constraints import DuplicateKeyError
 from cardwarden.schemas import INT, TEXT, layout
 from cardwarden.screening.holders import Bank
 from cardwarden.session import run_together
+from cardwarden.storage import files
+from cardwarden.storage.notes import Note
 from cardwarden.storage.scratch import materialize, scratch_path, shared_folder, tidy
-from cardwarden.storage.tables import KeyedTable
-from tests.support.frames import bag, day, frame, values
+from cardwarden.storage.tables import KeyedTable, hash_bucket
+from tests.support.faults import Stopped, stop_at
+from tests.support.frames import bag, day, frame, physical_plan, values
 
 PAIRS = layout(key=TEXT, value=INT)
 
@@ -52,9 +58,9 @@ def test_a_stopped_batch_load_can_be_run_again(spark, warehouse):
     facts.load_transaction_batches(warehouse, batches)
     with pytest.raises(PySparkException):
         facts.load_transaction_batches(warehouse, failing(batches, "trans_id"))
-    assert bag(warehouse.transactions.read()) == bag(batches)
+    assert bag(warehouse.transactions.read().drop("path")) == bag(batches)
     facts.load_transaction_batches(warehouse, batches)
-    assert bag(warehouse.transactions.read()) == bag(batches)
+    assert bag(warehouse.transactions.read().drop("path")) == bag(batches)
 
 
 def test_a_version_counts_only_once_published(spark, warehouse):
@@ -67,7 +73,7 @@ def test_a_version_counts_only_once_published(spark, warehouse):
 
 
 def test_keyed_table_follows_upserts_removals_and_replays(spark, tmp_path, at_both_sizes):
-    table, expected = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), full_every=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), "ascii(key) % 3"), {}
     steps = [{"a": 0, "b": 0, "c": 0}, {"a": 1, "b": None}, {"b": 2, "d": 2}, {"c": None, "a": 3}, {}, {"d": None}]
     for number, step in enumerate(steps):
         rows = [(key, value, value is None) for key, value in step.items()]
@@ -78,16 +84,62 @@ def test_keyed_table_follows_upserts_removals_and_replays(spark, tmp_path, at_bo
         assert bag(table.read()) == bag(expected.items())
 
 
-def test_a_merge_rule_counts_every_run_once_across_full_versions(spark, tmp_path):
+def test_a_merge_rule_counts_every_run_once(spark, tmp_path):
     def total(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
-    table = KeyedTable(spark, str(tmp_path / "totals"), PAIRS, ("key",), total, full_every=2)
+    table = KeyedTable(spark, str(tmp_path / "totals"), PAIRS, ("key",), hash_bucket("key", 2), total)
     for number in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, PAIRS, [("all", 1), ("all", 1), (str(number), 1)]), number)
     assert bag(table.read()) == bag([("all", 8), ("0", 1), ("1", 1), ("2", 1), ("3", 1)])
 
 
+def test_an_upsert_rewrites_only_its_buckets_and_pruning_spares_the_others(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), "ascii(key)")
+    for rows in ([("a", 0), ("b", 0)], [("a", 1)], [("a", 2), ("c", 2)]):
+        table.upsert(frame(spark, PAIRS, rows))
+    assert table.buckets() == {97: "version=2/bucket=97", 98: "version=0/bucket=98", 99: "version=2/bucket=99"}
+    assert "Exchange" not in physical_plan(table.read())
+    assert stored_row_count(table) == 5 and table.prune() == table.prune() == [] and stored_row_count(table) == 3
+    table.upsert(frame(spark, PAIRS, [("c", 3)]))
+    assert bag(table.read()) == bag([("a", 2), ("b", 0), ("c", 3)])
+
+
+def test_clean_up_survives_a_stop_and_only_lists_what_earlier_runs_left(spark, warehouse):
+    table = warehouse.versioned_table("pairs", PAIRS)
+    with patch("cardwarden.storage.files._own_folders", set()):
+        table.publish(frame(spark, PAIRS, [("from an earlier run", 0)]))
+    for value in (1, 2, 3):
+        table.publish(frame(spark, PAIRS, [("a", value)]))
+    reset_staging(warehouse)
+    with stop_at("cardwarden.storage.files.remove_own_folder", lambda _, path: path == table.folder(2)):
+        with pytest.raises(Stopped):
+            clean_up(warehouse)
+    assert bag(table.read()) == bag([("a", 3)])
+    assert clean_up(warehouse) == clean_up(warehouse) == [table.folder(0)]
+    assert table.numbers() == [0, 3] and not any(staging.exists() for staging in warehouse.staging.values())
+
+
+def test_a_delete_that_is_stopped_while_swapping_loses_no_other_row(spark, warehouse):
+    table = warehouse.table("pairs", PAIRS, "key")
+    table.append(frame(spark, PAIRS, [("a", 1), ("a", 2), ("a", None), ("b", 2), ("c", 2)]))
+    twos = frame(spark, "value int", [(2,)])
+    with stop_at("cardwarden.storage.tables.Table._swap", lambda *_: True), pytest.raises(Stopped):
+        table.delete(twos, ["a", "b"])
+    # The worst moment: Spark has emptied a partition and not yet moved the new files in.
+    twos.limit(0).write.mode("overwrite").parquet(f"{table.path}/key=a")
+    table.delete(twos, ["a", "b"])
+    assert bag(table.read()) == bag([("a", 1), ("a", None), ("c", 2)])
+
+
+def test_a_note_that_is_cut_off_keeps_its_previous_value(spark, tmp_path):
+    note = Note(spark, str(tmp_path / "note"))
+    assert note.read() is None
+    note.write(["first"])
+    files.write_text(spark, f"{note.path}.0.json", '[2, ["sec')
+    assert note.read() == ["first"]
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_runs(spark, warehouse):
     def batch(date, *rows):
         staged = [{"trans_id": key, "amt": amount, "batch_dt": day(date)} for key, amount in rows]
