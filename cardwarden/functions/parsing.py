@@ -8,8 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from cardwarden.functions.times import instant
+from cardwarden.functions.times import instant, seconds
 from cardwarden.schemas import AMOUNT, TIME
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -52,6 +53,18 @@ def parse_amount(text: Column) -> Column:
     return F.when(_is(text, _AMOUNT), F.replace(text, F.lit(","), F.lit(".")).try_cast(AMOUNT))
 
 
+def parse_as(text: Column, kind: DataType) -> Column:
+    """Delivered text as a load reads it into a column of type ``kind``."""
+    return parse_time(text) if kind == TIME else parse_amount(text) if kind == AMOUNT else text.try_cast(kind)
+
+
+def parse_iso_time(text: Column) -> Column:
+    """A spreadsheet's ISO date cell as a wall-clock time, to the nearest second."""
+    fraction = F.regexp_extract(text, r"\.(\d)", 1)
+    whole = F.regexp_replace(text, r"\.\d+", "").try_cast(TIME)
+    return F.when(text.rlike(rf"\A{_DAY}"), F.when(fraction >= "5", whole + seconds(1)).otherwise(whole))
+
+
 def parse_date_serial(text: Column, counts_from_1904: Column) -> Column:
     """A spreadsheet's fractional day count as a time, to the nearest second; null outside the calendar."""
     serial = text.try_cast("double")

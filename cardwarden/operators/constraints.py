@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cardwarden.functions.parsing import parse_as
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 
@@ -63,8 +64,8 @@ def width_violations(rows: DataFrame, default_width: int, widths: Mapping[str, i
 
 
 def type_violations(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Values of ``raw`` that cannot be cast to their type in ``schema``, per ``column_name`` and ``raw_value``."""
-    misfits = {f.name: F.isnotnull(f.name) & F.col(f.name).try_cast(f.dataType).isNull() for f in schema}
+    """Values of ``raw`` that a load into ``schema`` would turn into null, per ``column_name`` and ``raw_value``."""
+    misfits = {f.name: F.isnotnull(f.name) & parse_as(F.col(f.name), f.dataType).isNull() for f in schema}
     return _offending_values(raw, misfits)
 
 

@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import parse_amount, parse_time, split_fields, unquote
+from cardwarden.functions.parsing import parse_amount, parse_as, parse_time, split_fields, unquote
+from cardwarden.operators.constraints import type_violations
 from cardwarden.schemas import TEXT_WIDTH, TRANSACTION, TRANSACTIONS_FEED
-from cardwarden.sources.feed import FeedRead, set_aside
 from cardwarden.sources.landing import Landing
 
 FIELDS = TRANSACTION.names
 SEPARATOR = ";"
 
 
-def read_transactions(landing: Landing) -> FeedRead:
-    """The records of all transaction files, with fields bound by position.
+def read_transactions(landing: Landing) -> DataFrame:
+    """The records and rejects of all transaction files, with fields bound by position.
 
     Missing, empty and malformed fields are null. A line with too many fields cannot be aligned with the
     layout, so it is rejected whole.
     """
-    lines = _split_lines(landing)
-    # Counting separators is far cheaper than splitting, and settles nearly every line.
-    few_separators = F.substring_index("line", SEPARATOR, len(FIELDS)) == F.col("line")
-    is_record = few_separators | (F.col("field_count") <= len(FIELDS))
-    typed = {"trans_date": parse_time(F.col("trans_date")), "amt": parse_amount(F.col("amt"))}
-    return FeedRead(
-        records=lines.where(is_record).withColumns(typed).selectExpr(*FIELDS, "batch_dt", "path"),
-        rejects=set_aside(lines.where(~is_record), TRANSACTIONS_FEED, "too_many_fields", F.col("line")),
-    )
+    typed = (parse_as(F.col(field.name), field.dataType).alias(field.name) for field in TRANSACTION)
+    is_rejected = F.col("field_count") > len(FIELDS)
+    reason, record = F.when(is_rejected, "too_many_fields"), F.when(is_rejected, F.col("line"))
+    return _split_lines(landing).select(*typed, "batch_dt", "path", reason.alias("reason"), record.alias("record"))
+
+
+def malformed_values(landing: Landing) -> DataFrame:
+    """Each time or amount that a load turns into null, per ``column_name`` and ``raw_value``, with its count."""
+    return type_violations(_split_lines(landing).where(F.col("field_count") <= len(FIELDS)), TRANSACTION)
 
 
 def transaction_file_violations(landing: Landing) -> DataFrame:
@@ -45,7 +45,7 @@ def transaction_file_violations(landing: Landing) -> DataFrame:
     per_field = ", ".join(f"if({test}, {finding(name, problem)}, NULL)" for name, (test, problem) in problems.items())
     findings = f"if(field_count = {len(FIELDS)}, array({per_field}), array({finding('line', 'field_count')}))"
     return (
-        _split_lines(landing)
+        _split_lines(landing, numbered=True)
         .withColumns({"parsed_time": parse_time(F.col("trans_date")), "parsed_amount": parse_amount(F.col("amt"))})
         .selectExpr("path", "line_no", f"explode({findings}) AS finding")
         .where("finding IS NOT NULL")
@@ -53,9 +53,9 @@ def transaction_file_violations(landing: Landing) -> DataFrame:
     )
 
 
-def _split_lines(landing: Landing) -> DataFrame:
+def _split_lines(landing: Landing, numbered: bool = False) -> DataFrame:
     """The non-empty lines after each header, with their ``field_count`` and each field's text."""
-    body = landing.of_feed(TRANSACTIONS_FEED).lines().where("line_no > 1 AND line != ''")
+    body = landing.of_feed(TRANSACTIONS_FEED).lines(numbered).where("NOT is_first AND line != ''")
     split = body.withColumn("fields", split_fields(F.col("line"), SEPARATOR))
     by_position = (f"get(fields, {place}) AS {name}" for place, name in enumerate(FIELDS))
     named = split.selectExpr(*body.columns, "size(fields) AS field_count", *by_position)

@@ -1,11 +1,14 @@
 """A folder of Parquet extracts from the bank's systems, one ``<name>.parquet`` per table."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden import schemas
 from cardwarden.screening.holders import Bank
+from cardwarden.storage.tables import Table, VersionedTable
+from cardwarden.storage.warehouse import Warehouse
 
 TABLES = {
     "bank_cards": schemas.CARDS,
@@ -22,13 +25,16 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Extract:
-    """Typed readers for the tables in ``folder``."""
+    """Typed readers for the tables in ``folder``, which may also be the root of a warehouse."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """One of ``TABLES``. The schema is declared, so no job runs to infer it."""
+        if stored := self._warehouse_tables.get(name):
+            renamed = {"batch_dt": "snapshot_dt"} if name == "terminal_snapshots" else {}
+            return stored.read().withColumnsRenamed(renamed).select(*TABLES[name].names)
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def bank(self) -> Bank:
@@ -62,3 +68,18 @@ class Extract:
     def fraud_labels(self) -> DataFrame:
         """Investigators' verdicts on some transactions."""
         return self.table("fraud_labels")
+
+    @cached_property
+    def _warehouse_tables(self) -> dict[str, Table | VersionedTable]:
+        warehouse = Warehouse(self.spark, self.folder)
+        if not warehouse.transactions.exists():
+            return {}
+        return {
+            "bank_cards": warehouse.cards,
+            "bank_accounts": warehouse.accounts,
+            "bank_clients": warehouse.clients,
+            "card_transactions": warehouse.transactions,
+            "passport_blacklist": warehouse.blacklist,
+            "terminal_snapshots": warehouse.terminal_snapshots,
+            "terminal_history": warehouse.terminal_history,
+        }

@@ -1,19 +1,24 @@
-"""The outcome of reading one feed's files."""
+"""What reading a feed's files gives.
 
-from typing import NamedTuple
+A reader returns one DataFrame, so that every file is read once. A row has its ``batch_dt`` and ``path``, and is
+either a typed record or, if it has a ``reason``, something rejected, whose text is in ``record``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.shaping import conform, with_defaults
-from cardwarden.schemas import QUARANTINE
+from cardwarden.schemas import QUARANTINE, REJECTION
 
 
-class FeedRead(NamedTuple):
-    """Typed ``records`` with their ``batch_dt`` and ``path``, and the ``rejects`` in the quarantine's layout."""
+def records_in(read: DataFrame) -> DataFrame:
+    """The typed records among a reader's rows."""
+    return read.where("reason IS NULL").drop(*REJECTION.names)
 
-    records: DataFrame
-    rejects: DataFrame
+
+def rejects_in(read: DataFrame, feed: str) -> DataFrame:
+    """What a reader has rejected, in the quarantine's layout."""
+    return set_aside(read.where("reason IS NOT NULL"), feed, F.col("reason"), F.col("record"))
 
 
 def set_aside(rows: DataFrame, feed: str | Column, reason: str | Column, record: Column | None = None) -> DataFrame:

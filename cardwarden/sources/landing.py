@@ -1,108 +1,120 @@
 """The drop folder into which offices deliver their files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import urlsplit
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwarden.functions.filenames import BATCH_DATE_FORMAT, relative_path
-from cardwarden.operators.joins import lookup, shuffle_partitions
-from cardwarden.session import listing_per_core
+from cardwarden.functions.filenames import BATCH_DATE_FORMAT
+from cardwarden.operators.joins import task_count
+from cardwarden.sources import folder_tasks
+from cardwarden.sources.folder_tasks import ENTRIES, Batches, list_folders, move_files, read_blocks, read_files
 from cardwarden.sources.manifest import route_files
-from cardwarden.storage import files
+from cardwarden.storage.files import qualified
 from cardwarden.storage.scratch import materialize
 
-# A text file up to this size is read by one task. A larger one is split among several.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A text file is read in blocks of this size, which different tasks may take.
+BLOCK_BYTES = 16 * 1024 * 1024
+
+# These functions travel with their tasks, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(folder_tasks)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The files under ``root``, at any depth, as they were listed when the folder was opened.
+    """The files under ``root``, at any depth and of any name, as they were listed when the folder was opened.
 
-    Every file has a ``path`` relative to the root, a ``file_name``, a ``feed`` and a ``batch_dt``. These come
-    from file metadata, so a condition on them keeps Spark from opening the other files at all. As everywhere
-    in Spark, names that start with ``.`` or ``_`` are invisible; use them for uploads in progress.
+    ``files`` has a row for each: its ``path`` relative to the root, ``size_bytes``, ``modified_ns``, ``file_name``,
+    ``feed`` and ``batch_dt``. The executors make that table and open only the files that are left in it. An upload
+    in progress must have a name that belongs to no feed, such as ``upload-1.tmp``.
     """
 
     root: str
-    scan: DataFrame
-    selection: Column
-    date_format: str = BATCH_DATE_FORMAT
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    files: DataFrame
+    block_bytes: int = BLOCK_BYTES
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        root: str,
-        date_format: str = BATCH_DATE_FORMAT,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        cls, spark: SparkSession, root: str, date_format: str = BATCH_DATE_FORMAT, block_bytes: int = BLOCK_BYTES
     ) -> "Landing":
-        """List the folder once, for all feeds."""
-        with listing_per_core(spark):
-            scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        return cls(files.qualified(spark, root), scan, F.lit(True), date_format, whole_file_bytes)
+        """List the folder once, for all feeds. The folders directly in it are shared out among the tasks."""
+        root = qualified(spark, root)
+        whole = spark.range(1, numPartitions=1).selectExpr(
+            "'' AS path", "true AS is_folder", "id AS size_bytes", "id AS modified_ns"
+        )
+        top = whole.mapInArrow(partial(list_folders, root, False), ENTRIES).repartition(task_count(whole), "path")
+        listing = materialize(top.mapInArrow(partial(list_folders, root, True), ENTRIES).drop("is_folder"))
+        return cls(root, route_files(listing, date_format), block_bytes)
 
-    def where(self, condition: Column) -> "Landing":
-        """The files that also satisfy a ``condition`` on ``path``, ``file_name``, ``feed`` or ``batch_dt``."""
-        return replace(self, selection=self.selection & condition)
+    def where(self, condition: Column | str) -> "Landing":
+        """The files that satisfy a ``condition``."""
+        return self.only(self.files.where(condition))
 
     def of_feed(self, feed: str) -> "Landing":
         """The files of one feed."""
         return self.where(F.col("feed") == feed)
 
-    def only(self, paths: Sequence[str]) -> "Landing":
-        """The files at the given relative paths."""
-        literals = ", ".join(f"X'{path.encode().hex()}'" for path in paths)
-        return self.where(F.expr(f"binary(path) IN ({literals})") if paths else F.lit(False))
-
-    def names(self) -> DataFrame:
-        """One row per file, from the listing alone."""
-        return self._routed(files.listed_files(self.scan))
-
-    def manifest(self) -> DataFrame:
-        """One row per file, with its ``size_bytes``."""
-        # Spark plans tasks by the files' bytes, although none are read here.
-        sizes = self.contents().select("path", "size_bytes").coalesce(shuffle_partitions(self.scan))
-        return self.names().join(sizes, "path", "left").fillna({"size_bytes": 0})
-
-    def contents(self) -> DataFrame:
-        """One row per non-empty file, with its ``size_bytes`` and ``content``."""
-        sized = self.scan.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size_bytes", "content")
-        return self._routed(sized)
-
-    def lines(self) -> DataFrame:
-        """Every ``line`` of the files, read as UTF-8 and without its LF or CRLF, with its ``line_no`` from 1."""
-        contents = self.contents()
-        is_large = F.col("size_bytes") > self.whole_file_bytes
-        split = F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("place", "line")
-        numbered = (
-            contents.where(~is_large)
-            .select("path", "batch_dt", split)
-            .selectExpr("path", "batch_dt", "place + 1L AS line_no", "line")
+    def only(self, files: DataFrame) -> "Landing":
+        """The folder with just some of the rows of its ``files``."""
+        return replace(self, files=files)
+
+    def map_contents(self, decode: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        """What ``decode`` makes of each file's ``path``, ``batch_dt`` and ``content``, in the task that reads it."""
+        read = partial(read_files, self.root)
+        spread = self.files.select("path", "batch_dt").repartition(task_count(self.files), "path")
+        return spread.mapInArrow(lambda batches: decode(read(batches)), schema)
+
+    def digests(self) -> DataFrame:
+        """Each file's ``path`` and the ``content_sha256`` of its bytes."""
+        contents = self.map_contents(iter, "path string, batch_dt date, content binary")
+        return contents.select("path", F.sha2("content", 256).alias("content_sha256"))
+
+    def lines(self, numbered: bool = False) -> DataFrame:
+        """Every ``line`` of the files, read as UTF-8 and without its LF or CRLF, and whether it ``is_first``.
+
+        To be ``numbered``, with a ``line_no`` from 1, a file of several blocks has to be read twice.
+        """
+        starts = f"explode(sequence(0L, size_bytes - 1, {self.block_bytes})) AS start"
+        blocks = self.files.where("size_bytes > 0").selectExpr("path", "batch_dt", "size_bytes", starts)
+        blocks = blocks.withColumn("end", F.least(F.col("start") + self.block_bytes, "size_bytes"))
+        if numbered:
+            blocks = blocks.join(self._lines_before(blocks), ["path", "start"], "left")
+        return (
+            self._read(blocks)
+            .select(*blocks.columns, F.posexplode("lines").alias("place", "line"))
+            .selectExpr(
+                "path",
+                "batch_dt",
+                r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
+                "start = 0 AND place = 0 AS is_first",
+                *["coalesce(lines_before, 0) + place + 1 AS line_no"] * numbered,
+            )
         )
-        if not contents.where(is_large).isEmpty():
-            numbered = numbered.unionByName(self._lines_of_split_files(is_large))
-        return numbered.withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-
-    def _lines_of_split_files(self, is_large: Column) -> DataFrame:
-        """Number the lines within each block of a file, then shift each block by the lines before it."""
-        text = self.scan.sparkSession.read.text(self.root, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_size AS size_bytes",
-            "_metadata.file_block_start AS block",
-            "make_valid_utf8(value) AS line",
-        )
-        large = self._routed(text).where(is_large).select("path", "batch_dt", "block", "line")
-        placed = materialize(large.withColumn("place", F.monotonically_increasing_id()))
-        blocks = placed.groupBy("path", "block").agg(F.max("place").alias("last_place"), F.count("*").alias("size"))
-        last_line = F.sum("size").over(Window.partitionBy("path").orderBy("block"))
-        shifts = blocks.select("path", "block", (last_line - F.col("last_place")).alias("shift"))
-        shifted = lookup(placed, shifts, ["path", "block"])
-        return shifted.selectExpr("path", "batch_dt", "place + shift AS line_no", "line")
-
-    def _routed(self, rows: DataFrame) -> DataFrame:
-        located = rows.withColumn("path", relative_path(F.col("uri"), self.root)).drop("uri")
-        return route_files(located, self.date_format).where(self.selection)
+
+    def move_to(self, folder: str, suffix: Column) -> None:
+        """Move the files to the same paths, with a ``suffix``, in another ``folder`` of the same file system."""
+        folder = qualified(self.files.sparkSession, folder)
+        if f"{folder}/".startswith(f"{self.root}/") or urlsplit(folder)[:2] != urlsplit(self.root)[:2]:
+            raise ValueError(f"{folder} must lie outside {self.root}, on the same file system")
+        moves = self.files.select("path", "size_bytes", "modified_ns", suffix.alias("suffix"))
+        for_effect(moves.repartition(task_count(moves), "path"), partial(move_files, self.root, folder))
+
+    def _read(self, blocks: DataFrame) -> DataFrame:
+        spread = blocks.repartition(task_count(blocks), "path", "start")
+        contents = spread.mapInArrow(partial(read_blocks, self.root), f"{blocks.schema.toDDL()}, content binary")
+        return contents.withColumn("lines", F.split(F.col("content").cast("string"), "\n"))
+
+    def _lines_before(self, blocks: DataFrame) -> DataFrame:
+        """For each block but a file's first, how many lines the blocks before it have."""
+        counts = self._read(blocks.where("end < size_bytes")).selectExpr("path", "end", "size(lines) - 1 AS line_count")
+        so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("end"))
+        return counts.select("path", F.col("end").alias("start"), so_far.alias("lines_before"))
+
+
+def for_effect(rows: DataFrame, act: Callable[[Batches], Batches]) -> None:
+    """Let the executors ``act`` on all ``rows``."""
+    rows.mapInArrow(act, "path string").write.format("noop").mode("append").save()

@@ -1,19 +1,14 @@
 """Delivering recorded input again, unchanged: to rebuild a warehouse, or to rehearse a job on real traffic."""
 
-import posixpath
-import re
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.filenames import STAND_INS
+from cardwarden.sources.folder_tasks import write_files
+from cardwarden.sources.landing import for_effect
 from cardwarden.storage import files
 
-_HIDDEN_FROM_SPARK = re.compile(r"(?<![^/])[._]|:")
-
 
 def unpack_files(packed: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its relative ``path`` under the shared folder ``root``.
@@ -21,23 +16,7 @@ def unpack_files(packed: DataFrame, root: str) -> None:
     The executors write, and a task that runs again rewrites the same bytes. Start readers once it is done.
     """
     files.make_folder(packed.sparkSession, root)
-    # Arrow takes a local folder as a plain path, and knows Hadoop's ``s3a`` as ``s3``.
-    location = files.qualified(packed.sparkSession, root).removeprefix("file:").replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                name = path.as_py()
-                if not posixpath.normpath(posixpath.join(base, name)).startswith(f"{base}/"):
-                    raise ValueError(f"{name} leads out of the drop folder")
-                target = posixpath.join(base, _HIDDEN_FROM_SPARK.sub(lambda found: STAND_INS[found[0]], name))
-                system.create_dir(posixpath.dirname(target))
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_py())
-        yield from ()
-
-    packed.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    for_effect(packed.select("path", "content"), partial(write_files, files.qualified(packed.sparkSession, root)))
 
 
 def two_waves(rows: DataFrame, column: str) -> tuple[Column, Column]:

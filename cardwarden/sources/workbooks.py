@@ -6,12 +6,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.parsing import parse_date_serial, parse_time
-from cardwarden.schemas import BLACKLIST_FEED, LISTING, TERMINAL, TERMINALS_FEED
+from cardwarden.functions.parsing import parse_date_serial, parse_iso_time, parse_time
+from cardwarden.schemas import BLACKLIST_FEED, FEED_RECORDS, TERMINALS_FEED
 from cardwarden.sources import xlsx
-from cardwarden.sources.feed import FeedRead, set_aside
 from cardwarden.sources.landing import Landing
-from cardwarden.storage.scratch import materialize
 
 UNREADABLE = "unreadable_workbook"
 
@@ -19,28 +17,32 @@ UNREADABLE = "unreadable_workbook"
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_terminals(landing: Landing) -> FeedRead:
+def read_terminals(landing: Landing) -> DataFrame:
     """The rows of all terminal workbooks: id, type, city and address from columns A to D, exactly as written."""
-    rows, rejects = _read_sheets(landing, TERMINALS_FEED, TERMINAL.names)
-    return FeedRead(rows.selectExpr(*TERMINAL.names, "batch_dt", "path"), rejects)
+    return _read_sheets(landing, TERMINALS_FEED).drop("first_kind", "is_1904")
 
 
-def read_blacklist(landing: Landing) -> FeedRead:
+def read_blacklist(landing: Landing) -> DataFrame:
     """The rows of all blacklist workbooks. ``entry_dt`` in column A is a spreadsheet date or ISO text."""
-    rows, rejects = _read_sheets(landing, BLACKLIST_FEED, LISTING.names)
-    cell = F.col("entry_dt")
-    from_serial, from_text = parse_date_serial(cell, F.col("is_1904")), parse_time(cell, clock_optional=True)
-    typed = rows.withColumn("entry_dt", F.when(F.col("first_is_number"), from_serial).otherwise(from_text))
-    return FeedRead(typed.selectExpr(*LISTING.names, "batch_dt", "path"), rejects)
-
-
-def _read_sheets(landing: Landing, feed: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Decode a feed's workbooks in parallel and only once, into rows of text and the unreadable files."""
-    workbooks = landing.of_feed(feed)
-    contents = workbooks.contents().select("path", "batch_dt", "content")
-    decoded = materialize(contents.mapInArrow(partial(xlsx.decode_workbooks, width=len(columns)), xlsx.SHEET_ROWS))
-    rows = decoded.where("cells IS NOT NULL").selectExpr("*", *(f"cells[{i}] AS {n}" for i, n in enumerate(columns)))
-
-    outcomes = workbooks.names().join(decoded.where("cells IS NULL").select("path", "error"), "path", "left")
-    unreadable = outcomes.fillna({"error": "empty file"}).where("error != ''")
-    return rows, set_aside(unreadable, feed, UNREADABLE, F.col("error"))
+    cell, kind = F.col("entry_dt"), F.col("first_kind")
+    entry_dt = (
+        F.when(kind == xlsx.NUMBER, parse_date_serial(cell, F.col("is_1904")))
+        .when(kind == xlsx.ISO_DATE, parse_iso_time(cell))
+        .otherwise(parse_time(cell, clock_optional=True))
+    )
+    return _read_sheets(landing, BLACKLIST_FEED).withColumn("entry_dt", entry_dt).drop("first_kind", "is_1904")
+
+
+def _read_sheets(landing: Landing, feed: str) -> DataFrame:
+    """Decode a feed's workbooks in parallel, into rows of text and one reject for each unreadable file."""
+    columns = FEED_RECORDS[feed].names
+    decoded = landing.of_feed(feed).map_contents(partial(xlsx.decode_workbooks, width=len(columns)), xlsx.SHEET_ROWS)
+    return decoded.where("cells IS NOT NULL OR error != ''").selectExpr(
+        *(f"cells[{place}] AS {name}" for place, name in enumerate(columns)),
+        "batch_dt",
+        "path",
+        f"if(error = '', NULL, '{UNREADABLE}') AS reason",
+        "nullif(error, '') AS record",
+        "first_kind",
+        "is_1904",
+    )

@@ -7,6 +7,7 @@ imports nothing from the package, because it is sent to the executors along with
 import io
 import lzma
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -14,7 +15,12 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-SHEET_ROWS = "path string, batch_dt date, cells array<string>, first_is_number boolean, is_1904 boolean, error string"
+SHEET_ROWS = "path string, batch_dt date, cells array<string>, first_kind string, is_1904 boolean, error string"
+
+# The kinds of cell that need telling apart.
+NUMBER, ISO_DATE, SHARED_STRING = "n", "d", "s"
+
+_ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 # What a cut-off, corrupt or foreign file raises on its way through the archive and XML readers.
 _ARCHIVE_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
@@ -34,23 +40,23 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
                 (rows, is_1904), error = first_sheet(content.as_py(), width), ""
             except _DAMAGE as damage:
                 rows, is_1904, error = [], False, f"{type(damage).__name__}: {damage}"
-            cells, first_is_number = zip((None, False), *rows)
+            cells, first_kind = zip((None, NUMBER), *rows)
             yield pa.record_batch(
                 {
                     "path": pa.repeat(path, len(cells)),
                     "batch_dt": pa.repeat(batch_dt, len(cells)),
                     "cells": pa.array(cells, pa.list_(pa.string())),
-                    "first_is_number": pa.array(first_is_number),
+                    "first_kind": pa.array(first_kind),
                     "is_1904": pa.repeat(is_1904, len(cells)),
                     "error": pa.repeat(error, len(cells)),
                 }
             )
 
 
-def first_sheet(content: bytes, width: int) -> tuple[list[tuple[list[str | None], bool]], bool]:
+def first_sheet(content: bytes, width: int) -> tuple[list[tuple[list[str | None], str]], bool]:
     """The first tab's non-blank rows below row 1, and whether the workbook counts days from 1904.
 
-    A row is the text of its first ``width`` cells, and whether the first of them holds a number.
+    A row is the text of its first ``width`` cells, and the kind of the first of them.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook_part = _links(archive, "").get("officeDocument", "xl/workbook.xml")
@@ -84,32 +90,35 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 def _string(item: ElementTree.Element) -> str:
     """Plain text or formatted runs joined, without phonetic hints."""
     runs = [item, *(part for part in item if part.tag.endswith("}r"))]
-    return "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
+    return "".join(_unescape(part.text or "") for run in runs for part in run if part.tag.endswith("}t"))
 
 
-def _rows(rows: Iterator[ElementTree.Element], shared: list[str], width: int) -> Iterator[tuple[list, bool]]:
+def _rows(rows: Iterator[ElementTree.Element], shared: list[str], width: int) -> Iterator[tuple[list, str]]:
     """Rows and cells may omit their address, and then follow the one before."""
     number = 0
     for row in rows:
         number = int(row.get("r", number + 1))
-        cells, first_is_number, column = [None] * width, False, -1
+        cells, first_kind, column = [None] * width, NUMBER, -1
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             column = column + 1 if not letters else ord(letters) - ord("A") if len(letters) == 1 else width
             if column < width:
                 cells[column] = _cell_text(cell, shared) or None
-                first_is_number |= column == 0 and cell.get("t", "n") == "n"
+            if column == 0:
+                first_kind = cell.get("t", NUMBER)
         if number > 1 and any(cells):
-            yield cells, first_is_number
+            yield cells, first_kind
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    kind = cell.get("t")
     for part in cell:
         if part.tag.endswith("}is"):
             return _string(part)
         if part.tag.endswith("}v") and part.text:
-            if kind == "s":
-                return shared[int(part.text)]
-            return part.text[:19].replace("T", " ") if kind == "d" else part.text
+            return shared[int(part.text)] if cell.get("t") == SHARED_STRING else _unescape(part.text)
     return None
+
+
+def _unescape(text: str) -> str:
+    """Restore the characters that XML cannot hold, which are written as ``_xHHHH_`` in UTF-16."""
+    return _ESCAPES.sub(lambda run: bytes.fromhex(re.sub("[_x]", "", run[0])).decode("utf-16-be", "replace"), text)

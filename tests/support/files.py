@@ -21,6 +21,11 @@ def deliver(root, files):
     return str(root)
 
 
+def paths_under(root):
+    """The relative paths of all files in a folder."""
+    return {str(path.relative_to(root)) for path in Path(root).rglob("*") if path.is_file()}
+
+
 def text_file(records, ending="\n", header="id;time;amount;card;type;result;terminal"):
     """A transaction file. A record is a tuple of values, or a line to be written as it is."""
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cardwarden.functions.filenames import feed_glob
 from cardwarden.schemas import DELIVERED_FILES, FEEDS
 from cardwarden.sources.delimited import read_transactions, transaction_file_violations
+from cardwarden.sources.feed import records_in, rejects_in
 from cardwarden.sources.landing import Landing
 from cardwarden.sources.replay import unpack_files
 from cardwarden.sources.workbooks import read_blacklist, read_terminals
 from cardwarden.sources.xlsx import decode_workbooks
 from tests.support.files import deliver, raw_workbook, text_file, workbook
-from tests.support.frames import at, bag, day, frame, settings, values
+from tests.support.frames import at, bag, day, frame, values
 
 ROUTES = {
     "transactions_29022024.txt": ("transactions", day("2024-02-29")),
@@ -40,16 +41,20 @@ def landing_with(spark, tmp_path, files, **options):
     return Landing.open(spark, deliver(tmp_path / "drop folder", files), **options)
 
 
+def parts(read):
+    return records_in(read), rejects_in(read, "any feed")
+
+
 def test_files_are_routed_and_dated_by_name(spark, tmp_path):
     files = {path: b"x" * size for size, path in enumerate(ROUTES)}
-    manifest = landing_with(spark, tmp_path, files).manifest()
+    manifest = landing_with(spark, tmp_path, files).files
     expected = [(path, *route, len(files[path])) for path, route in ROUTES.items()]
     assert bag(manifest, "path", "feed", "batch_dt", "size_bytes") == bag(expected)
 
 
 def test_batch_date_format_can_be_chosen(spark, tmp_path):
     landing = landing_with(spark, tmp_path, {"t_2024-03-01.txt": b""}, date_format="yyyy-MM-dd")
-    assert values(landing.names(), "batch_dt") == [day("2024-03-01")]
+    assert values(landing.files, "batch_dt") == [day("2024-03-01")]
 
 
 @pytest.mark.parametrize("feed", FEEDS)
@@ -74,13 +79,13 @@ def test_fields_are_bound_by_position_and_kept_exactly(spark, tmp_path):
         ";;;;;;": (None, None, None, None),
     }
     content = b"\xef\xbb\xbf" + text_file([*lines, "", "1;2;3;4;5;6;7;"], ending="\r\n")
-    records, rejects = read_transactions(landing_with(spark, tmp_path, {"t_01032024.txt": content}))
+    records, rejects = parts(read_transactions(landing_with(spark, tmp_path, {"t_01032024.txt": content})))
     assert bag(records, "trans_id", "trans_date", "amt", "card_num") == bag(lines.values())
     assert bag(rejects, "path", "reason", "record") == bag([("t_01032024.txt", "too_many_fields", "1;2;3;4;5;6;7;")])
 
 
 def test_a_blank_first_line_is_the_header(spark, tmp_path):
-    records, _ = read_transactions(landing_with(spark, tmp_path, {"t.txt": b"\nfirst\nlast without ending"}))
+    records, _ = parts(read_transactions(landing_with(spark, tmp_path, {"t.txt": b"\nfirst\nlast without ending"})))
     assert values(records, "trans_id") == ["first", "last without ending"]
 
 
@@ -90,20 +95,35 @@ def test_large_files_are_split_among_tasks_with_the_same_lines(spark, tmp_path):
 
     body = [line(number) for number in range(2, 3000)]
     files = {"a.txt": text_file(body, "\r\n"), "b.txt": text_file(body), "small.txt": text_file(body[:100])}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}):
-        whole = landing_with(spark, tmp_path, files)
-        split = landing_with(spark, tmp_path, files, whole_file_bytes=10_000)
-        assert split.lines().where("path = 'a.txt'").select(F.spark_partition_id()).distinct().count() > 1
-        assert bag(read_transactions(split).records) == bag(read_transactions(whole).records)
-        violations = transaction_file_violations(split).where("path = 'a.txt'")
-        assert values(violations, "line_no") == list(range(97, 3000, 97))
+    files["long line.txt"] = text_file(["x" * 100_000, "y" * 9_999, "z"], header="h" * 9_999)
+    whole = landing_with(spark, tmp_path, files)
+    split = landing_with(spark, tmp_path, files, block_bytes=10_000)
+    assert split.lines().where("path = 'a.txt'").select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(read_transactions(split)) == bag(read_transactions(whole))
+    violations = transaction_file_violations(split).where("path = 'a.txt'")
+    assert values(violations, "line_no") == list(range(97, 3000, 97))
+
+
+def test_files_that_spark_would_hide_are_read_like_any_other(spark, tmp_path):
+    paths = [".in/t.txt", "_south/t.txt", "_t.txt", "sent 10:30/t:1.txt"]
+    records, _ = parts(read_transactions(landing_with(spark, tmp_path, dict.fromkeys(paths, text_file([("1",)])))))
+    assert values(records, "path") == paths
+
+
+def test_escaped_characters_and_iso_date_cells(spark, tmp_path):
+    iso_cell = '<c t="d"><v>2024-03-01T23:59:59.750</v></c>'
+    shared = ["<t>a_x000D_b_x005F_x000D__xD83C__xDFE6_</t>"]
+    content = raw_workbook(f'<row/><row>{iso_cell}{iso_cell}</row><row><c/><c t="s"><v>0</v></c></row>', shared)
+    records, _ = parts(read_blacklist(landing_with(spark, tmp_path, {"passport_blacklist_.xlsx": content})))
+    expected = [(at("2024-03-02"), "2024-03-01T23:59:59.750"), (None, "a\rb_x000D_🏦")]
+    assert bag(records, "entry_dt", "passport_num") == bag(expected)
 
 
 @pytest.mark.parametrize("strings", ["shared", "inline", "runs"])
 def test_terminal_rows_come_back_as_written(spark, tmp_path, strings):
     rows = [("T1", "POS", " Город ", "a & <b>"), ("T1", "POS", " Город ", "a & <b>"), (None, None, "gap", None)]
     content = workbook([*rows, (None,) * 4, (None, None, None, None, "beyond"), (42, "", None, "x")], strings)
-    records, rejects = read_terminals(landing_with(spark, tmp_path, {"terminals_01032024.xlsx": content}))
+    records, rejects = parts(read_terminals(landing_with(spark, tmp_path, {"terminals_01032024.xlsx": content})))
     assert bag(records.drop("batch_dt", "path")) == bag([*rows, ("42", None, None, "x")])
     assert rejects.isEmpty()
 
@@ -114,7 +134,7 @@ def test_cells_without_addresses_formulas_and_phonetic_hints(spark, tmp_path):
         '<row><c t="s"><v>0</v></c><c/><c t="str"><f>A1</f><v>formula</v></c><c r="AA2"><v>9</v></c></row>',
         shared=["<t>name</t><rPh><t>hint</t></rPh>"],
     )
-    records, _ = read_terminals(landing_with(spark, tmp_path, {"terminals_01032024.xlsx": content}))
+    records, _ = parts(read_terminals(landing_with(spark, tmp_path, {"terminals_01032024.xlsx": content})))
     assert bag(records.drop("batch_dt", "path")) == bag([("name", None, "formula", None)])
 
 
@@ -136,7 +156,7 @@ def test_blacklist_entry_times(spark, tmp_path):
         "passport_blacklist_1900.xlsx": workbook([(cell, repr(cell)) for cell in cells]),
         "passport_blacklist_1904.xlsx": workbook([(0.25, 1234567890)], counts_from_1904=True),
     }
-    records, _ = read_blacklist(landing_with(spark, tmp_path, files))
+    records, _ = parts(read_blacklist(landing_with(spark, tmp_path, files)))
     expected = [(time, repr(cell)) for cell, time in cells.items()] + [(at("1904-01-01 06:00:00"), "1234567890")]
     assert bag(records, "entry_dt", "passport_num") == bag(expected)
 
@@ -153,7 +173,8 @@ def test_damaged_workbooks_give_no_rows_and_stop_nothing(spark, tmp_path):
         "terminals_unclosed.xlsx": raw_workbook('<row r="2"><c r="A2"><v>1</v></c></row><row r="3">'),
         "terminals_lost_string.xlsx": raw_workbook('<row r="2"><c r="A2" t="s"><v>7</v></c></row>'),
     }
-    records, rejects = read_terminals(landing_with(spark, tmp_path, {"terminals_whole.xlsx": whole, **damaged}))
+    landing = landing_with(spark, tmp_path, {"terminals_whole.xlsx": whole, **damaged})
+    records, rejects = parts(read_terminals(landing))
     assert values(records, "path") == ["terminals_whole.xlsx"]
     assert bag(rejects, "path", "reason") == bag((path, "unreadable_workbook") for path in damaged)
 
