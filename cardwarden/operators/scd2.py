@@ -5,25 +5,16 @@ A history has an ``id``, the key, the tracked attributes, the closed interval ``
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import instant, open_end, second_before
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import assign_ids
-from cardwarden.operators.snapshots import (
-    CHANGED,
-    DELETED,
-    NEW,
-    Tracking,
-    changed_rows,
-    diff_snapshot,
-    diff_snapshots,
-    new_rows,
-)
+from cardwarden.operators.snapshots import CHANGED, DELETED, NEW, Tracking, diff_snapshot, diff_snapshots
 from cardwarden.session import run_together
 
 
@@ -44,13 +35,16 @@ def versions_for_keys(history: DataFrame, keys: DataFrame, key: str) -> DataFram
 
 def roll_back(history: DataFrame, moment: datetime) -> DataFrame:
     """The history as it stood at ``moment``: later versions are gone and those then in force are open again."""
-    was_open = F.col("effective_to") >= instant(moment)
-    return history.where(F.col("effective_from") <= instant(moment)).withColumns(
-        {
-            "effective_to": F.when(was_open, open_end()).otherwise(F.col("effective_to")),
-            "deleted_flg": F.when(was_open, 0).otherwise(F.col("deleted_flg")),
-        }
-    )
+    return _reopen(history.where(F.col("effective_from") <= instant(moment)), F.col("effective_to") >= instant(moment))
+
+
+def undo_merges(history: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The history before its latest merges, those at the midnights of ``days``. Other endings are left as they are."""
+    if not days:
+        return history
+    midnights = [instant(datetime.combine(day, time.min)) for day in sorted(days)]
+    earlier = history.where(F.col("effective_from") < midnights[0])
+    return _reopen(earlier, F.col("effective_to").isin(*map(second_before, midnights)))
 
 
 def scd2_merge(history: DataFrame, snapshot: DataFrame, tracking: Tracking, moment: datetime) -> DataFrame:
@@ -66,9 +60,8 @@ def scd2_replay(history: DataFrame, snapshots: DataFrame, tracking: Tracking, da
 
 def scd2_upsert(history: DataFrame, rows: DataFrame, tracking: Tracking, moment: datetime) -> DataFrame:
     """Apply a partial list, with one row per key, at ``moment``. The keys that it leaves out stay as they are."""
-    current = open_versions(history)
-    with_new = insert_new(history, new_rows(rows, current, tracking.key), tracking, moment)
-    return supersede_changed(with_new, changed_rows(rows, current, tracking), tracking, moment)
+    changes = diff_snapshot(rows, open_versions(history), tracking).where(F.col("change_type") != DELETED)
+    return apply_changes(history, changes.withColumn("changed_at", instant(moment)), tracking)
 
 
 def insert_new(history: DataFrame, rows: DataFrame, tracking: Tracking, moment: datetime) -> DataFrame:
@@ -112,6 +105,15 @@ def apply_changes(history: DataFrame, changes: DataFrame, tracking: Tracking) ->
     return stored.unionByName(added.selectExpr(*history.columns))
 
 
+def _reopen(history: DataFrame, was_open: Column) -> DataFrame:
+    return history.withColumns(
+        {
+            "effective_to": F.when(was_open, open_end()).otherwise(F.col("effective_to")),
+            "deleted_flg": F.when(was_open, 0).otherwise(F.col("deleted_flg")),
+        }
+    )
+
+
 def _as_changes(rows: DataFrame, change_type: str, moment: datetime) -> DataFrame:
     return rows.withColumns({"change_type": F.lit(change_type), "changed_at": instant(moment)})
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import EPOCH, epoch_seconds, instant
-from cardwarden.operators.joins import find_hot_keys, shuffle_partitions
-from cardwarden.storage.scratch import is_small, materialize
+from cardwarden.operators.joins import task_count
+from cardwarden.storage.scratch import materialize
 
 SLICE = "_slice"
 IS_CONTEXT = "_is_context"
@@ -65,70 +65,28 @@ def assign_ids(rows: DataFrame, order: Sequence[str | Column], start: int = 1, n
     return placed.withColumn(name, F.col(name) + shift).drop(SLICE)
 
 
-def with_previous_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The distinct values of ``keys`` and ``order``, each with the ``count`` that precede it under its key.
-
-    Adds the structs ``previous_1`` (the nearest) to ``previous_<count>``, null where the sequence starts.
-    """
-    sliced, long = _slice_hot_keys(rows.select(*keys, *order), keys, order, distinct=True)
-    item = F.struct(*order)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    lags = {f"previous_{back}": F.lag(item, back).over(in_slice) for back in range(1, count + 1)}
-    if long is None:
-        return sliced.withColumns(lags).drop(SLICE)
-
-    from_end = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order)))
-    tails = long.withColumn("_place", from_end).where(F.col("_place") <= count)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(-count, -1)
-    nearest_first = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier_slices)), asc=False)
-    handed_on = (
-        tails.groupBy(*keys, SLICE)
-        .agg(F.collect_list(item).alias("_tail"))
-        .select(*keys, SLICE, nearest_first.alias("_before"))
-    )
-    local = sliced.withColumns({**lags, "_place": F.row_number().over(in_slice)})
-    completed = {name: F.coalesce(name, F.get("_before", back - F.col("_place"))) for back, name in enumerate(lags, 1)}
-    return _hand_on(local, handed_on, keys).withColumns(completed).drop("_before", "_place")
-
-
 def with_earlier_maxima(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``values``, the greatest value among the key's preceding rows; null for the first.
 
-    ``order`` must have no ties within a key.
+    ``order`` must have no ties within a key. All rows are cut into even ranges of key and order, so no key is too
+    long, and only a key that continues from the range before needs to be told anything.
     """
-    sliced, long = _slice_hot_keys(rows, keys, order)
+    # Range boundaries differ from one evaluation to the next, so the slices are fixed by storing them.
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns({name: F.max(value).over(in_slice) for name, value in values.items()})
-    if long is None:
-        return local.drop(SLICE)
 
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    so_far = (F.max(name).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in values)
     handed_on = (
-        long.groupBy(*keys, SLICE)
+        sliced.groupBy(*keys, SLICE)
         .agg(*(F.max(value).alias(name) for name, value in values.items()))
-        .select(*keys, SLICE, F.struct(*(F.max(n).over(earlier_slices).alias(n) for n in values)).alias("_before"))
+        .select(*keys, SLICE, F.when(F.row_number().over(by_slice) > 1, F.struct(*so_far)).alias("_before"))
+        .where("_before IS NOT NULL")
     )
+    # There is at most one such row per range, which bounds the broadcast.
     completed = {name: F.greatest(name, f"_before.{name}") for name in values}
-    return _hand_on(local, handed_on, keys).withColumns(completed).drop("_before")
-
-
-def _slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False
-) -> tuple[DataFrame, DataFrame | None]:
-    """All rows with their ``SLICE``, and separately those of hot keys, which are cut into ranges of ``order``."""
-    hot = None if is_small(rows) else find_hot_keys(rows, keys)
-    if distinct:
-        rows = rows.distinct()
-    if hot is None:
-        return rows.withColumn(SLICE, F.lit(0)), None
-    # Range boundaries differ from one evaluation to the next, so the slices are fixed by storing them.
-    ranges = rows.where(hot.is_hot).repartitionByRange(shuffle_partitions(rows), *keys, *order)
-    long = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-    return rows.where(~hot.is_hot).withColumn(SLICE, F.lit(0)).unionByName(long), long
-
-
-def _hand_on(sliced: DataFrame, handed_on: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach what earlier slices hand on: at most one row per hot key plus one per shuffle partition."""
-    return sliced.join(F.broadcast(handed_on), [*keys, SLICE], "left").drop(SLICE)
+    return local.join(F.broadcast(handed_on), [*keys, SLICE], "left").withColumns(completed).drop(SLICE, "_before")

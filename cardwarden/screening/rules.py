@@ -77,11 +77,19 @@ def daily_reports(transactions: DataFrame, bank: Bank, blacklist: DataFrame, day
     """
     events = _events_by_delivery(transactions, bank, blacklist, max(days, default=date.min))
     candidates = materialize(earliest_candidates(events, [*_FINDING, "known_dt"], "event_dt"))
-    return tag_events(
-        running_earliest(candidates, _FINDING, "event_dt", "known_dt")
-        .withColumn("business_dt", F.explode(days_array(days)))
-        .where("known_dt <= business_dt AND (superseded IS NULL OR business_dt < superseded)"),
-        end_of_day(F.col("business_dt")),
+    leaders = running_earliest(candidates, _FINDING, "event_dt", "known_dt")
+    since, until = F.col("known_dt"), F.col("superseded")
+    reported_on = F.filter(days_array(days), lambda day: (since <= day) & (until.isNull() | (day < until)))
+    return tag_events(leaders.withColumn("business_dt", F.explode(reported_on)), end_of_day(F.col("business_dt")))
+
+
+def hit_summary(transactions: DataFrame, bank: Bank, blacklist: DataFrame, as_of: date) -> DataFrame:
+    """What is behind each finding of the report: its ``hit_count``, and the times of its first and last hit."""
+    cards = without_nulls(suspect_cards(bank, blacklist, as_of), "passport_num")
+    uses = without_nulls(transactions, "trans_date").select(*CARD_USE.names)
+    hits = transactions_of_cards(uses, cards.selectExpr("card_num", "event_type", "passport_num AS passport"))
+    return hits.groupBy("event_type", "passport").agg(
+        F.count("*").alias("hit_count"), F.min("trans_date").alias("event_dt"), F.max("trans_date").alias("last_dt")
     )
 
 

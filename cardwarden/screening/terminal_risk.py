@@ -28,14 +28,14 @@ def terminal_risk(
     """
     listed = blacklisted_clients(bank.clients.select("client_id", "passport_num"), blacklist)
     priors = cards_of_clients(bank, listed).selectExpr("card_num", "1D AS prior")
-    visits = without_nulls(transactions, "card_num", "terminal").select("card_num", "terminal")
+    visits = materialize(without_nulls(transactions, "card_num", "terminal").select("card_num", "terminal").distinct())
     cards, terminals = run_together(
         transactions.sparkSession,
         lambda: _numbered(visits.select("card_num").distinct().join(priors, "card_num", "left").fillna(0.0), "card_no"),
         lambda: _numbered(visits.select("terminal").distinct(), "terminal_no"),
     )
     numbered = lookup(lookup(visits, terminals, ["terminal"]), cards, ["card_num"])
-    edges = materialize(numbered.select("card_no", "terminal_no", "prior").distinct())
+    edges = materialize(numbered.select("card_no", "terminal_no", "prior"))
 
     of_card = (prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")).alias("risk")
     of_terminal = (F.count("*").alias("card_count"), F.avg("risk").alias("risk"))

@@ -12,9 +12,9 @@ from cardwarden.operators.constraints import duplicate_keys, orphans, type_viola
 from cardwarden.operators.earliest import earliest_per_key, running_earliest
 from cardwarden.operators.graph import connected_components, nearest_sources
 from cardwarden.operators.joins import find_hot_keys, join_strategy, lookup
-from cardwarden.operators.sequences import assign_ids, trailing_sums, with_earlier_maxima, with_previous_rows
+from cardwarden.operators.sequences import assign_ids, trailing_sums, with_earlier_maxima
 from cardwarden.operators.shaping import conform, with_defaults
-from cardwarden.schemas import AMOUNT, DAY, layout
+from cardwarden.schemas import AMOUNT, DAY, TIME, layout
 from cardwarden.storage import files
 from cardwarden.storage.scratch import materialize
 from tests.support.brute_force import OPEN
@@ -80,21 +80,6 @@ def test_ids_are_consecutive_across_tasks(spark):
     assert bag(numbered) == bag((place, place + 101) for place in range(5000))
 
 
-@pytest.mark.parametrize("distinct_values", [5, 9000], ids=["slices_shorter_than_the_look_back", "long_slices"])
-def test_previous_rows_cross_slice_boundaries(as_if_large, skewed, distinct_values):
-    rows = skewed.where("key IS NOT NULL").selectExpr("key", f"id % {distinct_values} AS place")
-    sequences = defaultdict(list)
-    for key, place in sorted(bag(rows)):
-        sequences[key].append(place)
-    expected = [
-        (key, *(places[i - back] if i >= back else None for back in range(4)))
-        for key, places in sequences.items()
-        for i in range(len(places))
-    ]
-    found = with_previous_rows(rows, ["key"], ["place"], 3)
-    assert bag(found, "key", "place", *(f"previous_{back}.place" for back in (1, 2, 3))) == bag(expected)
-
-
 def test_earlier_maxima_cross_slice_boundaries(as_if_large, skewed):
     rows = skewed.where("key IS NOT NULL").selectExpr("key", "id", "id + hash(id) % 9000 AS value")
     best, expected = {}, []
@@ -184,6 +169,11 @@ def test_constraint_checks_name_the_offenders(spark):
     assert bag(type_violations(rows, layout(amt=AMOUNT))) == bag([("amt", "x", 1), ("amt", "1e99", 1)])
 
 
+def test_type_violations_are_what_a_load_turns_into_null(spark):
+    rows = frame(spark, "amt string, at string", [("1046,40", "2024-03"), (" 1", "2024-03-01 10:00:00"), (None, None)])
+    assert bag(type_violations(rows, layout(amt=AMOUNT, at=TIME))) == bag([("amt", " 1", 1), ("at", "2024-03", 1)])
+
+
 def test_conform_by_position_and_defaults_for_omitted_columns(spark):
     rows = frame(spark, "a string, b string", [("2024-01-02", None)])
     typed = conform(rows, layout(since=DAY, amt=AMOUNT), by_position=True)

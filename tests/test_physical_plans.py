@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether a job survives a large cluster."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from cardwarden.operators.joins import lookup
 from cardwarden.plans.calendar import BUSINESS_DATE
 from cardwarden.plans.catalog import plans
 from cardwarden.screening import rules
@@ -13,7 +15,7 @@ from cardwarden.sources.extract import Extract
 from cardwarden.sources.landing import Landing
 from cardwarden.storage.scratch import materialize
 from tests.support.files import deliver, text_file
-from tests.support.frames import bag, physical_plan, settings
+from tests.support.frames import bag, physical_plan, settings, values
 
 READ_ONLY_PLANS = [
     "account_fraud_event_time",
@@ -36,6 +38,18 @@ def fact_scans(plan):
     return [columns for columns in scans if "trans_date" in columns]
 
 
+def counted(rows):
+    """The same rows, and a counter of how many of them all jobs together read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 @pytest.mark.parametrize("name", READ_ONLY_PLANS)
 def test_the_fact_is_scanned_once_and_stays_distributed_inside_the_jvm(spark, small_extract, name):
     plan = physical_plan(plans()[name](spark, small_extract))
@@ -64,8 +78,25 @@ def test_cards_too_many_to_broadcast_still_thin_the_fact_before_its_shuffle(spar
         assert bag(hits) == bag(transactions.join(cards, "card_num"))
 
 
-def test_text_files_are_parsed_without_a_shuffle_and_other_files_are_not_opened(spark, tmp_path):
-    files = {"t_01032024.txt": text_file([("1",)]), **{f"terminals_{n}.xlsx": b"x" for n in range(20)}}
-    records = read_transactions(Landing.open(spark, deliver(tmp_path, files))).records
-    assert not re.search("Exchange|Python|Arrow", physical_plan(records))
-    assert records.rdd.getNumPartitions() == 1
+def test_text_files_are_read_once_and_parsed_in_the_jvm_without_a_shuffle_and_others_are_not_opened(spark, tmp_path):
+    landing = Landing.open(spark, deliver(tmp_path, {"t_01032024.txt": text_file([("1",)]), "terminals_1.xlsx": b"x"}))
+    (tmp_path / "terminals_1.xlsx").unlink()
+    rows = read_transactions(landing)
+    after_reading, before_reading = physical_plan(rows).split("MapInArrow")
+    assert not re.search("Exchange|Python|Arrow", after_reading) and "content" not in before_reading.partition("\n")[2]
+    assert values(rows, "trans_id") == ["1"]
+
+
+@pytest.mark.parametrize("name", ["amount_guessing_fraud", "terminal_risk_propagation"])
+def test_the_fact_is_read_once_without_broadcasts_counting_every_job(spark, as_if_large, small_extract, name):
+    transactions, rows_read = counted(Extract(spark, small_extract).transactions())
+    with patch.object(Extract, "transactions", lambda _: transactions):
+        plans()[name](spark, small_extract).collect()
+    assert rows_read.value == Extract(spark, small_extract).transactions().count()
+
+
+def test_chained_lookups_do_not_repeat_a_shuffle_to_find_hot_keys(spark, as_if_large):
+    rows, rows_read = counted(spark.range(30_000).selectExpr("id % 9000 AS a", "if(id % 3 = 0, 0, id) AS b"))
+    names = spark.range(30_000).selectExpr("id", "string(id)")
+    joined = lookup(lookup(rows.distinct(), names.toDF("a", "name_a"), ["a"]), names.toDF("b", "name_b"), ["b"])
+    assert joined.count() == 23_000 and rows_read.value == 30_000 and "_salt" in physical_plan(joined)
