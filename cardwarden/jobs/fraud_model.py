@@ -10,17 +10,20 @@ from cardwarden.storage.warehouse import Warehouse
 
 
 def train_fraud_model(warehouse: Warehouse, traffic: Traffic, labels: DataFrame, before: date) -> None:
-    """Learn from the verdicts on transactions first delivered ``before`` a date, and store the model."""
-    weights = train(traffic.where(F.col("first_batch_dt") < before), labels)
+    """Learn from the transactions first delivered ``before`` a date, and store the weights with the cards' profiles."""
+    past = traffic.where(F.col("first_batch_dt") < before)
+    warehouse.card_profiles.publish(past.card_profiles(), note=str(before))
+    weights = train(past, warehouse.card_profiles.read(), labels)
     by_feature = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
     rows = warehouse.spark.range(1, numPartitions=1).select(F.explode(by_feature).alias("feature", "weight"))
     warehouse.fraud_model.publish(rows, note=str(before))
 
 
 def score_transactions(warehouse: Warehouse, traffic: Traffic) -> DataFrame:
-    """Each transaction's ``score`` under the newest stored model."""
+    """Each transaction's ``score`` under the newest stored model, the same whichever batches come with its own."""
     weights = dict(warehouse.fraud_model.read().collect())
     if not weights:
         raise LookupError(f"no fraud model has been trained in {warehouse.root}")
     identity = ("trans_id", "first_batch_dt")
-    return traffic.features(*identity).select(*identity, fraud_score(weights).alias("score"))
+    features = traffic.features(warehouse.card_profiles.read(), *identity)
+    return features.select(*identity, fraud_score(weights).alias("score"))

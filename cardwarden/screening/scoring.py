@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.amounts import REJECT, rejected
@@ -23,6 +23,8 @@ from cardwarden.storage.scratch import materialize, reusable
 INTERCEPT = "intercept"
 REGULARIZATION = 0.01
 
+_HOUR = ["card_num", "hour_start", "first_batch_dt"]
+
 # Each feature as an expression over an operation and its card's activity. One that is unknown counts as zero.
 FEATURES = {
     "log_amount": "log_amt",
@@ -41,37 +43,46 @@ FEATURES = {
 
 
 class Traffic(NamedTuple):
-    """The distinct ``operations`` of a feed, and the ``activity`` of their cards that features compare them with."""
+    """The distinct ``operations`` of a feed, and their cards' ``activity`` in each clock hour of each batch."""
 
     operations: DataFrame
     activity: DataFrame
 
     @classmethod
     def of(cls, transactions: DataFrame) -> "Traffic":
-        """Take each ``trans_id`` as it was first delivered, on ``first_batch_dt``, and profile the cards."""
+        """Take each ``trans_id`` as it was first delivered, on ``first_batch_dt``."""
         first = F.min(F.struct(F.col("batch_dt").alias("first_batch_dt"), *TRANSACTION.names[1:])).alias("first")
         firsts = without_nulls(transactions, "trans_id").groupBy("trans_id").agg(first).select("trans_id", "first.*")
         derived = {"log_amt": F.log1p(F.abs("amt")), "hour_start": start_of_hour("trans_date")}
         operations = materialize(firsts).withColumns(derived)
-        return cls(operations, materialize(_card_activity(operations)))
+        return cls(operations, materialize(_hourly_activity(operations)))
 
     def where(self, condition: Column) -> "Traffic":
-        """Some of the operations, against the same activity."""
-        return self._replace(operations=self.operations.where(condition))
+        """The batches that satisfy a ``condition`` on ``first_batch_dt``."""
+        return Traffic(self.operations.where(condition), self.activity.where(condition))
+
+    def card_profiles(self) -> DataFrame:
+        """How much, in how many hours and with what amounts each card is used."""
+        return self.activity.groupBy("card_num").agg(
+            F.sum("hour_operations").alias("card_operations"),
+            F.count("*").alias("card_hours"),
+            F.avg("hour_log_amt").alias("card_log_amt"),
+        )
 
-    def features(self, *kept: str) -> DataFrame:
-        """The ``kept`` columns of each operation, and its ``FEATURES``."""
+    def features(self, profiles: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns of each operation and its ``FEATURES``, from only its own batch and the ``profiles``."""
         features = (f"coalesce(double({expression}), 0) AS {name}" for name, expression in FEATURES.items())
-        return lookup(self.operations, self.activity, ["card_num", "hour_start"], "left").selectExpr(*kept, *features)
+        described = lookup(lookup(self.operations, self.activity, _HOUR, "left"), profiles, ["card_num"], "left")
+        return described.selectExpr(*kept, *features)
 
 
-def train(traffic: Traffic, labels: DataFrame) -> dict[str, float]:
+def train(traffic: Traffic, profiles: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Weights by feature name, from the verdicts on these operations only.
 
     Unless both verdicts occur there is nothing to tell apart, and the model is a constant: the smoothed rate.
     """
     judged = traffic._replace(operations=reusable(traffic.operations.join(labels, "trans_id")))
-    labelled = materialize(judged.features("is_fraud").hint("rebalance"))
+    labelled = materialize(judged.features(profiles, "is_fraud").hint("rebalance"))
     frauds, total = labelled.agg(F.count_if(F.col("is_fraud") == 1), F.count("*")).first()
     if frauds in (0, total):
         return {INTERCEPT: math.log((frauds + 1) / (total - frauds + 1))}
@@ -86,11 +97,10 @@ def fraud_score(weights: Mapping[str, float]) -> Column:
     return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def _card_activity(operations: DataFrame) -> DataFrame:
-    """Each card's use per clock hour and overall. The window sees a card's active hours, not its operations."""
-    hours = (
-        without_nulls(operations, "card_num", "hour_start")
-        .groupBy("card_num", "hour_start")
+def _hourly_activity(operations: DataFrame) -> DataFrame:
+    return (
+        without_nulls(operations, *_HOUR)
+        .groupBy(*_HOUR)
         .agg(
             F.count("*").alias("hour_operations"),
             F.count_if(rejected()).alias("hour_rejects"),
@@ -98,10 +108,3 @@ def _card_activity(operations: DataFrame) -> DataFrame:
             F.avg("log_amt").alias("hour_log_amt"),
         )
     )
-    card = Window.partitionBy("card_num")
-    overall = {
-        "card_operations": F.sum("hour_operations").over(card),
-        "card_hours": F.count("*").over(card),
-        "card_log_amt": F.avg("hour_log_amt").over(card),
-    }
-    return hours.withColumns(overall).drop("hour_log_amt")

@@ -141,6 +141,9 @@ def test_later_verdicts_do_not_reach_the_model_and_one_verdict_gives_a_constant(
     )
     learned = scores(labels)
     assert all(0 < score < 1 for score in learned)
+    last_batch = traffic.operations.withColumnRenamed("first_batch_dt", "batch_dt").where("batch_dt = '2024-02-27'")
+    alone = bag(score_transactions(warehouse, Traffic.of(last_batch)))
+    assert alone and alone <= bag(score_transactions(warehouse, traffic))
     assert scores(flipped) == pytest.approx(learned)
     assert len(set(scores(labels.where("is_fraud = 0")))) == 1
 
