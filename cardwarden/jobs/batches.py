@@ -1,15 +1,36 @@
 """Batch dates: the one thing that jobs collect, since there is at most one per calendar day."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.shaping import without_nulls
+from cardwarden.storage.notes import Note
 from cardwarden.storage.tables import Table
 
 
+@dataclass(frozen=True)
+class NotedDates:
+    """A set of dates that outlasts the run."""
+
+    note: Note
+
+    def read(self) -> set[date]:
+        """The dates now in the set."""
+        return set(map(date.fromisoformat, self.note.read() or ()))
+
+    def add(self, days: Iterable[date]) -> None:
+        """Put dates into the set."""
+        self.note.write(sorted(map(str, self.read().union(days))))
+
+    def discard(self, days: Iterable[date | None]) -> None:
+        """Take dates out of the set."""
+        self.note.write(sorted(map(str, self.read().difference(days))))
+
+
 def dates_in(rows: DataFrame, column: str = "batch_dt") -> list[date]:
     """The distinct dates of ``column``, in calendar order."""
     return sorted(day for (day,) in without_nulls(rows, column).select(column).distinct().collect())
@@ -20,10 +41,11 @@ def partition_dates(table: Table) -> list[date]:
     return [date.fromisoformat(value) for value in table.partition_values() if value[0].isdigit()]
 
 
-def on_dates(days: Sequence[date], column: str = "batch_dt") -> Column:
-    """Whether ``column`` is one of ``days``, in a form that prunes partitions and files."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+def on_dates(days: Collection[date | None], column: str = "batch_dt") -> Column:
+    """Whether ``column`` is one of ``days``, where None stands for null, in a form that prunes partitions and files."""
+    literals = ", ".join(f"DATE '{day}'" for day in days if day)
+    is_listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return is_listed | F.isnull(column) if None in days else is_listed
 
 
 def in_chunks(days: Sequence[date], size: int) -> list[Sequence[date]]:

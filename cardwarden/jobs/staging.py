@@ -14,6 +14,7 @@ from cardwarden.operators.shaping import union_rows
 from cardwarden.schemas import BLACKLIST_FEED, FEEDS, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardwarden.session import run_together
 from cardwarden.sources.delimited import read_transactions
+from cardwarden.sources.feed import records_in, rejects_in
 from cardwarden.sources.landing import Landing
 from cardwarden.sources.workbooks import UNREADABLE, read_blacklist, read_terminals
 from cardwarden.storage.warehouse import Warehouse
@@ -27,12 +28,19 @@ def stage_feed(warehouse: Warehouse, landing: Landing, feed: str, run_id: str |
 
     A feed without files ends empty, not stale. Runs that share a ``run_id`` share their quarantine entries.
     """
-    records, rejects = READERS[feed](landing)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.staging[feed].overwrite, records),
-        partial(quarantine, warehouse, rejects, _load_id(feed, run_id or uuid4().hex)),
-    )
+    staging = warehouse.staging[feed]
+    staging.overwrite(READERS[feed](landing))
+    quarantine(warehouse, rejects_in(staging.read(), feed), _load_id(feed, run_id or uuid4().hex))
+
+
+def staged_records(warehouse: Warehouse, feed: str) -> DataFrame:
+    """The records in a feed's staging table."""
+    return records_in(warehouse.staging[feed].read())
+
+
+def reset_staging(warehouse: Warehouse) -> None:
+    """Leave all staging tables typed and empty."""
+    run_together(warehouse.spark, *(table.reset for table in warehouse.staging.values()))
 
 
 def stage_feeds(warehouse: Warehouse, landing: Landing, run_id: str | None = None) -> None:
@@ -50,9 +58,9 @@ def staging_summary(warehouse: Warehouse) -> DataFrame:
     """One row per feed: the ``row_count`` of its staging table and the ``key_count`` of different business keys."""
     return union_rows(
         *(
-            warehouse.staging[feed]
-            .read()
-            .selectExpr(f"'{feed}' AS feed", "count(*) AS row_count", f"count(DISTINCT {key}) AS key_count")
+            staged_records(warehouse, feed).selectExpr(
+                f"'{feed}' AS feed", "count(*) AS row_count", f"count(DISTINCT {key}) AS key_count"
+            )
             for feed, key in BUSINESS_KEYS.items()
         )
     )
@@ -66,7 +74,7 @@ def load_folder(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """
     run_id = uuid4().hex
     stage_feeds(warehouse, landing, run_id)
-    staged = {feed: table.read().withColumn("feed", F.lit(feed)) for feed, table in warehouse.staging.items()}
+    staged = {feed: staged_records(warehouse, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS}
     warehouse.fraud_report.ensure()
     run_together(
         warehouse.spark,
@@ -77,7 +85,7 @@ def load_folder(warehouse: Warehouse, landing: Landing) -> DataFrame:
     file = ["path", "feed", "batch_dt"]
     rejects = warehouse.quarantine.read().where(F.col("load_id").isin([_load_id(feed, run_id) for feed in FEEDS]))
     outcomes = union_rows(
-        landing.names().where("feed IS NOT NULL").selectExpr(*file, "'found' AS outcome"),
+        landing.files.where("feed IS NOT NULL").selectExpr(*file, "'found' AS outcome"),
         rejects.selectExpr(*file, f"if(reason = '{UNREADABLE}', 'unreadable', 'rejected') AS outcome"),
         *(rows.selectExpr(*file, "'stored' AS outcome") for rows in staged.values()),
     )

@@ -1,69 +1,103 @@
 """Keeping the stored terminal history in step with the daily snapshots.
 
-A snapshot takes effect at the midnight that starts its day. Every step publishes a whole new version of the
-history, noting the last snapshot date in it, so a stopped job resumes where the last version ends.
+A snapshot takes effect at the midnight that starts its day. Every job publishes a whole new version of the
+history, noting the last snapshot date in it, so a stop never leaves a truncated one.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import close_of_business
+from cardwarden.functions.times import day_of
 from cardwarden.jobs.batches import dates_in, in_chunks, on_dates
+from cardwarden.jobs.loading import LOADED, ledger_dates, ledger_entries, unmerged_dates
 from cardwarden.jobs.quarantine import as_json, quarantine_by_date
-from cardwarden.operators.scd2 import roll_back, scd2_merge, scd2_replay
+from cardwarden.operators.scd2 import roll_back, scd2_merge, scd2_replay, scd2_upsert, undo_merges
 from cardwarden.operators.shaping import no_rows
 from cardwarden.operators.snapshots import Tracking, one_row_per_key, rows_not_kept
 from cardwarden.schemas import TERMINAL, TERMINAL_ATTRIBUTES, TERMINAL_HISTORY, TERMINALS_FEED
 from cardwarden.session import run_together
 from cardwarden.sources.feed import set_aside
+from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import Warehouse
 
 TERMINALS = Tracking("terminal_id", TERMINAL_ATTRIBUTES)
 TERMINALS_NULL_SAFE = Tracking("terminal_id", TERMINAL_ATTRIBUTES, null_safe=True)
 
-# The most snapshots merged in one pass. It bounds both a terminal's rows in a task and the work that a stop loses.
+# The most snapshots merged in one pass. It bounds a terminal's rows in a task, and changes no result.
 SNAPSHOTS_PER_PASS = 31
 
+TOO_OLD = "too_old"
+
 
 def merged_through(warehouse: Warehouse) -> date:
     """The date of the last snapshot in the stored history, or the earliest possible date if none is on record."""
-    latest = warehouse.terminal_history.latest()
-    return date.fromisoformat(latest.note) if latest and latest.note else date.min
+    return _noted_dates(warehouse)[0]
 
 
-def merge_snapshot(warehouse: Warehouse, snapshots: DataFrame, day: date, tracking: Tracking = TERMINALS) -> None:
-    """Merge the snapshot of ``day``, unless there is none or the history already includes that day."""
+def merge_snapshot(
+    warehouse: Warehouse, snapshots: DataFrame, day: date, tracking: Tracking = TERMINALS, is_partial: bool = False
+) -> None:
+    """Merge the snapshot of ``day``, unless there is none or the history already includes that day.
+
+    A snapshot that ``is_partial`` may lack some offices, so it opens and changes terminals but deletes none.
+    """
     if day > merged_through(warehouse) and not snapshots.where(on_dates([day], "snapshot_dt")).isEmpty():
         history, midnight = warehouse.terminal_history.read(), datetime.combine(day, time.min)
-        _publish(warehouse, snapshots, [day], lambda kept: scd2_merge(history, kept, tracking, midnight))
+        merge = partial(scd2_upsert if is_partial else scd2_merge, history, tracking=tracking, moment=midnight)
+        warehouse.terminal_history.publish(_merged(warehouse, snapshots, [day], merge), note=str(day))
 
 
 def catch_up(
     warehouse: Warehouse, snapshots: DataFrame, tracking: Tracking = TERMINALS, per_pass: int = SNAPSHOTS_PER_PASS
 ) -> None:
-    """Merge every snapshot later than the history, in date order. A day without a snapshot deletes nothing."""
-    last_merged = merged_through(warehouse)
-    pending = dates_in(snapshots.where(f"snapshot_dt > DATE '{last_merged}'"), "snapshot_dt")
-    _replay(warehouse, warehouse.terminal_history.read(), snapshots, pending, tracking, per_pass)
+    """Merge every snapshot later than the history, in date order. A day without a snapshot deletes nothing.
+
+    Each pass only extends the history, so it is published at once and a stopped job resumes after it.
+    """
+    pending = dates_in(snapshots.where(f"snapshot_dt > DATE '{merged_through(warehouse)}'"), "snapshot_dt")
+    for days in in_chunks(pending, per_pass):
+        extended = _replayed(warehouse, warehouse.terminal_history.read(), snapshots, days, tracking, per_pass)
+        warehouse.terminal_history.publish(extended, note=str(days[-1]))
 
 
 def rebuild(
     warehouse: Warehouse, snapshots: DataFrame, tracking: Tracking = TERMINALS, per_pass: int = SNAPSHOTS_PER_PASS
 ) -> None:
-    """Replace the history with the one that daily merges of ``snapshots`` would have built from nothing."""
-    empty = no_rows(warehouse.spark, TERMINAL_HISTORY)
-    _replay(warehouse, empty, snapshots, dates_in(snapshots, "snapshot_dt"), tracking, per_pass)
-
-
-def repair(warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date], tracking: Tracking = TERMINALS) -> None:
-    """Undo any merges from the first of the sorted ``days`` on, then merge those days: the cure for a late file."""
-    if days:
-        before = roll_back(warehouse.terminal_history.read(), close_of_business(days[0] - timedelta(days=1)))
-        _replay(warehouse, before, snapshots, days, tracking, SNAPSHOTS_PER_PASS)
+    """Replace the history, at one stroke, with what daily merges of ``snapshots`` would have built from nothing."""
+    days = dates_in(snapshots, "snapshot_dt")
+    rebuilt = _replayed(warehouse, no_rows(warehouse.spark, TERMINAL_HISTORY), snapshots, days, tracking, per_pass)
+    warehouse.terminal_history.publish(rebuilt, note=str(max(days, default=date.min)))
+
+
+def follow_workbooks(warehouse: Warehouse, per_pass: int = SNAPSHOTS_PER_PASS) -> None:
+    """Bring the history in line with the terminal workbooks that have been loaded.
+
+    A date's snapshot is all records, even none, of its readable workbooks. If one that is already merged changes,
+    the merges from that date on are undone and made again. Only this job's own merges can be made again, so what
+    came from an import or from other snapshots is sealed, and workbooks dated within it go to the quarantine.
+    """
+    unmerged, last_merged = unmerged_dates(warehouse), merged_through(warehouse)
+    delivered = ledger_dates(warehouse, TERMINALS_FEED)
+    changed = unmerged.read() | {day for day in delivered if day > last_merged}
+    if not changed:
+        return
+    sealed = _sealed_through(warehouse)
+    if too_old := sorted(day for day in changed if day <= sealed):
+        rejects = set_aside(_readable_workbooks(warehouse, too_old), TERMINALS_FEED, TOO_OLD)
+        quarantine_by_date(warehouse, rejects, TOO_OLD, too_old)
+    if first := min(changed.difference(too_old), default=None):
+        affected = sorted(day for day in delivered if day >= first)
+        days, undone = dates_in(_readable_workbooks(warehouse, affected)), [d for d in affected if d <= last_merged]
+        if days or undone:
+            snapshots = warehouse.terminal_snapshots.read(days).selectExpr(*TERMINAL.names, "batch_dt AS snapshot_dt")
+            before = undo_merges(warehouse.terminal_history.read(), undone)
+            history = _replayed(warehouse, before, snapshots, days, TERMINALS, per_pass)
+            warehouse.terminal_history.publish(history, note=f"{affected[-1]}_{sealed}")
+    unmerged.discard(changed)
 
 
 def roll_back_history(warehouse: Warehouse, moment: datetime) -> None:
@@ -72,22 +106,42 @@ def roll_back_history(warehouse: Warehouse, moment: datetime) -> None:
     warehouse.terminal_history.publish(roll_back(warehouse.terminal_history.read(), moment), note=str(last_merged))
 
 
-def _replay(
+def _noted_dates(warehouse: Warehouse) -> list[date]:
+    """The last snapshot date and, if ``follow_workbooks`` wrote the version, the last sealed date."""
+    latest = warehouse.terminal_history.latest()
+    return list(map(date.fromisoformat, latest.note.split("_"))) if latest and latest.note else [date.min]
+
+
+def _sealed_through(warehouse: Warehouse) -> date:
+    last_merged, *sealed = _noted_dates(warehouse)
+    if sealed or not warehouse.terminal_history.latest():
+        return max(sealed, default=date.min)
+    (last_opened,) = warehouse.terminal_history.read().agg(F.max(day_of("effective_from"))).first()
+    return max(last_merged, last_opened or date.min)
+
+
+def _readable_workbooks(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    return ledger_entries(warehouse, TERMINALS_FEED, days).where(F.col("status") == LOADED)
+
+
+def _replayed(
     warehouse: Warehouse,
     history: DataFrame,
     snapshots: DataFrame,
     days: Sequence[date],
     tracking: Tracking,
     per_pass: int,
-) -> None:
-    for chunk in in_chunks(days, per_pass):
-        _publish(warehouse, snapshots, chunk, partial(scd2_replay, history, tracking=tracking, days=chunk))
-        history = warehouse.terminal_history.read()
+) -> DataFrame:
+    """``history`` after the snapshots of ``days``. What lies between two passes is kept in scratch."""
+    for place, chunk in enumerate(in_chunks(days, per_pass)):
+        merge = partial(scd2_replay, materialize(history) if place else history, tracking=tracking, days=chunk)
+        history = _merged(warehouse, snapshots, chunk, merge)
+    return history
 
 
-def _publish(
+def _merged(
     warehouse: Warehouse, snapshots: DataFrame, days: Sequence[date], merge: Callable[[DataFrame], DataFrame]
-) -> None:
+) -> DataFrame:
     """Merge the kept rows of ``days``. The others are in quarantine before the new history counts."""
     rows = snapshots.where(on_dates(days, "snapshot_dt"))
     left_out = rows_not_kept(rows, TERMINALS).withColumnRenamed("snapshot_dt", "batch_dt")
@@ -97,4 +151,4 @@ def _publish(
         partial(merge, one_row_per_key(rows, TERMINALS)),
         partial(quarantine_by_date, warehouse, rejects, "snapshot", days),
     )
-    warehouse.terminal_history.publish(merged, note=str(days[-1]))
+    return merged

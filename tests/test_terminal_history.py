@@ -73,6 +73,24 @@ def test_catch_up_resumes_after_a_stop(warehouse, snapshots):
     assert stored(warehouse) == bag(EXPECTED)
 
 
+def test_a_rebuild_counts_only_when_whole_and_an_empty_one_leaves_nothing(warehouse, snapshots):
+    jobs.rebuild(warehouse, snapshots, per_pass=2)
+    with stop_at(f"{jobs.__name__}._merged", lambda _, rows, days, merge: DAYS[2] in days), pytest.raises(Stopped):
+        jobs.rebuild(warehouse, snapshots, TERMINALS_NULL_SAFE, per_pass=2)
+    assert stored(warehouse) == bag(EXPECTED)
+    jobs.rebuild(warehouse, snapshots.where("false"))
+    assert not stored(warehouse)
+
+
+def test_a_partial_snapshot_is_stored_deletes_nothing_and_quarantines_what_it_drops(spark, warehouse, snapshots):
+    jobs.merge_snapshot(warehouse, snapshots, DAYS[0])
+    rows = [(key, "POS", "city", "new", DAYS[1]) for key in ("moves", "moves", None)]
+    jobs.merge_snapshot(warehouse, frame(spark, TERMINAL_SNAPSHOTS, rows), DAYS[1], is_partial=True)
+    still_open = scd2.open_versions(warehouse.terminal_history.read())
+    assert values(still_open, "terminal_address") == [None, "a", "c", "f", "new"]
+    assert values(warehouse.quarantine.read(), "reason") == ["null_key", "surplus_row"]
+
+
 def test_rolling_back_lets_the_later_snapshots_be_merged_again(warehouse, snapshots):
     jobs.rebuild(warehouse, snapshots)
     jobs.roll_back_history(warehouse, at("2021-03-01 23:59:59"))
