@@ -14,10 +14,14 @@ from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import TIME
 from cardwarden.storage.scratch import materialize, reusable
-from cardwarden.storage.tables import IS_REMOVED
+from cardwarden.storage.tables import IS_REMOVED, NO_DAY, KeyedTable, day_bucket
 
 GAP_SECONDS = 600
 
+# Runs are stored by the day on which they start, except the few that last longer than a day.
+LONG_RUNS = NO_DAY
+RUN_BUCKET = f"if(last_dt - first_dt > INTERVAL 1 DAY, {LONG_RUNS}, {day_bucket('first_dt')})"
+
 
 def reject_runs(transactions: DataFrame) -> DataFrame:
     """The runs in ``transactions``."""
@@ -29,16 +33,22 @@ def bursts(runs: DataFrame) -> DataFrame:
     return runs.where("second_dt < last_dt").drop("second_dt")
 
 
-def run_changes(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """What further ``transactions`` do to the ``stored`` runs: new and grown runs, and removals of absorbed ones."""
+def run_changes(stored: KeyedTable, transactions: DataFrame) -> DataFrame:
+    """What further ``transactions`` do to the ``stored`` runs: the new runs, and removals of those that they replace.
+
+    Only the buckets around the days of the transactions are read, however long the table's history is.
+    """
     arrived = materialize(_runs_within_days(transactions))
+    around = {LONG_RUNS} | {day + shift for day in stored.buckets_of(arrived) for shift in (-2, -1, 0, 1)}
     spans = arrived.groupBy("card_num").agg(F.min("first_dt").alias("earliest"), F.max("last_dt").alias("latest"))
     gap = f"INTERVAL {GAP_SECONDS} SECONDS"
     in_reach = F.expr(f"last_dt + {gap} >= earliest AND first_dt <= latest + {gap}")
-    nearby = lookup(stored, spans, ["card_num"], "left_semi", where=in_reach).withColumn("is_new", F.lit(False))
-    parts = reusable(_with_run_start(arrived.unionByName(nearby)))
-    absorbed = parts.where("NOT is_new AND first_dt > run_start").drop("run_start").withColumn(IS_REMOVED, F.lit(True))
-    return _fold(parts).where("is_new").withColumn(IS_REMOVED, F.lit(False)).unionByName(absorbed).drop("is_new")
+    nearby = lookup(stored.read(around), spans, ["card_num"], "left_semi", where=in_reach)
+    parts = _with_run_start(arrived.unionByName(nearby.withColumn("is_new", F.lit(False))))
+    is_changed = F.bool_or("is_new").over(Window.partitionBy("card_num", "run_start"))
+    parts = reusable(parts.withColumn("is_changed", is_changed).where("is_changed").drop("is_changed"))
+    replaced = parts.where("NOT is_new").drop("run_start").withColumn(IS_REMOVED, F.lit(True))
+    return _fold(parts).withColumn(IS_REMOVED, F.lit(False)).unionByName(replaced).drop("is_new")
 
 
 def _runs_within_days(transactions: DataFrame) -> DataFrame:

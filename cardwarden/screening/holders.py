@@ -1,6 +1,7 @@
 """The chain from a transaction to its card, account and holder. Keys match by exact text."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from cardwarden.functions.people import full_name
 from cardwarden.operators.bloom import build_filter, might_be_in
 from cardwarden.operators.joins import lookup
-from cardwarden.storage.scratch import is_small, materialize, reusable
+from cardwarden.session import run_together
+from cardwarden.storage.scratch import freeze, is_small, materialize, reusable
 
 # About a byte per card, at which the filter passes one other card in twenty. The join then drops those.
 _CARDS_PER_FILTER_WORD = 8
@@ -22,6 +24,38 @@ class Bank:
     accounts: DataFrame
     clients: DataFrame
 
+    def frozen(self) -> "Bank":
+        """A copy that stays as it is when the dimensions are refreshed, as a long-running stream needs."""
+        copies = (partial(freeze, rows) for rows in (self.cards, self.accounts, self.clients))
+        return Bank(*run_together(self.cards.sparkSession, *copies))
+
+
+@dataclass(frozen=True)
+class CardSet:
+    """Cards that are ready to meet any number of transactions.
+
+    If they are too many to broadcast but a Bloom filter of them is not, that ``summary`` keeps most transactions
+    out of the shuffle.
+    """
+
+    cards: DataFrame
+    summary: DataFrame | None
+
+    @classmethod
+    def of(cls, cards: DataFrame) -> "CardSet":
+        """Store and summarise the cards as far as their number calls for."""
+        cards = reusable(cards)
+        if is_small(cards):
+            return cls(cards, None)
+        summary = materialize(build_filter(cards, "card_num", _CARDS_PER_FILTER_WORD))
+        return cls(cards, summary if is_small(summary) else None)
+
+    def match(self, transactions: DataFrame) -> DataFrame:
+        """The transactions made with these cards, with all columns of the card."""
+        if self.summary is not None:
+            transactions = might_be_in(transactions, "card_num", self.summary)
+        return lookup(transactions, self.cards, ["card_num"])
+
 
 def holders(clients: DataFrame) -> DataFrame:
     """What screening needs to know of each client, with the full name as ``fio``."""
@@ -53,16 +87,9 @@ def cards_of_clients(bank: Bank, clients: DataFrame) -> DataFrame:
 def transactions_of_cards(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """The transactions made with ``cards``, with all columns of the card.
 
-    This is the one join that touches the fact, so the cards are narrowed down first, from the client's end. If
-    they are still too many to broadcast but a Bloom filter of them is not, it keeps most of the fact out of the
-    shuffle.
+    This is the one join that touches the fact, so the cards are narrowed down first, from the client's end.
     """
-    if not is_small(transactions):
-        cards = reusable(cards)
-        if not is_small(cards):
-            summary = materialize(build_filter(cards, "card_num", _CARDS_PER_FILTER_WORD))
-            transactions = might_be_in(transactions, "card_num", summary) if is_small(summary) else transactions
-    return lookup(transactions, cards, ["card_num"])
+    return (CardSet(cards, None) if is_small(transactions) else CardSet.of(cards)).match(transactions)
 
 
 def transactions_with_holders(transactions: DataFrame, bank: Bank) -> DataFrame:

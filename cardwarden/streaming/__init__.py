@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each returns its started query and keeps its checkpoint inside the warehouse.
 
-No row is ever too late, so there are no watermarks. Every write is keyed by the micro-batch id, which makes a
-micro-batch that is replayed after a stop replace its own output.
+No row is ever too late, so there are no watermarks. A monitor keys every write by the micro-batch id and a file
+stream by the file's path, so a micro-batch that is replayed after a stop doubles nothing.
 """

@@ -1,4 +1,7 @@
-"""Monitors over a stream of staged transactions. The dimensions are static for the life of a query."""
+"""Monitors over a stream of staged transactions.
+
+Each works from its own copy of the dimensions as they were when it started, so they can be refreshed while it runs.
+"""
 
 from datetime import date
 from functools import partial
@@ -13,24 +16,34 @@ from cardwarden.operators.joins import lookup
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.schemas import CARD_USE, OPERATION, TRANSACTION
 from cardwarden.screening.bursts import run_changes
-from cardwarden.screening.holders import Bank, cards_of_accounts, cards_of_clients, transactions_of_cards
-from cardwarden.screening.rules import rule_hits
+from cardwarden.screening.holders import Bank, CardSet, cards_of_accounts, cards_of_clients, transactions_of_cards
 from cardwarden.screening.suspects import Timing, account_suspects, suspect_cards, with_passport_expiry
 from cardwarden.session import run_together
-from cardwarden.storage.scratch import materialize, reusable
+from cardwarden.storage.scratch import KeptUntilChange, freeze, is_small, materialize
+from cardwarden.storage.tables import hash_bucket
 from cardwarden.storage.warehouse import Warehouse
 from cardwarden.streaming.running import start_stream
 
+CARD_BUCKET = hash_bucket("card_num", 64)
+
 
 def stream_fraud_alerts(
     warehouse: Warehouse, transactions: DataFrame, bank: Bank, blacklist: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``fraud_alerts`` each transaction made when its account or passport was already invalid."""
-    cards = reusable(suspect_cards(bank, blacklist, date.max, Timing.EVENT_TIME).drop("account_num", "fio"))
+    """Append to ``fraud_alerts`` each transaction made when its account or passport was already invalid.
+
+    Nearly every card expires some day. Those that have by a micro-batch's last day are picked out once for that day.
+    """
+    cards = freeze(suspect_cards(bank, blacklist, date.max, Timing.EVENT_TIME).drop("account_num", "fio"))
+    suspects_by = KeptUntilChange(warehouse.spark, lambda day: CardSet.of(cards.where(F.col("since") <= day)))
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
-        last_day = arrived.agg(F.max(day_of("trans_date"))).first()[0] or date.min
-        hits = rule_hits(arrived, cards.where(F.col("since") <= last_day), last_day, Timing.EVENT_TIME)
+        if is_small(cards):
+            suspects = CardSet.of(cards)
+        else:
+            arrived = materialize(arrived)
+            suspects = suspects_by(arrived.agg(F.max(day_of("trans_date"))).first()[0])
+        hits = suspects.match(arrived).where(day_of("trans_date") >= F.col("since"))
         alerts = hits.withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})
         warehouse.fraud_alerts.replace_partition(micro_batch, alerts)
 
@@ -42,7 +55,7 @@ def stream_account_findings(
 ) -> StreamingQuery:
     """Keep in ``account_findings`` each passport's earliest hit on an expired account, its ties and all its hits."""
     accounts = without_nulls(account_suspects(bank, as_of), "passport_num").select("account_num", "passport_num")
-    cards = reusable(cards_of_accounts(bank.cards, accounts).drop("account_num"))
+    cards = freeze(cards_of_accounts(bank.cards, accounts).drop("account_num"))
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
         hits = transactions_of_cards(arrived, cards).selectExpr(
@@ -60,24 +73,30 @@ def stream_blacklist_matches(
     """Match two streams: append a listed holder's transaction when the later of it and the listing arrives.
 
     A listing flags transactions of any age, so a stream-stream join would have to hold the whole fact as state,
-    a busy passport's share of it in one task. What has been seen is kept in tables instead.
+    a busy passport's share of it in one task. What has been seen is kept in tables instead, divided by card, and a
+    new listing reads only the parts that hold its holders' cards.
     """
     clients = with_passport_expiry(bank.clients).selectExpr("client_id", "passport_num AS passport")
-    passports = reusable(cards_of_clients(bank, clients).drop("client_id"))
+    passports = freeze(cards_of_clients(bank, clients).drop("client_id"))
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
+        arrived = materialize(arrived)
+        listed = arrived.where("passport IS NOT NULL").groupBy("passport").agg(F.min("listed_dt").alias("listed_dt"))
+        their_cards = lookup(passports, listed, ["passport"]).withColumn("listed_in", F.lit(micro_batch))
+        new_rows = arrived.where("passport IS NULL").selectExpr(
+            *OPERATION.names, "batch_dt", f"{CARD_BUCKET} AS card_bucket", f"{micro_batch}L AS micro_batch"
+        )
         run_together(
             warehouse.spark,
-            partial(warehouse.seen_operations.replace_partition, micro_batch, arrived.where("passport IS NULL")),
-            partial(warehouse.seen_listings.replace_partition, micro_batch, arrived.where("passport IS NOT NULL")),
+            partial(warehouse.seen_operations.replace_partitions, new_rows),
+            partial(warehouse.listed_cards.upsert, their_cards, micro_batch),
         )
-        listed = warehouse.seen_listings.read().groupBy("passport").agg(F.min("micro_batch").alias("listed_in"))
-        cards = materialize(lookup(passports, listed, ["passport"]))
-        seen, number = warehouse.seen_operations.read(), F.col("micro_batch")
-        by_new_rows = transactions_of_cards(seen.where(number == micro_batch), cards)
+        cards = warehouse.listed_cards.read()
         newly_listed = cards.where(F.col("listed_in") == micro_batch)
-        by_new_listings = transactions_of_cards(seen.where(number < micro_batch), newly_listed)
-        warehouse.blacklist_matches.replace_partition(micro_batch, by_new_rows.unionByName(by_new_listings))
+        buckets = [bucket for (bucket,) in newly_listed.selectExpr(CARD_BUCKET).distinct().collect()]
+        seen = warehouse.seen_operations.read(buckets).where(F.col("micro_batch") < micro_batch)
+        matches = transactions_of_cards(new_rows, cards).unionByName(transactions_of_cards(seen, newly_listed))
+        warehouse.blacklist_matches.replace_partition(micro_batch, matches)
 
     operations = without_nulls(transactions, "card_num").select(*OPERATION.names, "batch_dt")
     listings = without_nulls(blacklist, "passport_num").selectExpr("passport_num AS passport", "batch_dt AS listed_dt")
@@ -90,8 +109,8 @@ def blacklist_matches(warehouse: Warehouse) -> DataFrame:
 
     It is worked out here, not stored, because a listing from an earlier batch may still arrive.
     """
-    listed = warehouse.seen_listings.read().groupBy("passport").agg(F.min("listed_dt").alias("listed_dt"))
-    matches = lookup(warehouse.blacklist_matches.read(), listed, ["passport"])
+    listed = warehouse.listed_cards.read().select("card_num", "listed_dt")
+    matches = lookup(warehouse.blacklist_matches.read(), listed, ["card_num"])
     return matches.selectExpr(*OPERATION.names, "passport", "greatest(batch_dt, listed_dt) AS known_dt")
 
 
@@ -132,7 +151,7 @@ def stream_reject_runs(warehouse: Warehouse, transactions: DataFrame, every: str
     """
 
     def store(arrived: DataFrame, micro_batch: int) -> None:
-        warehouse.reject_runs.upsert(run_changes(warehouse.reject_runs.read(before=micro_batch), arrived), micro_batch)
+        warehouse.reject_runs.upsert(run_changes(warehouse.reject_runs, arrived), micro_batch)
 
     attempts = transactions.where(rejected()).select("card_num", "trans_date", "amt", "oper_result")
     return start_stream(warehouse, "reject_runs", attempts, store, every)

@@ -12,8 +12,6 @@ from cardwarden.storage.warehouse import Warehouse
 
 # Given to each stream as it starts, unless the session has made its own choice.
 STREAM_SETTINGS = {
-    # Archive between micro-batches. In the background, files would vanish while the drop folder is being read.
-    "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
     # State that is never evicted has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,5 +48,6 @@ def start_stream(
 
     writer = rows.writeStream.foreachBatch(store_tidily).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    checkpoint = f"{warehouse.checkpoints}/{name}"
     with with_fallbacks(rows.sparkSession, STREAM_SETTINGS):
-        return writer.option("checkpointLocation", f"{warehouse.checkpoints}/{name}").start()
+        return writer.queryName(checkpoint).option("checkpointLocation", checkpoint).start()

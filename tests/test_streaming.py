@@ -1,26 +1,34 @@
 """Streams under late rows, and under a stop after a micro-batch has been stored but before it is committed."""
 
+from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 from os import utime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from cardwarden.jobs.daily import run_daily
+from cardwarden.jobs.dimensions import refresh_dimensions
 from cardwarden.schemas import LISTING_BATCHES, TRANSACTION_BATCHES
 from cardwarden.screening.bursts import bursts
+from cardwarden.sources.landing import Landing
 from cardwarden.streaming import arrivals, monitors
 from cardwarden.streaming.arrivals import DropFolder
 from cardwarden.streaming.running import STREAM_SETTINGS, staged_stream
-from tests.support.faults import stop_after
-from tests.support.files import deliver, text_file, workbook
+from tests.support.faults import stop_after, stop_at
+from tests.support.files import deliver, paths_under, text_file, workbook
 from tests.support.frames import at, bag, day, frame, values
 from tests.support.tiny_bank import AS_OF
 
 NOON = at("2021-03-02 12:00:00")
 A_YEAR = 365 * 86_400
 TABLES = "cardwarden.storage.tables"
+MOVE = "cardwarden.sources.landing.Landing.move_to"
 
 
 def after(seconds):
@@ -56,6 +64,20 @@ def run_twice(start, stop):
     start().awaitTermination()
 
 
+@contextmanager
+def stored_files_read(warehouse):
+    """Collects the files of every scan of the warehouse within the block, except the arrivals in staging."""
+    files, original = [], DataFrameReader.parquet
+
+    def parquet(*arguments, **options):
+        rows = original(*arguments, **options)
+        files.extend(file for file in rows.inputFiles() if warehouse.root in file and "/stg_" not in file)
+        return rows
+
+    with patch.object(DataFrameReader, "parquet", parquet):
+        yield files
+
+
 def test_a_repeat_is_recognized_after_a_restart(spark, warehouse, inbox):
     start = partial(monitors.stream_distinct_transactions, warehouse, inbox.stream())
     inbox.add(use("C1", 0), use("C1", 0), use(None, 0))
@@ -71,7 +93,7 @@ def test_a_late_row_corrects_its_hour(warehouse, inbox):
     inbox.add(use("C1", 0), use("C1", A_YEAR))
     start().awaitTermination()
     inbox.add(use("C1", 3599.5))
-    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish"))
+    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish_by"))
     assert bag(warehouse.hourly_totals.read(), "hour_start", "row_count") == bag([(NOON, 2), (after(A_YEAR), 1)])
 
 
@@ -81,7 +103,7 @@ def test_a_late_row_unites_two_bursts(warehouse, inbox):
     start().awaitTermination()
     assert values(bursts(warehouse.reject_runs.read()), "first_dt") == [NOON, after(1202)]
     inbox.add(use("C1", 602), use("C1", -600), use("C2", 9))
-    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish"))
+    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish_by"))
     assert bag(bursts(warehouse.reject_runs.read())) == bag([("C1", after(-600), after(1204), 8, 1)])
 
 
@@ -91,7 +113,7 @@ def test_a_late_earlier_row_replaces_the_finding(warehouse, inbox, bank):
     start().awaitTermination()
     assert bag(warehouse.account_findings.read()) == bag([("P1", NOON, 2, 2)])
     inbox.add(use("C1", -5), use("C1", 5))
-    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish"))
+    run_twice(start, stop_after(f"{TABLES}.VersionedTable.publish_by"))
     assert bag(warehouse.account_findings.read()) == bag([("P1", after(-5), 1, 4)])
 
 
@@ -108,21 +130,98 @@ def test_a_new_listing_flags_transactions_already_seen(spark, tmp_path, warehous
     assert bag(monitors.blacklist_matches(warehouse).selectExpr("passport", "day(known_dt)")) == bag(known)
 
 
-def test_files_load_once_however_late_and_are_archived(tmp_path, warehouse):
+def test_alerts_survive_a_refresh_of_the_dimensions_and_a_replay(spark, warehouse, inbox, bank, at_both_sizes):
+    def start(every=None):
+        return monitors.stream_fraud_alerts(warehouse, inbox.stream(), warehouse.bank(), blacklist, every)
+
+    blacklist = frame(spark, LISTING_BATCHES, [])
+    refresh_dimensions(warehouse, bank)
+    query = start(every="1 second")
+    try:
+        for rows in ([use("C1", 0), use("C1b", 0)], [use("C1b", 86_400)]):
+            inbox.add(*rows)
+            query.processAllAvailable()
+            refresh_dimensions(warehouse, bank)
+    finally:
+        query.stop()
+    inbox.add(use("C2", 86_400), use("C2", 0))
+    run_twice(start, stop_after(f"{TABLES}.Table.replace_partition"))
+    alerts = [("C1", NOON, "account"), ("C1b", after(86_400), "account"), ("C2", after(86_400), "passport")]
+    assert bag(warehouse.fraud_alerts.read(), "card_num", "event_dt", "event_type") == bag(alerts)
+
+
+def test_files_load_once_however_late_and_all_are_archived(tmp_path, warehouse):
     landing, archive = tmp_path / "landing", tmp_path / "archive"
     start = partial(arrivals.stream_transaction_files, warehouse, DropFolder(str(landing), str(archive)))
-    others = {"a/notes.txt": text_file([("undated",)]), "a/empty.txt": b"", "a/terminals_01032021.xlsx": workbook([])}
-    deliver(landing, {"a/t_01032021.txt": text_file([("1",), "1;2;3;4;5;6;7;8"]), **others})
-    start().awaitTermination()
+    undated = {"a/notes.txt": text_file([("undated",)]), "a/empty.txt": b""}
+    deliver(landing, {"a/t_01032021.txt": text_file([("1",), "1;2;3;4;5;6;7;8"]), "a/terminals_1.xlsx": b"", **undated})
+    run_twice(start, stop_after(MOVE, lambda moved, *_: moved.files.count() > 1))
     deliver(landing, {"b/t_01032021.txt": text_file([("1",), ("2",)])})
     utime(landing / "b/t_01032021.txt", (86_400, 86_400))
-    run_twice(start, stop_after(f"{TABLES}.Table.replace_partitions"))
-    assert values(arrivals.streamed_records(warehouse, "transactions"), "trans_id") == ["1", "1", "2"]
-    undated = [("a/notes.txt", "undated_file"), ("a/empty.txt", "undated_file")]
-    rejected = [("a/t_01032021.txt", "too_many_fields")]
-    assert bag(warehouse.quarantine.read(), "path", "reason") == bag(undated + rejected)
-    assert [file.name for file in (landing / "a").iterdir()] == ["terminals_01032021.xlsx"]
-    assert {file.name for file in archive.rglob("*.txt")} == {"t_01032021.txt", "notes.txt", "empty.txt"}
+    run_twice(start, stop_at(MOVE, lambda *_: True))
+    deliver(landing, {"_c/t_01032021.txt": text_file([("3",)])})
+    start().awaitTermination()
+    assert values(warehouse.transactions.read(), "trans_id") == ["1", "1", "2", "3"]
+    set_aside = [("a/t_01032021.txt", "too_many_fields"), *((path, "undated_file") for path in undated)]
+    assert bag(warehouse.quarantine.read(), "path", "reason") == bag(set_aside)
+    assert paths_under(landing) == {"a/terminals_1.xlsx"}
+    loaded = {f"{office}/t_01032021.txt.backup" for office in ("a", "b", "_c")}
+    assert paths_under(archive) == loaded | {f"{path}.rejected" for path in undated}
+
+
+def test_the_daily_run_takes_over_from_a_stream_that_stopped_before_its_ledger(spark, tmp_path, warehouse, bank):
+    landing = deliver(tmp_path / "landing", {"passport_blacklist_01032021.xlsx": workbook([(None, "P5")] * 2)})
+    start = partial(arrivals.stream_blacklist_workbooks, warehouse, DropFolder(landing))
+    with stop_after(f"{TABLES}.Table.append"), pytest.raises(StreamingQueryException, match="Stopped"):
+        start().awaitTermination()
+    assert run_daily(warehouse, Landing.open(spark, landing), bank) == [day("2021-03-01")]
+    deliver(landing, {"late/passport_blacklist_01032021.xlsx": workbook([(None, "P6")])})
+    run_twice(start, stop_after(f"{TABLES}.Table.append"))
+    assert values(warehouse.blacklist.read(), "passport_num") == ["P5", "P5", "P6"]
+
+
+def test_a_late_workbook_repairs_the_history_across_a_stop(tmp_path, warehouse):
+    landing = deliver(tmp_path / "landing", {f"terminals_0{n}032021.xlsx": workbook([(f"T{n}",)]) for n in (1, 2)})
+    start = partial(arrivals.stream_terminal_workbooks, warehouse, DropFolder(landing))
+    start().awaitTermination()
+    deliver(landing, {"late/terminals_01032021.xlsx": workbook([("T2",)])})
+    run_twice(start, stop_at(f"{TABLES}.VersionedTable.publish", lambda *_: True))
+    versions = warehouse.terminal_history.read().selectExpr("terminal_id", "day(effective_from)", "deleted_flg")
+    assert bag(versions) == bag([("T1", 1, 1), ("T2", 1, 0)])
+
+
+def test_a_replay_neither_loses_nor_doubles_a_finding(tmp_path, warehouse, bank):
+    landing = deliver(tmp_path / "landing", {"a_03032021.txt": text_file([("1", NOON, 1, "C1"), ("2", NOON, 1, "C2")])})
+    start = partial(arrivals.stream_landing_to_report, warehouse, DropFolder(landing), bank)
+    start().awaitTermination()
+    deliver(landing, {"b_03032021.txt": text_file([("3", NOON, 1, "C1b")])})
+    run_twice(start, stop_at("cardwarden.streaming.live_report.publish_report", lambda *_: True))
+    assert values(warehouse.fraud_report.read(), "passport") == ["P1", "P1", "P2"]
+
+
+@pytest.mark.parametrize("stream", ["report", "matches", "bursts"])
+def test_the_files_read_per_micro_batch_do_not_grow_with_history(spark, tmp_path, warehouse, inbox, bank, stream):
+    listings, landing = Inbox(spark, tmp_path / "listings", LISTING_BATCHES), deliver(tmp_path / "landing", {})
+    query = {
+        "report": partial(arrivals.stream_landing_to_report, warehouse, DropFolder(landing), bank, AS_OF),
+        "matches": partial(monitors.stream_blacklist_matches, warehouse, inbox.stream(), listings.stream(), bank),
+        "bursts": partial(monitors.stream_reject_runs, warehouse, inbox.stream()),
+    }[stream](every="0 seconds")
+    listings.add((None, "P1", AS_OF))
+    files_read = []
+    try:
+        for week in range(5):
+            with stored_files_read(warehouse) as files:
+                inbox.add(use("C1", week * 7 * 86_400))
+                deliver(landing, {"upload.tmp": text_file([("1", after(-week), 1, "C1")])})
+                Path(landing, "upload.tmp").rename(Path(landing, f"t_{week + 1:02}032021.txt"))
+                query.processAllAvailable()
+            files_read.append(len(files))
+    finally:
+        query.stop()
+    assert files_read[1] >= files_read[-1]
+    table = {"report": warehouse.fraud_report, "matches": warehouse.blacklist_matches, "bursts": warehouse.reject_runs}
+    assert table[stream].read().count() == (1 if stream == "report" else 5)
 
 
 def test_a_running_stream_refreshes_the_report_as_files_land(tmp_path, warehouse, bank):
@@ -135,8 +234,8 @@ def test_a_running_stream_refreshes_the_report_as_files_land(tmp_path, warehouse
         deliver(landing, {".uploading": workbook([(None, "P5")])})
         (landing / ".uploading").rename(landing / "passport_blacklist_03032021.xlsx")
         query.processAllAvailable()
+        with pytest.raises(ValueError, match="already loads"):
+            arrivals.stream_blacklist_workbooks(warehouse, DropFolder(str(landing)))
     finally:
         query.stop()
     assert bag(warehouse.fraud_report.read(), "business_dt", "passport", "event_dt") == bag([(AS_OF, "P5", NOON)])
-    with pytest.raises(ValueError, match="already loads"):
-        arrivals.stream_blacklist_workbooks(warehouse, DropFolder(str(landing)))
