@@ -1,4 +1,4 @@
-"""The command line: the daily run, the drop-folder streams, ad-hoc SQL and the ready-made plans."""
+"""The command line: filling and tending a warehouse, ad-hoc SQL and the ready-made plans."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.filenames import BATCH_DATE_FORMAT
-from cardwarden.jobs.daily import DATES_PER_COMMIT, run_daily
+from cardwarden.jobs.daily import DATES_PER_COMMIT, run_daily, withdraw_files
+from cardwarden.jobs.upkeep import clean_up, import_extract
 from cardwarden.plans.catalog import plans
-from cardwarden.schemas import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED
 from cardwarden.session import build_session
 from cardwarden.sources.extract import Extract
 from cardwarden.sources.landing import Landing
@@ -17,12 +17,6 @@ from cardwarden.storage.scratch import tidy
 from cardwarden.storage.warehouse import Warehouse
 from cardwarden.streaming import arrivals
 
-FEED_STREAMS = {
-    TRANSACTIONS_FEED: arrivals.stream_transaction_files,
-    TERMINALS_FEED: arrivals.stream_terminal_workbooks,
-    BLACKLIST_FEED: arrivals.stream_blacklist_workbooks,
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
@@ -40,16 +34,33 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     """Take the drop folder to the facts, the terminal history and the fraud report."""
     landing = Landing.open(spark, options.landing, options.date_format)
     bank = Extract(spark, options.dimensions).bank()
-    days = run_daily(Warehouse(spark, options.warehouse), landing, bank, options.dates_per_commit)
+    days = run_daily(Warehouse(spark, options.warehouse), landing, bank, options.dates_per_commit, options.archive)
     print("processed", ", ".join(map(str, days)) or "nothing: every batch date is finished")
 
 
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Start a warehouse with the dimensions, facts and terminal history of an extract."""
+    import_extract(Warehouse(spark, options.warehouse), Extract(spark, options.data))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take loaded files back out of the warehouse for good, and restate the reports."""
+    paths = spark.createDataFrame([(path,) for path in options.paths], "path string")
+    print("restated", ", ".join(map(str, withdraw_files(Warehouse(spark, options.warehouse), paths))) or "nothing")
+
+
+def _unneeded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of staging tables and superseded copies, which can be deleted while no job is writing."""
+    for folder in clean_up(Warehouse(spark, options.warehouse)):
+        print(folder)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load one feed's files as they arrive, or keep the fraud report current from them."""
     warehouse = Warehouse(spark, options.warehouse)
     folder = arrivals.DropFolder(options.landing, options.archive, date_format=options.date_format)
-    if options.what in FEED_STREAMS:
-        query = FEED_STREAMS[options.what](warehouse, folder, options.every)
+    if options.what in arrivals.FEED_STREAMS:
+        query = arrivals.FEED_STREAMS[options.what](warehouse, folder, options.every)
     elif options.dimensions:
         bank = Extract(spark, options.dimensions).bank()
         query = arrivals.stream_landing_to_report(warehouse, folder, bank, every=options.every)
@@ -65,7 +76,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made plan on a folder of Parquet extracts."""
+    """Run a ready-made plan on a folder of Parquet extracts or on a warehouse."""
     _emit(plans()[options.plan](spark, options.data), options)
 
 
@@ -92,19 +103,22 @@ def _parser() -> ArgumentParser:
         return subparser
 
     daily, watch, sql, run = add("daily", _daily), add("watch", _watch), add("sql", _sql), add("run", _run)
-    for command in (daily, watch, sql):
+    imports, withdraw = add("import", _import), add("withdraw", _withdraw)
+    for command in (daily, watch, sql, imports, withdraw, add("unneeded", _unneeded)):
         command.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     for command in (daily, watch):
         command.add_argument("--landing", required=True, help="the drop folder")
         command.add_argument("--dimensions", required=command is daily, help="folder with the bank_*.parquet extracts")
         command.add_argument("--date-format", default=BATCH_DATE_FORMAT, help="how file names write the batch date")
+        command.add_argument("--archive", help="folder to move loaded and quarantined files to")
     for command in (sql, run):
         command.add_argument("--output", help="new folder for the whole result as Parquet, instead of a preview")
     daily.add_argument("--dates-per-commit", type=int, default=DATES_PER_COMMIT, help="backlog dates taken together")
-    watch.add_argument("what", choices=[*FEED_STREAMS, "report"])
-    watch.add_argument("--archive", help="folder to move consumed files to")
+    watch.add_argument("what", choices=[*arrivals.FEED_STREAMS, "report"])
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
     sql.add_argument("statement")
     run.add_argument("plan", choices=list(plans()), metavar="PLAN")
-    run.add_argument("--data", required=True, help="folder of Parquet extracts")
+    run.add_argument("--data", required=True, help="folder of Parquet extracts, or a warehouse's root folder")
+    imports.add_argument("--data", required=True, help="folder of Parquet extracts")
+    withdraw.add_argument("paths", nargs="+", metavar="PATH", help="a file's path within the drop folder")
     return parser

@@ -1,4 +1,4 @@
-"""Ready-made jobs. Each takes a session and a folder of Parquet extracts, and returns its result.
+"""Ready-made jobs. Each takes a session and a folder of Parquet extracts or a warehouse, and returns its result.
 
 A plan that stores something does so in a new warehouse under ``spark.checkpoint.dir`` and returns what it reads
 back, so plans can be tried without touching a live warehouse. Where plain SQL can state a plan's result, a

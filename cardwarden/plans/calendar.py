@@ -6,6 +6,9 @@ from datetime import date, datetime
 BUSINESS_DATE = date(2024, 2, 26)
 LANDING_BUSINESS_DATE = date(2024, 3, 2)
 
+# Jobs that run twice take the files that arrived before this day first.
+HANDOVER_DAY = date(2024, 3, 1)
+
 # The days that the stored terminal history covers, and the last month-end among them.
 HISTORY_FIRST_DAY = date(2023, 10, 1)
 HISTORY_LAST_DAY = date(2024, 2, 16)

@@ -7,7 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-AREAS = ("ingest", "facts", "terminals", "fraud", "audits", "streams", "analytics")
+AREAS = ("ingest", "facts", "terminals", "fraud", "audits", "streams", "lifecycle", "analytics")
 
 
 def plans() -> dict[str, Callable[..., DataFrame]]:

@@ -36,7 +36,7 @@ def append_transaction_fact(spark: SparkSession, data_dir: str, as_of: date = BU
     warehouse = Warehouse.scratch(spark)
     for staged in _runs(Extract(spark, data_dir).transactions(), as_of):
         facts.append_transactions(warehouse, staged)
-    return warehouse.transactions.read()
+    return warehouse.transactions.read().drop("path")
 
 
 def append_blacklist_fact(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
@@ -44,7 +44,7 @@ def append_blacklist_fact(spark: SparkSession, data_dir: str, as_of: date = BUSI
     warehouse = Warehouse.scratch(spark)
     for staged in _runs(Extract(spark, data_dir).blacklist(), as_of):
         facts.append_blacklist(warehouse, staged)
-    return warehouse.blacklist.read()
+    return warehouse.blacklist.read().drop("path")
 
 
 def reload_transaction_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.jobs import publishing
 from cardwarden.operators.earliest import earliest_per_key
 from cardwarden.plans.calendar import BUSINESS_DATE
-from cardwarden.screening import follow_up, patterns, rules, suspects
+from cardwarden.screening import cases, follow_up, patterns, rules, suspects
 from cardwarden.screening.holders import Bank, accounts_with_holders, holders
 from cardwarden.screening.suspects import Timing
 from cardwarden.sources.extract import Extract
@@ -125,6 +125,14 @@ def card_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.velocity_alerts(Extract(spark, data_dir).transactions())
 
 
+def fraud_cases(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Store and return one case per client whom any of the five rules flags, with contact details and findings."""
+    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
+    found = cases.findings(*_screening_inputs(spark, data_dir), extract.terminal_history(), as_of)
+    publishing.publish_cases(warehouse, found, extract.clients())
+    return warehouse.fraud_cases.read()
+
+
 def _screening_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bank, DataFrame]:
     extract = Extract(spark, data_dir)
     return extract.transactions(), extract.bank(), extract.blacklist()

@@ -50,7 +50,8 @@ def load_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the last two batch dates in turn, and describe the staging tables, which must hold only the last."""
     warehouse, landing = Warehouse.scratch(spark), _drop_folder(spark, data_dir)
-    days = dates_in(landing.names())[-2:]
+    days = dates_in(landing.files)[-2:]
+    staging.reset_staging(warehouse)
     for day in days:
         staging.stage_batch(warehouse, landing, day)
     latest = F.lit(max(days, default=None)).cast(DAY).alias("batch_dt")
@@ -62,6 +63,11 @@ def transaction_file_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return delimited.transaction_file_violations(_drop_folder(spark, data_dir))
 
 
+def malformed_transaction_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of times and amounts that a load turns into null, and how often each occurs."""
+    return delimited.malformed_values(_drop_folder(spark, data_dir))
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop folder's manifest: each file's name, feed, batch date and size."""
     routed = manifest.route_files(Extract(spark, data_dir).delivered_files())
@@ -103,4 +109,4 @@ def _drop_folder(spark: SparkSession, data_dir: str) -> Landing:
 def _staged(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staging.stage_feed(warehouse, _drop_folder(spark, data_dir), feed)
-    return warehouse.staging[feed].read()
+    return staging.staged_records(warehouse, feed)

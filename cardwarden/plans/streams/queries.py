@@ -15,7 +15,7 @@ from cardwarden.jobs.publishing import stored_report
 from cardwarden.operators.joins import task_count
 from cardwarden.plans.calendar import BUSINESS_DATE, LANDING_BUSINESS_DATE
 from cardwarden.plans.terminals.queries import for_export
-from cardwarden.schemas import BLACKLIST_FEED, TRANSACTIONS_FEED
+from cardwarden.schemas import FILE_ORIGIN, LISTING
 from cardwarden.screening.bursts import bursts
 from cardwarden.session import listing_per_core, with_fallbacks
 from cardwarden.sources.extract import Extract
@@ -30,13 +30,13 @@ from cardwarden.streaming.running import staged_stream
 def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact after each dated file has been loaded exactly once."""
     warehouse = _replay_files(Extract(spark, data_dir), arrivals.stream_transaction_files)
-    return arrivals.streamed_records(warehouse, TRANSACTIONS_FEED)
+    return warehouse.transactions.read()
 
 
 def stream_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist fact after each dated workbook has been loaded exactly once."""
     warehouse = _replay_files(Extract(spark, data_dir), arrivals.stream_blacklist_workbooks)
-    return arrivals.streamed_records(warehouse, BLACKLIST_FEED)
+    return warehouse.blacklist.read().select(*LISTING.names, *FILE_ORIGIN.names)
 
 
 def stream_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

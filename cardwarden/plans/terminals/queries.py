@@ -23,10 +23,7 @@ from cardwarden.storage.warehouse import Warehouse
 
 def merge_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging the earliest pending snapshot."""
-    warehouse, snapshots = _with_stored_history(spark, data_dir), Extract(spark, data_dir).terminal_snapshots()
-    for day in dates_in(snapshots, "snapshot_dt")[:1]:
-        terminal_history.merge_snapshot(warehouse, snapshots, day)
-    return for_export(warehouse.terminal_history.read())
+    return _after_next_merge(spark, data_dir, is_partial=False)
 
 
 def catch_up_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +74,7 @@ def retiring_terminal_histories(spark: SparkSession, data_dir: str) -> DataFrame
 
 def merge_partial_terminal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history if the next snapshot may lack some offices: it opens and changes terminals but deletes none."""
-    history, snapshot, midnight = _next_merge(spark, data_dir)
-    return for_export(scd2.scd2_upsert(history, snapshot, TERMINALS, midnight) if midnight else history)
+    return _after_next_merge(spark, data_dir, is_partial=True)
 
 
 def terminal_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +122,13 @@ def _next_merge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return extract.terminal_history(), snapshot, datetime.combine(days[0], time.min) if days else None
 
 
+def _after_next_merge(spark: SparkSession, data_dir: str, is_partial: bool) -> DataFrame:
+    warehouse, snapshots = _with_stored_history(spark, data_dir), Extract(spark, data_dir).terminal_snapshots()
+    for day in dates_in(snapshots, "snapshot_dt")[:1]:
+        terminal_history.merge_snapshot(warehouse, snapshots, day, is_partial=is_partial)
+    return for_export(warehouse.terminal_history.read())
+
+
 def _with_stored_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.terminal_history.publish(Extract(spark, data_dir).terminal_history())

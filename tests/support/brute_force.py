@@ -76,8 +76,8 @@ def merge_snapshots(history, snapshots, null_safe=False):
     return [tuple(version) for version in history]
 
 
-def fraud_report(data_dir, transactions, listings, as_of):
-    """Both rules over transaction and blacklist records, with the dimensions of an extract."""
+def rule_hits(data_dir, transactions, listings, as_of):
+    """The events of each rule and passport in transaction and blacklist records, with the dimensions of an extract."""
     account_of = {card["card_num"]: card["account_num"] for card in table(data_dir, "bank_cards")}
     accounts = {account["account_num"]: account for account in table(data_dir, "bank_accounts")}
     clients = {client["client_id"]: client for client in table(data_dir, "bank_clients")}
@@ -95,8 +95,13 @@ def fraud_report(data_dir, transactions, listings, as_of):
             hits["account", passport].append(event)
         if expiry and (expiry < as_of or passport in listed):
             hits["passport", passport].append(event)
+    return hits
+
+
+def fraud_report(data_dir, transactions, listings, as_of):
+    """The earliest events of each rule and passport."""
     report = []
-    for (rule, _), events in hits.items():
+    for (rule, _), events in rule_hits(data_dir, transactions, listings, as_of).items():
         earliest = min(event[0] for event in events)
         report += [(*e, rule, datetime.combine(as_of, time(23, 59, 59))) for e in events if e[0] == earliest]
     return report

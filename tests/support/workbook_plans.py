@@ -1,6 +1,7 @@
 """The rows expected of the plans that read workbooks, which SQL cannot open. Each function is named after its plan."""
 
 from collections import Counter
+from hashlib import sha256
 
 from cardwarden.schemas import FEEDS
 from tests.support import brute_force
@@ -60,9 +61,71 @@ def stream_landing_to_report(extract):
     return brute_force.fraud_report(extract, *feeds, day("2024-03-02"))
 
 
+def given(extract, name):
+    return [tuple(row.values()) for row in brute_force.table(extract, name)]
+
+
+def facts(extract, files):
+    """Both facts by feed after an import and a load of ``files``, each row ending with its batch date."""
+    tables = {"transactions": "card_transactions", "blacklist": "passport_blacklist"}
+    return {feed: given(extract, name) + [row[:-1] for row in records(files, feed)] for feed, name in tables.items()}
+
+
+def total(transactions):
+    amounts = [row[2] for row in transactions if row[2] is not None]
+    return sum(amounts) if amounts else None
+
+
+def daily_run_with_late_files(extract):
+    arrived, dated = {path: moment.date() for path, moment, _ in given(extract, "landing_files")}, dated_files(extract)
+    first = facts(extract, [file for file in dated if (arrived[file.path] - file.batch_dt).days < 2])
+    for feed, rows in facts(extract, dated).items():
+        for today in {row[-1] for row in rows}:
+            own = [row for row in rows if row[-1] == today]
+            keys, amount = ({row[1] for row in own}, None) if feed == "blacklist" else ({r[0] for r in own}, total(own))
+            yield feed, today, sum(row[-1] == today for row in first[feed]), len(own), len(keys - {None}), amount
+
+
+def terminal_history_after_daily_run(extract):
+    stored = given(extract, "terminal_history")
+    last_opened = max(version[5] for version in stored).date()
+    later = [row for row in records(dated_files(extract), "terminals") if row[4] > last_opened]
+    return [(*version[:6], str(version[6])[:19], version[7]) for version in brute_force.merge_snapshots(stored, later)]
+
+
+def screen_shared_warehouse(extract):
+    hits = brute_force.rule_hits(extract, *facts(extract, dated_files(extract)).values(), day("2024-03-02"))
+    return [(*finding, len(own), min(e[0] for e in own), max(e[0] for e in own)) for finding, own in hits.items()]
+
+
+def archive_loaded_files(extract):
+    for path, _, content in given(extract, "landing_files"):
+        file, digest = brute_force.read_file(path, content), sha256(content).hexdigest()
+        if file and file.batch_dt and file.readable:
+            yield path, "archived", f"archive/{path}.backup", digest, len(file.records) * (file.feed != "terminals")
+        else:
+            yield path, "quarantined" if file else "ignored", None, digest, 0
+
+
+def withdraw_loaded_files(extract):
+    originals = {}
+    for path, _, content in sorted(given(extract, "landing_files"), key=lambda file: (file[1], file[0])):
+        originals.setdefault((path.split("/")[-1], content), path)
+    rows = records(dated_files(extract), "transactions")
+    for today in {row[-2] for row in rows}:
+        gone = [row for row in rows if row[-2] == today and row[-1] not in originals.values()]
+        left = [row for row in rows if row[-2] == today and row[-1] in originals.values()]
+        yield today, len(gone), total(gone), len(left), total(left)
+
+
 EXPECTED_ROWS = {
     function.__name__: function
     for function in (
+        screen_shared_warehouse,
+        daily_run_with_late_files,
+        archive_loaded_files,
+        withdraw_loaded_files,
+        terminal_history_after_daily_run,
         daily_warehouse_run,
         daily_run_quarantine,
         stream_landing_to_report,
