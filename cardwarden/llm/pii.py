@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cardwarden.llm.pii_formats import KINDS, Span
 from cardwarden.llm.pii_mentions import IDENTIFIER, MENTIONS, count_cues, find_mentions
 from cardwarden.llm.sieve import attach
+from cardwarden.llm.storing import store_aggregate, store_compactly
 from cardwarden.llm.texts import map_chunks, per_text, unused_name
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, sized_to_input
 from cardwarden.storage.scratch import materialize, tidy
 
 # Only cues whose hash falls on a marked slot are counted. The table has a fixed size, and a shared slot does no harm.
@@ -60,7 +61,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         in_order = F.sort_array(F.collect_set(F.struct("start", rank, "kind", "end")))
         spans = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in Span._fields)))
         accepted = mentions.where("is_seed").unionByName(discovered, allowMissingColumns=True)
-        by_row = keep(accepted.groupBy(F.col("row_key").alias(key)).agg(spans.alias(found)))
+        by_row = keep(sized_to_input(accepted.groupBy(F.col("row_key").alias(key)).agg(spans.alias(found))))
     marked = attach(docs.withColumn(key, _row_key()), by_row, key)
     return marked.withColumn("pii_spans", F.coalesce(found, F.array())).drop(key, found)
 
@@ -97,7 +98,7 @@ def _matches(mentions: DataFrame) -> DataFrame:
 def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """Pass confidence from values to patterns and back, until a round trusts no new pattern."""
     graph = _graph(docs, mentions, settings)
-    trusted = graph.where("is_given").select("pattern", F.lit(1.0).alias("confidence")).distinct()
+    trusted = store_aggregate(graph.where("is_given").select("pattern", F.lit(1.0).alias("confidence")).distinct())
 
     # One more value in the denominator keeps a pattern with few values from certainty.
     confidence = F.when(F.bool_or("is_given"), 1.0).otherwise(F.sum("belief") / (F.count("*") + 1)).alias("confidence")
@@ -105,8 +106,8 @@ def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrapp
     n_trusted = trusted.count()
     for _ in range(settings.rounds):
         beliefs = lookup(graph, trusted, ["pattern"], "left").groupBy("value").agg(belief)
-        scored = lookup(graph, beliefs, ["value"]).groupBy("pattern").agg(confidence)
-        trusted = materialize(scored.where(F.col("confidence") >= settings.min_confidence))
+        scored = lookup(graph, sized_to_input(beliefs), ["value"]).groupBy("pattern").agg(confidence)
+        trusted = store_aggregate(scored.where(F.col("confidence") >= settings.min_confidence))
         n_before, n_trusted = n_trusted, trusted.count()
         if n_trusted == n_before:
             break
@@ -116,10 +117,10 @@ def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrapp
 def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """An edge from each ``pattern`` that could ever be trusted to each distinct ``value`` that matches it."""
     edges = _matches(mentions).groupBy("pattern", "cue", "value")
-    edges = edges.agg(F.bool_or("is_seed").alias("is_seed"), F.count("*").alias("mentions"))
+    edges = store_aggregate(edges.agg(F.bool_or("is_seed").alias("is_seed"), F.count("*").alias("mentions")))
     patterns = edges.groupBy("pattern", "cue").agg(F.count("*").alias("n_values"), F.sum("mentions").alias("mentions"))
     patterns = patterns.withColumn("is_given", F.col("pattern").isin(*settings.seed_patterns))
-    patterns = materialize(patterns.where(F.col("is_given") | (F.col("n_values") >= settings.min_values)))
+    patterns = store_aggregate(patterns.where(F.col("is_given") | (F.col("n_values") >= settings.min_values)))
 
     slots = patterns.select(F.pmod("cue", F.lit(CUE_SLOTS))).dropna().distinct().toArrow()[0]
     is_wanted = np.bincount(slots.to_numpy(), minlength=CUE_SLOTS) > 0
@@ -127,7 +128,7 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> Dat
     counted = patterns.where("cue IS NOT NULL").join(uses.groupBy("cue").agg(F.sum("uses").alias("uses")), "cue")
     specific = counted.where(~F.col("is_given") & (F.col("mentions") >= settings.min_specificity * F.col("uses")))
     eligible = patterns.where("is_given OR cue IS NULL").unionByName(specific.drop("uses"))
-    return materialize(lookup(edges, eligible.select("pattern", "is_given"), ["pattern"]))
+    return store_compactly(lookup(edges, eligible.select("pattern", "is_given"), ["pattern"]))
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
