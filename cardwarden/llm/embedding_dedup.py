@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from cardwarden.llm.arrays import flat_lists, matrix_rows
 from cardwarden.llm.components import components, lowest_reachable
 from cardwarden.llm.sieve import sift
-from cardwarden.operators.joins import lookup, task_count
+from cardwarden.llm.storing import store_aggregate, store_compactly
+from cardwarden.operators.joins import lookup, sized_to_input, task_count
 from cardwarden.operators.sequences import assign_ids
-from cardwarden.storage.scratch import materialize
 
 LINKED = "original long, n_links long, root long"
+SIDES = ("first", "second")
 
 GRID_AXES = 8
 FANOUT = 16
@@ -48,6 +49,11 @@ class Grid:
         """The greatest distance between linked unit vectors, and the width of a cell."""
         return float(np.sqrt(2 - 2 * self.threshold)) + SLACK
 
+    @property
+    def rough_error(self) -> float:
+        """How far off a cosine can be in single precision, which is enough to rule most pairs out."""
+        return (len(self.axes) + 2) * float(np.finfo(np.float32).eps)
+
 
 class Interval(NamedTuple):
     """Consecutive vectors of the grid order. ``places`` number them within a task."""
@@ -55,8 +61,16 @@ class Interval(NamedTuple):
     places: np.ndarray
     lengths: np.ndarray
     units: np.ndarray
+    rough_units: np.ndarray
     positions: np.ndarray
 
+    @classmethod
+    def of(cls, embeddings: pa.Array, grid: Grid) -> "Interval":
+        """All of ``embeddings``, in their order."""
+        units, lengths = _unit_vectors(embeddings, len(grid.axes)), embeddings.value_lengths().to_numpy()
+        positions = np.asfortranarray(units @ grid.axes)
+        return cls(np.arange(len(units)), lengths, units, units.astype(np.float32), positions)
+
     def halves(self) -> tuple["Interval", "Interval"]:
         """The interval cut in the middle."""
         return self.cut(len(self.places) // 2)
@@ -73,6 +87,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
     ids linked directly, ``component_id`` is the smallest id that links lead to, and that vector is the one ``kept``.
     Other columns are ignored, and repeated rows count once and get the same result. A vector that is null, empty or
     zero, holds a null or non-finite value, or has a null id links with nothing; nor do vectors of unequal length.
+    An empty table gives an empty one.
 
     Equal vectors take part once, with a weight. Links are counted and reduced to a forest inside each pair of
     blocks of ``block_rows`` vectors, so the pairs of a large group are never listed.
@@ -81,12 +96,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, block_row
     is_usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     usable = rows.where(f"vec_id IS NOT NULL AND {is_usable}")
     weight = F.count_distinct("vec_id").alias("weight")
-    distinct = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("original"), weight))
-    linked = materialize(_grid_order_join(distinct, Grid(_principal_axes(distinct), threshold), block_rows))
+    distinct = store_aggregate(usable.groupBy("embedding").agg(F.min("vec_id").alias("original"), weight))
+    linked = store_compactly(_grid_order_join(distinct, Grid(_principal_axes(distinct), threshold), block_rows))
 
     copied = distinct.where("weight > 1")
     copies = lookup(sift(usable, copied, "embedding"), copied, ["embedding"]).drop("embedding")
-    found = lookup(rows.select("vec_id"), copies.dropDuplicates(["vec_id"]), ["vec_id"], "left")
+    found = lookup(rows.select("vec_id"), store_aggregate(copies.dropDuplicates(["vec_id"])), ["vec_id"], "left")
     groups = components(linked.select("original", "root")).withColumnRenamed("node", "original")
     totals = linked.groupBy("original").agg(F.sum("n_links").alias("n_links")).join(groups, "original", "left")
     found = lookup(found.withColumn("original", F.coalesce("original", "vec_id")), totals, ["original"], "left")
@@ -110,10 +125,10 @@ def close_block_pairs(boxes: DataFrame, n_blocks: int, grid: Grid) -> DataFrame:
     while span > 1:
         span //= FANOUT
         intervals = _enclose(boxes, span, grid)
-        for side in ("first", "second"):
+        for side in SIDES:
             parts = F.explode(F.sequence(F.col(side) * FANOUT, F.col(side) * FANOUT + FANOUT - 1))
             pairs = pairs.withColumn(side, parts).join(intervals.toDF(side, f"{side}_low", f"{side}_high"), side)
-        pairs = materialize(pairs.where((F.col("first") <= F.col("second")) & is_close).select("first", "second"))
+        pairs = store_compactly(pairs.where((F.col("first") <= F.col("second")) & is_close).select("first", "second"))
     return pairs
 
 
@@ -125,11 +140,11 @@ def _grid_order_join(distinct: DataFrame, grid: Grid, block_rows: int) -> DataFr
     cell = F.transform("position", lambda coordinate: F.floor(coordinate / grid.epsilon))
     ordered = assign_ids(placed.withColumn("cell", cell), ["cell", "position", "original"], start=0, name="place")
     boxes = _enclose(ordered.selectExpr("place AS block", "position AS low", "position AS high"), block_rows, grid)
-    pairs = close_block_pairs(materialize(boxes), -(-distinct.count() // block_rows), grid)
+    pairs = close_block_pairs(store_aggregate(boxes), -(-distinct.count() // block_rows), grid)
 
-    members = F.sort_array(F.collect_list(F.struct("place", "original", "weight", "embedding")))
-    blocks = ordered.groupBy(F.expr(f"place DIV {block_rows}")).agg(members)
-    for side in ("first", "second"):
+    members = ordered.selectExpr(f"place DIV {block_rows} AS block", "place", "original", "weight", "embedding")
+    blocks = store_compactly(members.groupBy("block").applyInArrow(_pack, "block long, packed binary"))
+    for side in SIDES:
         # A pair is a few bytes but seconds of work, so adaptive execution must not merge these tasks.
         spread = pairs.repartition(task_count(distinct), side)
         pairs = spread.join(blocks.toDF(side, f"{side}_block").hint("merge"), side)
@@ -147,7 +162,7 @@ def _principal_axes(distinct: DataFrame) -> np.ndarray:
     """The directions in which the unit vectors vary most, from moments that the tasks add up over all of them."""
     width = distinct.agg(F.max(F.size("embedding"))).first()[0] or 1
     parts = distinct.select("embedding").mapInArrow(partial(_moments, width), "entry long, moment double")
-    sums = parts.groupBy("entry").agg(F.sum("moment").alias("moment")).toArrow()
+    sums = sized_to_input(parts.groupBy("entry").agg(F.sum("moment").alias("moment"))).toArrow()
     moments = np.zeros((width + 1, width + 1))
     moments.flat[sums["entry"].to_numpy()] = sums["moment"].to_numpy()
     scatter = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]) / max(moments[0, 0], 1)
@@ -172,25 +187,30 @@ def _unit_vectors(embeddings: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _pack(members: pa.Table) -> pa.Table:
+    """A block as one value, which the JVM can hand to its many pairs without looking inside."""
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, members.schema) as writer:
+        writer.write_table(members.sort_by("place"))
+    return pa.table({"block": members["block"][:1], "packed": [packed.getvalue().to_pybytes()]})
+
+
 def _join_blocks(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks, its linked vectors with the weight of their partners and a root for their group."""
-    for batch in batches:
-        for first, second, first_block, second_block in zip(
-            batch["first"], batch["second"], batch["first_block"], batch["second_block"]
-        ):
-            members = pa.concat_arrays([first_block.values] + [second_block.values] * (first != second))
-            ids, weights = members.field("original").to_numpy(), members.field("weight").to_numpy()
-            embeddings = members.field("embedding")
-            units = _unit_vectors(embeddings, len(grid.axes))
-            whole = Interval(np.arange(len(ids)), embeddings.value_lengths().to_numpy(), units, units @ grid.axes)
-
-            n_links, forest = np.zeros(len(ids), np.int64), [(ids[:0], ids[:0])]
-            for ends, other_ends in _links(grid, *((whole, whole) if first == second else whole.cut(len(first_block)))):
-                np.add.at(n_links, ends, weights[other_ends])
-                np.add.at(n_links, other_ends, weights[ends])
-                forest.append(lowest_reachable(ends, other_ends))
-            places, roots = lowest_reachable(*map(np.concatenate, zip(*forest)))
-            yield pa.record_batch({"original": ids[places], "n_links": n_links[places], "root": ids[roots]})
+    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
+        first, second = (pa.ipc.open_stream(pair[f"{side}_block"].as_buffer()).read_all() for side in SIDES)
+        is_self_join = pair["first"] == pair["second"]
+        members = first if is_self_join else pa.concat_tables([first, second])
+        ids, weights = members["original"].to_numpy(), members["weight"].to_numpy()
+        whole = Interval.of(members["embedding"].combine_chunks(), grid)
+
+        n_links, forest = np.zeros(len(ids), np.int64), [(ids[:0], ids[:0])]
+        for ends, other_ends in _links(grid, *((whole, whole) if is_self_join else whole.cut(len(first)))):
+            np.add.at(n_links, ends, weights[other_ends])
+            np.add.at(n_links, other_ends, weights[ends])
+            forest.append(lowest_reachable(ends, other_ends))
+        places, roots = lowest_reachable(*map(np.concatenate, zip(*forest)))
+        yield pa.record_batch({"original": ids[places], "n_links": n_links[places], "root": ids[roots]})
 
 
 def _links(grid: Grid, first: Interval, second: Interval) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -205,7 +225,7 @@ def _links(grid: Grid, first: Interval, second: Interval) -> Iterator[tuple[np.n
     elif len(second.places) > LEAF_ROWS:
         for half in second.halves():
             yield from _links(grid, first, half)
-    else:
+    elif (first.rough_units @ second.rough_units.T).max() >= grid.threshold - grid.rough_error:
         rows, columns = np.divmod(np.flatnonzero(first.units @ second.units.T >= grid.threshold), len(second.places))
         is_link = (first.places[rows] < second.places[columns]) & (first.lengths[rows] == second.lengths[columns])
         if is_link.any():
