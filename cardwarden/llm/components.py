@@ -39,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     forest = links.toDF("node", "parent").mapInArrow(_merge, FOREST)
     for round_no in count():
         # Links meet at their greater end, which has at most one from each merge. The root of a huge group gets none.
-        gathered = forest.repartition(F.xxhash64("node", F.lit(round_no))).sortWithinPartitions("node")
+        gathered = forest.repartition(F.xxhash64("node", F.lit(round_no))).sortWithinPartitions("node", "parent")
         forest = store_compactly(gathered.mapInArrow(_merge, FOREST))
         roles = forest.selectExpr("stack(2, node, parent, false, parent, NULL, true) AS (node, parent, has_child)")
         is_unsettled = F.expr("min(parent) < max(parent) OR (count(parent) > 0 AND any(has_child)) AS is_unsettled")

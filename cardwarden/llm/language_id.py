@@ -65,8 +65,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add ``lang_pred``, the language whose prototype is nearest to the whole text, and ``score``, their cosine.
 
     A negative cosine is reported as 0, and a tie goes to the language that sorts first. A text that is null or has
-    no letter gets ``und`` and 0, as does every text if no language was learned. Input columns of these names are
-    replaced. Nothing is shuffled.
+    no letter gets ``und`` and 0, as does every text if no language was learned. Only the text counts, however long,
+    so repeated rows agree. Columns of these names are replaced, an empty table stays empty, and nothing is shuffled.
     """
     return with_fields(docs, per_text(partial(_nearest_language, profiles), "lang_pred string, score double"))
 

@@ -64,7 +64,8 @@ def mix_to_targets(
 
     The draw depends only on ``doc_id`` and ``seed``, so reruns and repeated rows agree. Documents are not shuffled:
     only the token totals of the combinations are, and more than ``max_cells`` combinations are refused. Input
-    columns named like the results are replaced.
+    columns named like the results are replaced. A value without any tokens is never drawn, and an empty table stays
+    empty. A document's own length, from none to any, does not change its chance.
     """
     cell_name, rate_name = unused_name(docs, "cell"), unused_name(docs, "rate")
     cell = F.struct(*targets)

@@ -38,8 +38,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``. Other columns are ignored.
 
     ``component_id`` is the smallest id that a chain of near copies leads to, and that document is the one ``kept``.
-    Whole texts are compared, and a pair exactly at the threshold is linked. A null or wordless text links with
-    nothing. So does a null id, which is kept with a null component. Repeated rows get the same result.
+    Texts of any length are compared whole, and a pair right at the threshold links. A null or wordless text links with
+    nothing. So does a null id, which is kept with a null component. Repeated rows get the same result, and an
+    empty table gives an empty one.
 
     A task compares at most ``tile_side`` documents, on average, with as many others at a time.
     """
@@ -145,6 +146,8 @@ def _tiles(members: DataFrame, summaries: DataFrame, quota: int) -> DataFrame:
 
 def _propose(similarity: Similarity, quota: int, tile: pa.Table) -> pa.Table:
     """For each member that asks, up to ``quota`` partners in other components that the bitmaps cannot rule out."""
+    # A task that runs again must propose the same partners, in whatever order it is given the members.
+    tile = tile.sort_by("doc_id")
     ids, groups, sizes, asks, answers = (
         tile[name].to_numpy() for name in ("doc_id", "component", "n_shingles", "asks", "answers")
     )

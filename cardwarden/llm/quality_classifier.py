@@ -29,8 +29,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the probability that the text is good, without a shuffle.
 
-    Only the text counts, and all of it however long. A null text scores as an empty one, repeated rows score
-    alike, and an input column named ``score`` is replaced.
+    Only the text counts, and all of it however long. A null text scores as an empty one, equal texts and repeated
+    rows score alike, an input column named ``score`` is replaced, and an empty table stays empty.
     """
 
     def probabilities(texts: pa.Array) -> np.ndarray:

@@ -57,7 +57,8 @@ def apply_quality_rules(docs: DataFrame, model: NgramRegression, thresholds: Thr
 
     Adds the counts of ``surface.surface_counts``, the model's ``probability``, ``base_failed`` (too few words, or
     too many repeated ones) and ``kept`` (not failed, and probable enough). A value exactly at a threshold passes.
-    A null or empty text has counts of 0 and fails. Input columns of these names are replaced.
+    A null or empty text has counts of 0 and fails. Only the text counts, however long, so repeated rows are judged
+    alike. Input columns of these names are replaced, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> pa.Array:

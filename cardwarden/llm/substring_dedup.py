@@ -66,7 +66,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     Words are compared exactly, whatever white space separates them, and on the input rather than on what is left.
     Adds ``n_words``, ``n_removed`` and ``removed_spans``, the maximal runs of removed words by number, end excluded;
     input columns of these names are replaced. A repeat inside one document stays. A null text comes back empty, a
-    row with a null id takes no part and loses nothing, and repeated rows get the same result.
+    row with a null id takes no part and loses nothing, and repeated rows get the same result. Texts of any length
+    are taken whole, and an empty table stays empty.
 
     A task holds one automaton of about ``shard_words`` words, or at most ``MAX_BROADCAST_SHARDS`` packed ones.
     """

@@ -66,7 +66,7 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, without a shuffle.
 
     Only the text counts, and all of it however long. A null or wordless text gets the score of the bias alone,
-    repeated rows score alike, and an input column named ``score`` is replaced.
+    equal texts and repeated rows score alike, a column named ``score`` is replaced, and an empty table stays empty.
     """
     weights, offset = model.folded()
     return docs.withColumn("score", per_text(lambda texts: sigmoid(_bags(texts).times(weights) + offset), "double"))
