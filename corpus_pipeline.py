@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter by quality, drop near copies, redact, mix to target weights, encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables, and works on all that
-the stage before it kept. All but the last return the columns that they were given. Null values, empty and very long
-texts, repeated rows and empty tables are treated as the stage's operator describes, and no input column is disturbed
-by an operator's own result columns.
+the stage before it kept. All but the last return the columns that they were given. In every stage, texts of any
+length are taken whole, repeated rows share their fate, an empty table gives an empty table, and extra columns are
+never disturbed, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +21,27 @@ from cardwarden.storage.scratch import tidy
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier, trained on the folder's labels, accepts."""
+    """The documents that the quality classifier, trained on the folder's labels, accepts.
+
+    A score exactly at the threshold passes, a null text is scored as an empty one, and no other column counts.
+    """
     scored = score_quality(_wrapped(docs, "text"), quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id in each group of near copies, at 80% shared five-word shingles."""
+    """The document with the smallest id in each group of near copies, at 80% shared five-word shingles.
+
+    A pair exactly at 80% is a pair of copies. Rows with a null id, or with a null or wordless text, all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by marks and ``n_chars`` corrected where it was."""
+    """All documents, with personal data replaced by marks and ``n_chars`` corrected where it was.
+
+    Other rows, those with a null or empty text among them, are unchanged. A null id does not escape redaction.
+    """
     redacted = redact_personal_data(_wrapped(docs, "doc_id", "text"))
     n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -40,13 +49,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn to meet the target weights of sources, languages and topics."""
+    """The documents drawn to meet the target weights of sources, languages and topics.
+
+    A null source or language is a value of its own, and a null or empty text weighs nothing and has no topic.
+    """
     described = with_tokens_and_topic(_wrapped(docs, "doc_id", "text", "source", "lang"))
     return mix_to_targets(described, MIX_TARGETS, MIX_TOKEN_SHARE).where("kept").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Each document's ``doc_id``, its SentencePiece ``token_ids`` and their number."""
+    """Each row's ``doc_id``, SentencePiece ``token_ids`` and their number. A null or empty text has none."""
     encoded = encode(docs, PieceModel.load(model_path))
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
