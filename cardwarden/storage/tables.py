@@ -270,7 +270,7 @@ class KeyedTable:
                 given = materialize(given)
                 touched = self.buckets_of(given)
             stored, added = self.read(touched or ()), given.where(f"NOT {IS_REMOVED}").drop(IS_REMOVED)
-            if not self.merge_rule:
+            if touched and not self.merge_rule:
                 stored = lookup(stored, given.select(*self.keys), self.keys, "left_anti")
             untouched = {bucket: at for bucket, at in self.buckets().items() if bucket not in touched}
             self._publish(stored.unionByName(added), untouched, number)
