@@ -1,7 +1,7 @@
 """Grouping linked integer ids under the smallest id that each can reach.
 
-Groups of copies are shallow, so merging all that a task can see settles them in two or three rounds. A long chain
-takes rounds logarithmic in its length. Every round is stored in the shared folder, so a lost executor costs one.
+Groups of copies are shallow, so merging all that a task can see settles them in two or three passes. A long chain
+takes passes logarithmic in its length. Every pass is stored in the shared folder, so a lost executor costs one.
 """
 
 from collections.abc import Iterator
@@ -37,9 +37,9 @@ def lowest_reachable(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarr
 def components(links: DataFrame) -> DataFrame:
     """Each ``node`` in the two columns of ``links`` with its ``component``, except those that are their own."""
     forest = links.toDF("node", "parent").mapInArrow(_merge, FOREST)
-    for round_no in count():
+    for pass_no in count():
         # Links meet at their greater end, which has at most one from each merge. The root of a huge group gets none.
-        gathered = forest.repartition(F.xxhash64("node", F.lit(round_no))).sortWithinPartitions("node", "parent")
+        gathered = forest.repartition(F.xxhash64("node", F.lit(pass_no))).sortWithinPartitions("node", "parent")
         forest = store_compactly(gathered.mapInArrow(_merge, FOREST))
         roles = forest.selectExpr("stack(2, node, parent, false, parent, NULL, true) AS (node, parent, has_child)")
         is_unsettled = F.expr("min(parent) < max(parent) OR (count(parent) > 0 AND any(has_child)) AS is_unsettled")

@@ -1,11 +1,9 @@
-"""Mixing a corpus to target weights by iterative proportional fitting (Deming and Stephan, 1940).
+"""Mixing a corpus to target weights.
 
 Targets are stated for each dimension on its own, such as source, language and topic, although the dimensions
 overlap. Raking finds a sampling probability for every combination of their values that meets all targets at once.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,46 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import struct_array
+from cardwarden.llm.raking import Targets, rates_in_memory, rates_in_spark
 from cardwarden.llm.texts import Words, hash_strings, per_text, unused_name, with_fields
 from cardwarden.llm.training import uniform_draw
-
-MAX_SWEEPS = 500
-TOLERANCE = 1e-9
-
-# Where targets conflict, some rates grow or shrink without end. They are held within this factor of 1.
-MAX_RATE = 1e100
+from cardwarden.operators.joins import lookup
 
 MIN_KEYWORD_LENGTH = 5
 
 
-@dataclass(frozen=True)
-class Shares:
-    """Target weights by value, in any unit. None names the null value, and values not named get no tokens."""
-
-    weights: Mapping[object, float]
-
-    def of(self, values: list, tokens: np.ndarray) -> np.ndarray:
-        """The weight of each of ``values``."""
-        return np.array([self.weights.get(value, 0) for value in values], float)
-
-
-@dataclass(frozen=True)
-class Tempered:
-    """Target weights that are a power of each value's tokens: 1 keeps the corpus's own shares and 0 evens them."""
-
-    exponent: float
-
-    def of(self, values: list, tokens: np.ndarray) -> np.ndarray:
-        """The weight of each of ``values``, which have so many ``tokens``."""
-        return tokens**self.exponent
-
-
 def mix_to_targets(
     docs: DataFrame,
-    targets: Mapping[str, Shares | Tempered],
+    targets: Targets,
     token_share: float,
     seed: int = 0,
-    max_cells: int = 1_000_000,
+    tolerance: float = 1e-7,
+    cells_in_memory: int = 1_000_000,
 ) -> DataFrame:
     """Add ``probability`` and ``kept``: a sample of ``token_share`` of all ``n_tokens`` that meets the ``targets``.
 
@@ -62,55 +35,25 @@ def mix_to_targets(
     drawn twice, so a value with too few tokens gives all it has and the others make up the rest. Targets that
     cannot hold together are settled in favour of the first column. Null and negative token counts are taken as 0.
 
-    The draw depends only on ``doc_id`` and ``seed``, so reruns and repeated rows agree. Documents are not shuffled:
-    only the token totals of the combinations are, and more than ``max_cells`` combinations are refused. Input
-    columns named like the results are replaced. A value without any tokens is never drawn, and an empty table stays
-    empty. A document's own length, from none to any, does not change its chance.
-    """
-    cell_name, rate_name = unused_name(docs, "cell"), unused_name(docs, "rate")
-    cell = F.struct(*targets)
-    totals = docs.groupBy(cell.alias(cell_name)).agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double"))
-    cells, tokens = totals.limit(max_cells + 1).toArrow().columns
-    if len(cells) > max_cells:
-        raise ValueError(f"{', '.join(targets)} have more than {max_cells} combinations; group their rare values")
-
-    tokens, margins = tokens.to_numpy(), []
-    for values, target in zip(cells.combine_chunks().flatten(), targets.values()):
-        encoded = values.dictionary_encode(null_encoding="encode")
-        groups = encoded.indices.to_numpy()
-        available = np.bincount(groups, tokens)
-        weights = target.of(encoded.dictionary.to_pylist(), available)
-        margins.append((groups, share_out(token_share * tokens.sum(), weights, available)))
-
-    rates = pa.table({cell_name: cells, rate_name: rake(tokens, margins)})
-    rated = docs.join(F.broadcast(docs.sparkSession.createDataFrame(rates)), cell == F.col(cell_name))
-    is_drawn = uniform_draw(f"mixing {seed}", "doc_id") < F.col(rate_name)
-    return rated.withColumns({"probability": F.col(rate_name), "kept": is_drawn}).drop(cell_name, rate_name)
+    The draw depends only on ``doc_id`` and ``seed``, so reruns and repeated rows agree, and a document's own length
+    does not change its chance. A value without any tokens is never drawn. Input columns named like the results are
+    replaced, and an empty table stays empty.
 
-
-def share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Divide ``budget`` in proportion to ``weights``, giving no value more than it has ``available``."""
-    is_exhausted = np.zeros(len(weights), bool)
-    while True:
-        rest = weights * ~is_exhausted
-        offered = rest * (budget - available[is_exhausted].sum()) / (rest.sum() or 1)
-        if not (offered > available).any():
-            return np.where(is_exhausted, available, offered)
-        is_exhausted |= offered > available
-
-
-def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """A probability for each cell of ``tokens``. A margin gives each cell's group and each group's wanted tokens."""
-    rates = np.ones(len(tokens))
-    for _ in range(MAX_SWEEPS):
-        before = np.minimum(rates, 1)
-        for groups, wanted in reversed(margins):
-            expected = np.bincount(groups, tokens * np.minimum(rates, 1))
-            factors = np.divide(wanted, expected, out=np.zeros(len(wanted)), where=expected > 1 / MAX_RATE)
-            rates = np.minimum(rates * factors[groups], MAX_RATE)
-        if np.allclose(np.minimum(rates, 1), before, rtol=TOLERANCE, atol=0):
-            break
-    return np.minimum(rates, 1)
+    Up to ``cells_in_memory`` combinations of values are collected and broadcast, and then no document is shuffled.
+    More are raked by Spark, with the same result. Raking ends when no rate changes by the share ``tolerance``.
+    """
+    cell, tokens = F.struct(*targets), F.sum(F.greatest("n_tokens", F.lit(0))).cast("double")
+    key, rate = unused_name(docs, "cell"), unused_name(docs, "rate")
+    cells = docs.groupBy(cell).agg(tokens).toDF("cell", "tokens")
+    collected = cells.limit(cells_in_memory + 1).toArrow()
+    if len(collected) <= cells_in_memory:
+        rates = docs.sparkSession.createDataFrame(rates_in_memory(collected, targets, token_share, tolerance))
+        rated = docs.withColumn(key, cell).join(F.broadcast(rates.toDF(key, rate)), key)
+    else:
+        rates = rates_in_spark(cells, targets, token_share, tolerance)
+        rated = lookup(docs.withColumn(key, cell), rates.toDF(key, rate), [key])
+    is_drawn = uniform_draw(f"mixing {seed}", "doc_id") < F.col(rate)
+    return rated.withColumns({"probability": F.col(rate), "kept": is_drawn}).drop(key, rate)
 
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:

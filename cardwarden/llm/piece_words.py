@@ -19,7 +19,7 @@ SLOT_BITS = 22
 SLOT_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Ruling out merges glues more bytes, which rules out more merges.
-GLUING_ROUNDS = 2
+GLUING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class WordCutter:
         left, right, both = (self.of_slot.take(_slots(around & mask)) for mask in (0x00FFFFFF, 0xFFFFFF00, 0xFFFFFFFF))
         pair[bounds] = 0
         earliest, is_loose = np.maximum.reduce([pair, left, right, both]), np.ones(len(around) + 2, bool)
-        for _ in range(GLUING_ROUNDS):
+        for _ in range(GLUING_PASSES):
             is_loose[2:-2] = pair[1:-1] <= np.maximum(earliest[:-2], earliest[2:])
             before, after = is_loose[:-2], is_loose[2:]
             earliest = np.maximum.reduce([pair * (before & after), left * after, right * before, both])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardwarden.llm.additive_model import AdditiveModel
 from cardwarden.llm.embedding_dedup import near_duplicate_vectors
 from cardwarden.llm.language_id import identify_language, learn_language_profiles
-from cardwarden.llm.mixing import Tempered, mix_to_targets, with_tokens_and_topic
+from cardwarden.llm.mixing import mix_to_targets, with_tokens_and_topic
 from cardwarden.llm.near_dedup import near_duplicate_groups
 from cardwarden.llm.piece_encoding import decode, encode
 from cardwarden.llm.piece_model import PieceModel
@@ -21,6 +21,7 @@ from cardwarden.llm.pii import find_personal_data
 from cardwarden.llm.pii_formats import KINDS
 from cardwarden.llm.quality_classifier import score_quality, train_quality_model
 from cardwarden.llm.quality_rules import apply_quality_rules, train_ngram_regression
+from cardwarden.llm.raking import Tempered
 from cardwarden.llm.sketches import Similarity
 from cardwarden.llm.substring_dedup import remove_repeated_passages
 from cardwarden.llm.toxicity import score_toxicity, train_toxicity_model

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.llm.mixing import Shares, Tempered, mix_to_targets, rake, share_out, with_tokens_and_topic
+from cardwarden.llm.mixing import mix_to_targets, with_tokens_and_topic
+from cardwarden.llm.raking import Shares, Tempered, rake, share_out
 from tests.llm.corpus import by_id, documents
-from tests.support.frames import values
+from tests.support.frames import bag, values
 
 
 @pytest.fixture
@@ -42,9 +43,10 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(skewed):
     assert {doc_id % 4 for doc_id in first} == {1}
 
 
-def test_too_many_combinations_are_refused(skewed):
-    with pytest.raises(ValueError, match="more than 100 combinations"):
-        mix_to_targets(skewed, {"doc_id": Tempered(1)}, 0.5, max_cells=100)
+def test_more_cells_than_memory_may_hold_are_raked_by_spark_to_the_same_rates(skewed):
+    targets = {"source": Shares({"web": 2, "books": 9, None: 1}), "lang": Tempered(0.8)}
+    in_memory, in_spark = (mix_to_targets(skewed, targets, 0.6, tolerance=0.01, cells_in_memory=n) for n in (6, 5))
+    assert bag(in_spark) == bag(in_memory)
 
 
 def test_a_small_source_gives_all_it_has_and_the_others_make_up_the_rest():
@@ -54,7 +56,7 @@ def test_a_small_source_gives_all_it_has_and_the_others_make_up_the_rest():
 def test_conflicting_targets_are_settled_for_the_first():
     same_cells = np.array([0, 1])
     margins = [(same_cells, np.array([90.0, 10])), (same_cells, np.array([10.0, 90]))]
-    assert rake(np.array([100.0, 100]), margins) == pytest.approx([0.9, 0.1])
+    assert rake(np.array([100.0, 100]), margins, 1e-9) == pytest.approx([0.9, 0.1])
 
 
 def test_texts_with_one_keyword_share_a_topic(spark):
