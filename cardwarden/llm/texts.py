@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -17,6 +17,9 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 2048
 
+# Spark's default batch is 64 MB, and several copies of one lie outside the heap at a time.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
 
 def text_of(column: str = "text") -> Column:
     """The text as kernels expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -46,6 +49,7 @@ def per_text(kernel: Callable[..., np.ndarray | pa.Array], result_type: str, *ot
         parts = [kernel(*(column[rows] for column in columns)) for rows in chunks(columns)]
         return pa.chunked_array(parts).combine_chunks()
 
+    _prefer_small_batches(SparkSession.active())
     # Kernels are deterministic. Saying otherwise stops Spark from running one again for a filter on its result.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(text_of(), *others)
 
@@ -58,6 +62,7 @@ def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema
             for chunk in chunks(batch.columns):
                 yield pa.record_batch(kernel(batch[chunk]))
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", text_of()).mapInArrow(in_chunks, schema)
 
 
@@ -147,6 +152,12 @@ class Words:
         return *np.divmod(pairs, size), counts
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has made its own choice. The setting has to stay, since results are computed later."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _byte_offsets(binary: pa.LargeBinaryArray) -> np.ndarray:
     if not len(binary):
         return np.zeros(1, np.int64)
