@@ -19,7 +19,7 @@ from cardwarden.llm.pii_formats import KINDS, Span
 from cardwarden.llm.pii_mentions import IDENTIFIER, MENTIONS, count_cues, find_mentions
 from cardwarden.llm.sieve import attach
 from cardwarden.llm.storing import store_aggregate, store_compactly
-from cardwarden.llm.texts import map_chunks, per_text, unused_name
+from cardwarden.llm.texts import fold_chunks, map_chunks, per_text, unused_name
 from cardwarden.operators.joins import lookup, sized_to_input
 from cardwarden.storage.scratch import materialize, tidy
 
@@ -41,7 +41,7 @@ class Bootstrapping:
     min_values: int = 3
     min_confidence: float = 0.6
     min_specificity: float = 0.05
-    rounds: int = 4
+    iterations: int = 4
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
@@ -49,7 +49,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
 
     Spans are ordered by start and then by kind. Formatted spans are always among them, and may overlap each other;
     discovered ones have the kind ``identifier``. A null or empty text has none. Rows with a null or repeated id are
-    searched like any other, and copies of a value count as one. An input column of that name is replaced.
+    searched like any other, and copies of a value count as one. Time is linear in a text's length. An input column of
+    that name is replaced, and an empty table stays empty.
     """
     key, found = unused_name(docs, "row_key"), unused_name(docs, "found")
     with tidy(docs.sparkSession) as keep:
@@ -96,7 +97,7 @@ def _matches(mentions: DataFrame) -> DataFrame:
 
 
 def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """Pass confidence from values to patterns and back, until a round trusts no new pattern."""
+    """Pass confidence from values to patterns and back, until no new pattern is trusted."""
     graph = _graph(docs, mentions, settings)
     trusted = store_aggregate(graph.where("is_given").select("pattern", F.lit(1.0).alias("confidence")).distinct())
 
@@ -104,7 +105,7 @@ def _trusted_patterns(docs: DataFrame, mentions: DataFrame, settings: Bootstrapp
     confidence = F.when(F.bool_or("is_given"), 1.0).otherwise(F.sum("belief") / (F.count("*") + 1)).alias("confidence")
     belief = F.max(F.greatest(F.col("is_seed").cast("double"), "confidence")).alias("belief")
     n_trusted = trusted.count()
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         beliefs = lookup(graph, trusted, ["pattern"], "left").groupBy("value").agg(belief)
         scored = lookup(graph, sized_to_input(beliefs), ["value"]).groupBy("pattern").agg(confidence)
         trusted = store_aggregate(scored.where(F.col("confidence") >= settings.min_confidence))
@@ -124,7 +125,7 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> Dat
 
     slots = patterns.select(F.pmod("cue", F.lit(CUE_SLOTS))).dropna().distinct().toArrow()[0]
     is_wanted = np.bincount(slots.to_numpy(), minlength=CUE_SLOTS) > 0
-    uses = map_chunks(docs.select("text"), partial(count_cues, is_wanted), "cue long, uses long")
+    uses = fold_chunks(docs.select("text"), partial(count_cues, is_wanted), "cue long, uses long")
     counted = patterns.where("cue IS NOT NULL").join(uses.groupBy("cue").agg(F.sum("uses").alias("uses")), "cue")
     specific = counted.where(~F.col("is_given") & (F.col("mentions") >= settings.min_specificity * F.col("uses")))
     eligible = patterns.where("is_given OR cue IS NULL").unionByName(specific.drop("uses"))

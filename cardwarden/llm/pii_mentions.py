@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -21,6 +22,7 @@ MIGHT_MENTION = "[0-9@]|[A-Z]{16}"
 
 # Patterns are made of terms: runs of letters and digits, with A to Z folded, within this many characters.
 TERM_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+SEPARATORS_TO_SPACES = bytes.maketrans(TERM_SEPARATORS, b" " * len(TERM_SEPARATORS))
 CONTEXT_CHARACTERS = 80
 PREFIX_LENGTH = 4
 
@@ -51,13 +53,16 @@ def find_mentions(rows: pa.RecordBatch) -> dict:
     }
 
 
-def count_cues(is_wanted: np.ndarray, rows: pa.RecordBatch) -> dict:
-    """How often a chunk uses each term and pair of terms whose hash falls on a set entry of ``is_wanted``."""
-    terms = Words(rows["text"], TERM_SEPARATORS, lower=True)
-    singles = terms.hashes()
-    cues = np.concatenate([singles, window_hashes(singles, 2)[window_starts(terms.offsets, 2)]]).view(np.int64)
-    cues, uses = np.unique(cues[is_wanted[cues & (len(is_wanted) - 1)]], return_counts=True)
-    return {"cue": cues, "uses": uses}
+def count_cues(is_wanted: np.ndarray, chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """How often a task's texts use each term and pair of terms whose hash falls on a set entry of ``is_wanted``."""
+    uses = Counter()
+    for rows in chunks:
+        terms = Words(rows["text"], TERM_SEPARATORS, lower=True)
+        singles = terms.hashes()
+        cues = np.concatenate([singles, window_hashes(singles, 2)[window_starts(terms.offsets, 2)]]).view(np.int64)
+        cues, counts = np.unique(cues[is_wanted[cues & (len(is_wanted) - 1)]], return_counts=True)
+        uses.update(dict(zip(cues.tolist(), counts.tolist())))
+    yield {"cue": pa.array(uses.keys(), pa.int64()), "uses": pa.array(uses.values(), pa.int64())}
 
 
 def _mentions(text: str) -> Iterator[tuple]:
@@ -81,8 +86,7 @@ def _patterns(text: str, span: Span) -> Iterator[tuple[str, str]]:
 
 
 def _terms(context: str) -> list[str]:
-    to_spaces = bytes.maketrans(TERM_SEPARATORS, b" " * len(TERM_SEPARATORS))
-    return [term.decode() for term in context.encode().lower().translate(to_spaces).split()]
+    return [term.decode() for term in context.encode().lower().translate(SEPARATORS_TO_SPACES).split()]
 
 
 def _cue_hashes(cues: pa.Array) -> pa.Array:

@@ -56,11 +56,14 @@ def per_text(kernel: Callable[..., np.ndarray | pa.Array], result_type: str, *ot
 
 def map_chunks(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """The rows, given as named columns, that ``kernel`` makes of each chunk of ``rows``, which have a ``text``."""
+    return fold_chunks(rows, lambda all_chunks: map(kernel, all_chunks), schema)
+
+
+def fold_chunks(rows: DataFrame, fold: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """As ``map_chunks``, but ``fold`` is given all chunks of a task in turn, so it can add them up before it emits."""
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.columns):
-                yield pa.record_batch(kernel(batch[chunk]))
+        return map(pa.record_batch, fold(batch[chunk] for batch in batches for chunk in chunks(batch.columns)))
 
     _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", text_of()).mapInArrow(in_chunks, schema)

@@ -56,9 +56,9 @@ def test_patterns_lead_from_seeds_to_identifiers_of_an_unlisted_form(spark, at_b
     assert all(redacted[doc_id] == text for doc_id, text in texts.items() if text in harmless and "@" not in text)
 
 
-def test_each_round_reaches_one_step_further(spark):
+def test_each_iteration_reaches_one_step_further(spark):
     docs = documents(spark, dict(enumerate(CHAIN)))
-    first, second = (learn_patterns(docs, Bootstrapping(min_confidence=0.5, rounds=rounds)) for rounds in (1, 2))
+    first, second = (learn_patterns(docs, Bootstrapping(min_confidence=0.5, iterations=count)) for count in (1, 2))
     assert values(first, "pattern") == ["me _", "reach me _"]
     assert values(second, "pattern") == ["badge _", "me _", "reach me _"]
 
