@@ -33,7 +33,9 @@ def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 
 def _through_sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word_no, bits = unused_name(rows, "word_no"), unused_name(rows, "bits")
-    words = sized_to_input(wanted.groupBy(_word_no(key).alias(word_no)).agg(F.bit_or(_bit(key)).alias(bits)))
+    # Equal keys hash alike only if they are of one type.
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    words = sized_to_input(keys.groupBy(_word_no(key).alias(word_no)).agg(F.bit_or(_bit(key)).alias(bits)))
     is_set = (F.col(word_no) == _word_no(key)) & (F.col(bits).bitwiseAND(_bit(key)) != 0)
     return rows.join(F.broadcast(words), is_set, how)
 

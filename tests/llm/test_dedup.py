@@ -41,7 +41,7 @@ def test_components_of_a_shuffled_chain_and_a_star_with_the_greatest_hub(spark):
 
 
 def test_the_sieve_loses_no_partner_and_lets_few_others_into_the_join(spark, as_if_large):
-    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS key", "'mine' AS bits")
+    rows = spark.range(20_000).selectExpr("int(nullif(id, 7)) AS key", "'mine' AS bits")
     facts = spark.range(0, 30_000, 10).selectExpr("id AS key", "-id AS fact")
     assert 2000 <= sift(rows, facts, "key").count() < 2020
     assert bag(attach(rows, facts, "key")) == bag(rows.join(facts, "key", "left"))
