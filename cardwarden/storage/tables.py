@@ -37,6 +37,7 @@ class Table:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    has_revision: bool = False
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -50,7 +51,7 @@ class Table:
             self._restore_survivors()
 
     def revision(self) -> str:
-        """A token that changes before the rows do, by which a summary of the table can tell that it is out of date."""
+        """If the table ``has_revision``: a token that changes before its rows do, and so dates a summary of them."""
         return files.read_text(self.spark, f"{self.path}/_revision")
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
@@ -68,7 +69,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored. Doing it twice doubles them; ``replace_partitions`` does not."""
         self._begin_change()
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt number, the commit would also take in the files that a killed append has left.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -124,7 +127,8 @@ class Table:
 
     def _begin_change(self) -> None:
         self.ensure()
-        files.write_text(self.spark, f"{self.path}/_revision", uuid4().hex)
+        if self.has_revision:
+            files.write_text(self.spark, f"{self.path}/_revision", uuid4().hex)
 
     def _swap(self, writer: DataFrameWriter, covering: Collection[object]) -> None:
         folders = map(self._folder, self._stored_among(covering))

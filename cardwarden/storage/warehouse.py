@@ -37,11 +37,9 @@ class Warehouse:
         }
 
         # Facts, by the batch that delivered them. A row's path names its file, and is null if the row was imported.
-        self.transactions = self.table("fact_transactions", layout(schemas.TRANSACTION_BATCHES, path=TEXT), "batch_dt")
-        self.blacklist = self.table("fact_blacklist", layout(schemas.BLACKLIST_FACT, path=TEXT), "batch_dt")
-        self.terminal_snapshots = self.table(
-            "fact_terminal_snapshots", layout(schemas.TERMINAL, schemas.FILE_ORIGIN), "batch_dt"
-        )
+        self.transactions = self._fact("fact_transactions", schemas.TRANSACTION_BATCHES)
+        self.blacklist = self._fact("fact_blacklist", schemas.BLACKLIST_FACT)
+        self.terminal_snapshots = self._fact("fact_terminal_snapshots", layout(schemas.TERMINAL, batch_dt=DAY))
         self.facts = dict(zip(schemas.FEEDS, (self.transactions, self.terminal_snapshots, self.blacklist)))
 
         # Each version's note tells which snapshots are merged into it.
@@ -151,5 +149,9 @@ class Warehouse:
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
 
+    def _fact(self, name: str, schema: StructType) -> Table:
+        table = Table(self.spark, f"{self.root}/{name}", layout(schema, path=TEXT), ("batch_dt",), has_revision=True)
+        return self.tables.setdefault(name, table)
+
     def _stream_table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         return self.table(name, layout(schema, micro_batch=LONG), *partition_by, "micro_batch")

@@ -63,6 +63,13 @@ def test_a_stopped_batch_load_can_be_run_again(spark, warehouse):
     assert bag(warehouse.transactions.read().drop("path")) == bag(batches)
 
 
+def test_an_append_ignores_what_a_killed_one_has_left(spark, warehouse):
+    table = warehouse.table("pairs", PAIRS)
+    frame(spark, PAIRS, [("left by a killed job", 0)]).write.parquet(f"{table.path}/_temporary/0/task_0_0_m_0")
+    table.append(frame(spark, PAIRS, [("new", 1)]))
+    assert values(table.read(), "key") == ["new"]
+
+
 def test_a_version_counts_only_once_published(spark, warehouse):
     table = warehouse.versioned_table("pairs", PAIRS)
     table.publish(frame(spark, PAIRS, [("old", 1)]), note="first")
