@@ -1,7 +1,7 @@
 """Listing, reading, writing and moving the files of a shared folder inside Spark tasks.
 
 Spark's own readers pass over empty files and over names that start with ``_`` or ``.``, and can only be pointed at
-files through a list on the driver. Arrow's file systems see every file and can follow a table of paths. The module
+files through a collected list. Arrow's file systems see every file and can follow a table of paths. The module
 imports nothing from the package, because it is sent to the executors along with the task.
 """
 

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.joins import task_count
 from cardwarden.sources.folder_tasks import write_files
 from cardwarden.sources.landing import for_effect
 from cardwarden.storage import files
+from cardwarden.storage.scratch import is_small
 
 
 def unpack_files(packed: DataFrame, root: str) -> None:
@@ -16,7 +18,9 @@ def unpack_files(packed: DataFrame, root: str) -> None:
     The executors write, and a task that runs again rewrites the same bytes. Start readers once it is done.
     """
     files.make_folder(packed.sparkSession, root)
-    for_effect(packed.select("path", "content"), partial(write_files, files.qualified(packed.sparkSession, root)))
+    # A small table may be a single split, and still hold thousands of files.
+    spread = packed.repartition(task_count(packed), "path") if is_small(packed) else packed
+    for_effect(spread.select("path", "content"), partial(write_files, files.qualified(packed.sparkSession, root)))
 
 
 def two_waves(rows: DataFrame, column: str) -> tuple[Column, Column]:
