@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import flat_lists, from_varints, list_array, offsets_of, ranges, to_varints
@@ -31,6 +31,8 @@ MAX_LATTICE_BYTES = 256
 # In a draft, this number stands for the document's next rare word. Any other is a place in the lexicon.
 RARE = 0
 
+CHUNK_TOKENS = 1 << 18
+
 
 class Lexicon(NamedTuple):
     """Frequent ``words`` with their ``ids``, commonest first after a blank entry, and an index by hash."""
@@ -48,13 +50,14 @@ class Lexicon(NamedTuple):
         return np.where(is_known, places, RARE)[words.indices.to_numpy()]
 
 
-def encode(docs: DataFrame, model: PieceModel, lexicon_words: int = 2_000_000) -> DataFrame:
-    """For each input row: ``doc_id``, ``text_hash`` (its text's ``xxhash64``) and the ``token_ids`` of the whole text.
+def encode(docs: DataFrame, model: PieceModel, lexicon_words: int = 2_000_000, verify: bool = False) -> DataFrame:
+    """For each input row: ``doc_id`` and the ``token_ids`` of the whole text, without a start or end token.
 
-    No start or end token is added. A null or empty text has no ids and the hash of the empty text. Rows with a null
-    or repeated id are encoded like any other, and other columns are ignored. One departure makes ``decode`` exact:
-    the package reads a literal U+2581 as a space, whereas here it is spelled in bytes.
+    A null or empty text has no ids. Rows with a null or repeated id are encoded like any other, and other columns are
+    ignored. One departure makes ``decode`` exact: the package reads a literal U+2581 as a space, whereas here it is
+    spelled in bytes. To ``verify``, the ids are decoded again, and ``round_trip`` tells if that gives the text's hash.
 
+    Texts of any length are taken whole, equal ranks merge leftmost first, and an empty table gives an empty one.
     At most ``lexicon_words`` words are collected and broadcast. That bound affects the cost and never the result.
     """
     spark = docs.sparkSession
@@ -75,7 +78,9 @@ def encode(docs: DataFrame, model: PieceModel, lexicon_words: int = 2_000_000) -
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
     joined = drafts.join(rare.groupBy(*keys).agg(in_order).hint("shuffle_hash"), keys, "left")
     assemble = F.arrow_udf(lambda numbers, rare_ids: _assemble(lexicon, numbers, rare_ids), "array<int>")
-    return joined.select("doc_id", "text_hash", assemble(F.col("draft")[0], "rare_ids").alias("token_ids"))
+    token_ids = assemble(F.col("draft")[0], "rare_ids")
+    round_trip = F.xxhash64(_spelled(token_ids, model)) == F.col("text_hash")
+    return joined.select("doc_id", token_ids.alias("token_ids"), *[round_trip.alias("round_trip")] * verify)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -84,19 +89,23 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty list gives an empty text. Null ids, special ids and ids that the model lacks spell nothing, and
     bytes that are not UTF-8 become U+FFFD.
     """
+    return rows.withColumn("text", _spelled(F.col("token_ids"), model))
+
+
+def _spelled(token_ids: Column, model: PieceModel) -> Column:
     surfaces = pa.concat_arrays([model.surfaces, pa.array([b""])])
 
-    def spell(token_ids: pa.Array) -> pa.Array:
+    def spell(lists: pa.Array) -> pa.Array:
         texts = []
-        for chunk in slices(np.diff(flat_lists(token_ids)[1])):
-            ids, offsets = flat_lists(token_ids[chunk])
+        for chunk in slices(np.diff(flat_lists(lists)[1]), CHUNK_TOKENS):
+            ids, offsets = flat_lists(lists[chunk])
             ids = ids.fill_null(-1).to_numpy()
             data, bounds = utf8(surfaces.take(np.where((0 <= ids) & (ids < len(surfaces)), ids, len(surfaces) - 1)))
             spelled = string_array(data, bounds[offsets]).view(pa.binary())
             texts.append(pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled))
         return pa.concat_arrays(texts)
 
-    return rows.withColumn("text", F.make_valid_utf8(F.arrow_udf(spell, "binary")("token_ids").cast("string")))
+    return F.make_valid_utf8(F.arrow_udf(spell, "binary")(token_ids).cast("string"))
 
 
 def _lexicon(docs: DataFrame, model: PieceModel, cutter: WordCutter, pieces: DataFrame, max_words: int) -> Lexicon:
@@ -150,7 +159,7 @@ def _assemble(lexicon: Broadcast, drafts: pa.Array, rare_ids: pa.Array) -> pa.Ar
     """Spell out drafts, with the ids of their rare words in turn."""
     known_ids, known_offsets = flat_lists(Lexicon(*lexicon.value).ids)
     known_ids, n_known, parts = np.append(known_ids, np.int32(0)), len(known_offsets) - 1, []
-    for chunk in slices(byte_lengths(drafts), 1 << 18):
+    for chunk in slices(byte_lengths(drafts), CHUNK_TOKENS):
         data, bounds = utf8(drafts[chunk])
         places, byte_offsets = from_varints(np.frombuffer(data, np.uint8))
         rare, literal = np.flatnonzero(places == RARE), np.flatnonzero(places >= n_known)

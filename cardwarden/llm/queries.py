@@ -15,7 +15,7 @@ from cardwarden.llm.embedding_dedup import near_duplicate_vectors
 from cardwarden.llm.language_id import identify_language, learn_language_profiles
 from cardwarden.llm.mixing import mix_to_targets, with_tokens_and_topic
 from cardwarden.llm.near_dedup import near_duplicate_groups
-from cardwarden.llm.piece_encoding import decode, encode
+from cardwarden.llm.piece_encoding import encode
 from cardwarden.llm.piece_model import PieceModel
 from cardwarden.llm.pii import find_personal_data
 from cardwarden.llm.pii_formats import KINDS
@@ -73,10 +73,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel.load(model_path)
-    return decode(encode(_documents(spark, data_dir), model), model).selectExpr(
-        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "xxhash64(text) = text_hash AS round_trip"
-    )
+    encoded = encode(_documents(spark, data_dir), PieceModel.load(model_path), verify=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
