@@ -1,19 +1,11 @@
 """Spreading risk from the cards of blacklisted holders, through the terminals they use, to other cards and back."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from cardwarden.operators.joins import BROADCAST, SALT, HotKeys, find_hot_keys, join_strategy, lookup, task_count
+from cardwarden.operators.bipartite import spread_means
 from cardwarden.operators.shaping import without_nulls
 from cardwarden.screening.blacklist import blacklisted_clients
 from cardwarden.screening.holders import Bank, cards_of_clients
-from cardwarden.session import run_together
-from cardwarden.storage.scratch import is_small, materialize
-
-# The risks are stored this often, which bounds what a lost executor makes Spark compute again.
-ITERATIONS_PER_CHECKPOINT = 3
 
 
 def terminal_risk(
@@ -23,62 +15,8 @@ def terminal_risk(
 
     A card's prior is 1 if its holder is blacklisted, else 0. In each iteration a terminal takes the mean risk of
     its cards, and then a card takes its prior with ``prior_weight`` and its terminals' mean risk with the rest.
-
-    Cards and terminals are numbered and the edges are put in place once, so an iteration moves only the risks.
     """
     listed = blacklisted_clients(bank.clients.select("client_id", "passport_num"), blacklist)
-    priors = cards_of_clients(bank, listed).selectExpr("card_num", "1D AS prior")
-    visits = materialize(without_nulls(transactions, "card_num", "terminal").select("card_num", "terminal").distinct())
-    cards, terminals = run_together(
-        transactions.sparkSession,
-        lambda: _numbered(visits.select("card_num").distinct().join(priors, "card_num", "left").fillna(0.0), "card_no"),
-        lambda: _numbered(visits.select("terminal").distinct(), "terminal_no"),
-    )
-    numbered = lookup(lookup(visits, terminals, ["terminal"]), cards, ["card_num"])
-    edges = materialize(numbered.select("card_no", "terminal_no", "prior"))
-
-    of_card = (prior_weight * F.max("prior") + (1 - prior_weight) * F.avg("risk")).alias("risk")
-    of_terminal = (F.count("*").alias("card_count"), F.avg("risk").alias("risk"))
-    card_end, terminal_end = _End.of(edges, cards, "card_no"), _End.of(edges, terminals, "terminal_no")
-    try:
-        risks = edges.withColumnRenamed("prior", "risk").groupBy("terminal_no").agg(*of_terminal)
-        for done in range(1, iterations):
-            card_risks = terminal_end.send(risks, to=card_end).agg(of_card)
-            risks = card_end.send(card_risks, to=terminal_end).agg(*of_terminal)
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
-                risks = materialize(risks)
-        return terminals.join(risks, "terminal_no").drop("terminal_no")
-    finally:
-        card_end.edges.unpersist()
-        terminal_end.edges.unpersist()
-
-
-def _numbered(nodes: DataFrame, name: str) -> DataFrame:
-    return materialize(nodes.withColumn(name, F.monotonically_increasing_id()))
-
-
-@dataclass(frozen=True)
-class _End:
-    """The stored edges, cached by the node at one end. Those of a hot node are spread over all tasks."""
-
-    key: str
-    edges: DataFrame
-    hot: HotKeys | None
-    strategy: str
-
-    @classmethod
-    def of(cls, edges: DataFrame, nodes: DataFrame, key: str) -> "_End":
-        hot = None if is_small(edges) else find_hot_keys(edges, [key])
-        tasks = task_count(edges)
-        placed = hot.spread(edges).repartition(tasks, key, SALT) if hot else edges.repartition(tasks, key)
-        return cls(key, placed.persist(), hot, join_strategy(nodes))
-
-    def send(self, values: DataFrame, to: "_End") -> GroupedData:
-        """Pass one value per node along its edges, grouped by the node at their other end."""
-        if self.strategy == BROADCAST:
-            delivered = to.edges.join(values.hint(BROADCAST), self.key)
-        elif self.hot:
-            delivered = self.edges.join(self.hot.repeat(values).hint(self.strategy), [self.key, SALT])
-        else:
-            delivered = self.edges.join(values.hint(self.strategy), self.key)
-        return delivered.groupBy(to.key)
+    visits = without_nulls(transactions, "card_num", "terminal").select("card_num", "terminal")
+    risks = spread_means(visits, cards_of_clients(bank, listed).select("card_num"), iterations, prior_weight)
+    return risks.toDF("terminal", "card_count", "risk")
